@@ -1,0 +1,51 @@
+"""Written tables in the shared work folder.
+
+Jobs store intermediate results that later steps must size or re-read (the
+station dimension before it is broadcast, topics written by a publish step)
+as Parquet under :func:`dockline.session.new_run_dir`.  Reading a written
+table back cuts the lineage and gives the planner its real size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockline.session import new_run_dir
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str,
+                compression: str | None = None) -> DataFrame:
+    path = new_run_dir(spark, purpose)
+    writer = df.write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str,
+                  compression: str = "gzip") -> DataFrame:
+    """Full refresh: drop the table if it exists, create it over ``path``, load ``df``.
+
+    The table is external (it has a location), so dropping it keeps nothing
+    stale: the load overwrites the folder.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (df.write.mode("overwrite").format("parquet").option("compression", compression)
+       .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
+def publish(df: DataFrame, topic_dir: str, kafka_options: dict[str, str] | None = None) -> None:
+    """Write message records (``key``, ``value`` and any extra columns) to a topic.
+
+    With ``kafka_options`` the records go to Kafka; otherwise they are appended
+    as Parquet files to ``topic_dir``.
+    """
+    if kafka_options:
+        writer = df.select("key", "value").write.format("kafka")
+        for k, v in kafka_options.items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    df.write.mode("append").parquet(topic_dir)

@@ -7,17 +7,26 @@ reader never disagree on a position.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 # Message topic layout (the Kafka record columns the jobs read and write).
 MESSAGE_DDL = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
                "key BINARY, value BINARY")
-MESSAGE_SCHEMA = StructType.fromDDL(MESSAGE_DDL)
+MESSAGE_SCHEMA = StructType([
+    StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("offset", LongType()), StructField("timestamp", TimestampType()),
+    StructField("key", BinaryType()), StructField("value", BinaryType()),
+])
 
 # Landed feed documents: one row per landed JSON file.
 FEED_DOC_DDL = ("doc_id BIGINT, file_path STRING, feed STRING, system_code STRING, "
                 "fetched_at TIMESTAMP, body STRING")
-FEED_DOC_SCHEMA = StructType.fromDDL(FEED_DOC_DDL)
+FEED_DOC_SCHEMA = StructType([
+    StructField("doc_id", LongType()), StructField("file_path", StringType()),
+    StructField("feed", StringType()), StructField("system_code", StringType()),
+    StructField("fetched_at", TimestampType()), StructField("body", StringType()),
+])
 
 FEEDS = ("gbfs", "system_information", "station_information", "station_status",
          "system_alerts")
