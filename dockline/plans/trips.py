@@ -187,3 +187,61 @@ def avro_decode(spark: SparkSession, data_dir: str, on_error: str = "drop"):
     registry = read_registry(spark, table_path(data_dir, "schema_versions"))
     msgs = read_messages(spark, table_path(data_dir, "enriched_messages"))
     return messages.decode_messages(msgs, registry, CONTRACT_A_FIELDS, on_error=on_error)
+
+
+# DuckDB statements of what the trip jobs return, used to check them.
+
+VALID_TRIP_LINES_SQL = r"""
+WITH s AS (
+  SELECT partition, "offset", string_split(decode(value), ',') AS f
+  FROM trip_messages
+  WHERE value IS NOT NULL
+), t AS (
+  SELECT partition, "offset", f,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS c2,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS c4,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS c5,
+         CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS c6
+  FROM s
+  WHERE len(f) >= 6
+)
+SELECT partition, "offset", f[1] AS start_date, c2 AS start_station_code, f[3] AS end_date,
+       c4 AS end_station_code, c5 AS duration_sec, c6 AS is_member
+FROM t
+WHERE c2 IS NOT NULL AND c4 IS NOT NULL AND c5 IS NOT NULL AND c6 IS NOT NULL
+"""
+
+INVALID_TRIP_LINES_SQL = r"""
+WITH s AS (
+  SELECT partition, "offset", decode(value) AS line,
+         string_split(coalesce(decode(value), ''), ',') AS f
+  FROM trip_messages
+), t AS (
+  SELECT *, len(f) >= 6
+            AND regexp_full_match(coalesce(f[2], ''), '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+            AND regexp_full_match(coalesce(f[4], ''), '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+            AND regexp_full_match(coalesce(f[5], ''), '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL
+            AND regexp_full_match(coalesce(f[6], ''), '[+-]?[0-9]+') AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL
+            AS valid
+  FROM s
+)
+SELECT partition, "offset", line, CASE WHEN len(f) < 6 THEN 'fields' ELSE 'number' END AS reason
+FROM t
+WHERE NOT valid
+"""
+
+REPEATED_TRIP_LINES_SQL = r"""
+SELECT decode(value) AS line, count(*) AS copies, min("timestamp") AS first_seen,
+       max("timestamp") AS last_seen
+FROM trip_messages
+WHERE value IS NOT NULL
+GROUP BY value
+HAVING count(*) > 1
+"""
+
+FIRST_TRIP_LINES_SQL = r"""
+SELECT partition, "offset", decode(value) AS line
+FROM trip_messages
+ORDER BY partition, "offset"
+LIMIT 101
+"""
