@@ -170,3 +170,63 @@ def alert_station_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = flatten.system_alerts(_usable(spark, data_dir, "system_alerts"),
                                    keep=["file_path", "system_code"])
     return stations.alert_station_impact(alerts, station_latest_snapshot(spark, data_dir))
+
+
+# ------------------------------------------------------ landed feed folders
+
+def feed_document_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed file read whole: ``file_path, body, is_json``."""
+    from dockline.sources.feeds import read_landed_files
+    from dockline.functions.json import parse_document
+    files = read_landed_files(spark, landing_dir)
+    return files.select("file_path", "body", parse_document("body")[1].alias("is_json"))
+
+
+MAIN_ARRAY = {
+    "gbfs": "data.en.feeds",
+    "station_information": "data.stations",
+    "station_status": "data.stations",
+    "system_alerts": "data.alerts",
+}
+
+
+def declare_feed_tables(spark: SparkSession, landing_dir: str, prefix: str = "feed_") -> dict:
+    """One named table per feed over its landed folder, with the declared nested schema.
+
+    Files are read whole (``multiLine``), so a pretty-printed document is one
+    row.  Re-declaring a table keeps its files: the tables are external.
+    """
+    from dockline.schemas import FEED_TABLE_DDL
+    names = {}
+    for feed, ddl in FEED_TABLE_DDL.items():
+        name = f"{prefix}{feed}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING json OPTIONS (multiLine 'true', "
+                  f"recursiveFileLookup 'true', pathGlobFilter '*.json', mode 'PERMISSIVE') "
+                  f"LOCATION '{landing_dir.rstrip('/')}/landing/feed={feed}'")
+        names[feed] = name
+    return names
+
+
+def feed_external_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Summaries of the declared feed tables: one row per usable landed file."""
+    from dockline.sources.feeds import read_landed_files
+    tables = declare_feed_tables(spark, landing_dir)
+    parts = []
+    for feed, name in tables.items():
+        t = spark.table(name)
+        arr = MAIN_ARRAY.get(feed)
+        items = (F.when(F.col(arr).isNotNull(), F.size(F.col(arr))) if arr
+                 else F.lit(None)).cast("int")
+        parts.append(t.select(F.lit(feed).alias("feed"),
+                              F.col("_metadata.file_path").alias("abs_path"),
+                              "last_updated", "ttl", items.alias("items")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.withColumn("file_path", F.regexp_extract(
+        "abs_path", r"(landing/feed=[^/]+/system=[^/]+/[^/]+)\z", 1)).drop("abs_path")
+    usable = with_document(read_landed_files(spark, landing_dir)).where("usable").select(
+        "file_path", F.lit(True).alias("usable"))
+    return rows.join(usable, "file_path").select("feed", "file_path", "last_updated", "ttl",
+                                                 "items")

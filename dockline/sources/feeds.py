@@ -33,10 +33,10 @@ def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     and ``system_code`` (from the folder names) and ``body``, the whole file.
     """
     root = landing_dir.rstrip("/")
-    df = (spark.read.option("wholetext", "true")
+    df = (spark.read.format("text").option("wholetext", "true")
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json")
-          .text(root))
+          .load(root))
     return with_landed_path(df.select(F.col("_metadata.file_path").alias("abs_path"),
                                       F.col("value").alias("body")), root)
 
