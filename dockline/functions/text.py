@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockline.functions.json import DECIMAL_TEXT, INT_TEXT
+from dockline.functions.json import DECIMAL_TEXT
 
 
 def _col(c) -> Column:
@@ -19,9 +19,19 @@ def _col(c) -> Column:
 
 
 def exact_int(s, type_name: str = "int") -> Column:
-    """Optional sign and ASCII digits, nothing else, within range; else NULL."""
+    """Optional sign and ASCII digits, nothing else, within range; else NULL.
+
+    An ANSI ``try_cast`` already refuses everything but an optional sign and
+    ASCII digits, except that it trims blanks and control characters; checking
+    that the first character is a sign or digit and the last one a digit
+    closes that gap without a regular expression.
+    """
     s = _col(s)
-    return F.when(s.rlike(INT_TEXT), s.try_cast(type_name))
+    first = F.substring(s, 1, 1)
+    last = F.substring(s, -1, 1)
+    ok = ((last >= "0") & (last <= "9")
+          & (((first >= "0") & (first <= "9")) | (first == "+") | (first == "-")))
+    return F.when(ok, s.try_cast(type_name))
 
 
 def trimmed_int(s, type_name: str = "int") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.text import trimmed_int
+from dockline.operators.rows import keep_if
 
 
 def convert(c: Column, source_type: str, target_type: str) -> Column:
@@ -44,7 +45,7 @@ def conform(df: DataFrame, fields: list[tuple[str, str]], on_error: str = "fail"
             F.raise_error(F.concat(F.lit("NULL in contract field "), F.col("_null_field")))
             .cast(dict(fields)[first]))
         return typed.select(*keep, guard.alias(first), *names[1:])
-    rows = typed.where(F.col("_null_field").isNull()).select(*keep, *names)
+    rows = keep_if(typed, F.col("_null_field").isNull(), [*keep, *names])
     if on_error == "drop":
         return rows
     if on_error == "reject":

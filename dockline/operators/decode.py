@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions import json as J
+from dockline.operators.rows import keep_if
 
 SYSTEM_REQUIRED = [
     "system_id", "language", "name", "short_name", "operator", "url", "purchase_url",
@@ -47,7 +48,7 @@ def decode_system_strict(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     checks = _envelope_checks() + [(J.string_ok("doc", f"$.data.{n}"), f"data.{n}")
                                    for n in SYSTEM_REQUIRED]
     judged = docs.withColumn("reason", _first_failure(checks))
-    rows = judged.where(F.col("reason").isNull()).select(
+    rows = keep_if(judged, F.col("reason").isNull()).select(
         "file_path",
         J.json_int("doc", "$.last_updated").alias("last_updated"),
         J.json_int("doc", "$.ttl").alias("ttl"),
@@ -74,7 +75,7 @@ def decode_stations_strict(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     checks = _envelope_checks() + [(stations.isNotNull(), "data.stations"),
                                    (all_ok, "station")]
     judged = docs.withColumn("reason", _first_failure(checks))
-    accepted = judged.where(F.col("reason").isNull()).select(
+    accepted = keep_if(judged, F.col("reason").isNull()).select(
         "file_path", F.posexplode(J.variant_array("doc", "$.data.stations")).alias("position", "e"))
     e = "e"
     rows = accepted.select(

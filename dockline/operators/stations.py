@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from dockline.functions import json as J
 from dockline.sources.feeds import with_document
 from dockline.operators import flatten
+from dockline.operators.rows import keep_if
 
 
 def _latest_per_system(docs: DataFrame, feed: str, condition) -> DataFrame:
     parsed = with_document(docs.where(F.col("feed") == feed), keep_body=True)
-    cand = (parsed.where(F.col("usable"))
-                  .withColumn("lu", J.epoch_value("doc"))
-                  .where(F.col("lu").isNotNull() & condition))
+    cand = keep_if(parsed.withColumn("lu", J.epoch_value("doc")),
+                   F.col("usable") & F.col("lu").isNotNull() & condition)
     order = F.struct("lu", "fetched_at", "doc_id")
     best = (cand.groupBy("system_code")
                 .agg(F.max_by(F.struct("doc_id", "file_path", "body"), order).alias("w"))
@@ -103,8 +103,8 @@ def _current(rows: DataFrame, keys: list[str], order_cols: list[str], values: li
 def station_snapshot_rows(docs: DataFrame) -> DataFrame:
     """Station rows of usable information documents, keyed and ordered for upserts."""
     parsed = with_document(docs.where(F.col("feed") == "station_information"))
-    parsed = (parsed.where("usable").withColumn("last_updated", J.epoch_value("doc"))
-                    .where(F.col("last_updated").isNotNull()))
+    parsed = keep_if(parsed.withColumn("last_updated", J.epoch_value("doc")),
+                     F.col("usable") & F.col("last_updated").isNotNull())
     rows = parsed.select("system_code", "last_updated", "fetched_at", "doc_id",
                          F.posexplode(J.variant_array("doc", "$.data.stations"))
                           .alias("position", "e"))
@@ -135,7 +135,7 @@ def latest_station_snapshot(snapshot_rows: DataFrame) -> DataFrame:
 
 def status_rows(docs: DataFrame) -> DataFrame:
     """Station status rows with the system code and document time of their file."""
-    parsed = with_document(docs.where(F.col("feed") == "station_status")).where("usable")
+    parsed = keep_if(with_document(docs.where(F.col("feed") == "station_status")), "usable")
     parsed = parsed.withColumn("last_updated", J.epoch_value("doc"))
     return flatten.station_status(
         parsed, keep=["file_path", "system_code", "last_updated", "fetched_at", "doc_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.text import exact_int, int_key, int_key_col, utf8
+from dockline.operators.rows import drop_if, keep_if
 
 TRIP_COLUMNS = ["start_date", "start_station_code", "end_date", "end_station_code",
                 "duration_sec", "is_member"]
@@ -34,18 +35,25 @@ def trip_validity(line: Column) -> tuple[Column, Column]:
 
 
 def with_trip_fields(messages: DataFrame) -> DataFrame:
-    """Add ``line``, ``valid`` and the six typed trip fields (NULL when invalid)."""
+    """Add ``line``, ``valid`` and the six typed trip fields (NULL when invalid).
+
+    Each field is split and typed once; validity is then a check for NULLs.
+    """
     df = messages.withColumn("line", utf8("value"))
-    f, valid = trip_validity(F.col("line"))
-    df = df.withColumn("_f", f).withColumn("valid", valid)
+    df = df.withColumn("_f", _fields(F.col("line")))
     typed = {
         "start_date": F.get("_f", 0), "start_station_code": exact_int(F.get("_f", 1)),
         "end_date": F.get("_f", 2), "end_station_code": exact_int(F.get("_f", 3)),
         "duration_sec": exact_int(F.get("_f", 4)), "is_member": exact_int(F.get("_f", 5)),
     }
-    for name, expr in typed.items():
-        df = df.withColumn(name, F.when(F.col("valid"), expr))
-    return df.drop("_f")
+    df = df.select("*", *[e.alias(f"_{n}") for n, e in typed.items()])
+    valid = F.size("_f") >= 6
+    for n in ("start_station_code", "end_station_code", "duration_sec", "is_member"):
+        valid = valid & F.col(f"_{n}").isNotNull()
+    df = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    df = df.select(*[c for c in messages.columns], "line", "valid",
+                   *[F.when(F.col("valid"), F.col(f"_{n}")).alias(n) for n in typed])
+    return df
 
 
 def parse_trips(messages: DataFrame, on_error: str = "fail"):
@@ -63,7 +71,7 @@ def parse_trips(messages: DataFrame, on_error: str = "fail"):
                                    F.col("partition").cast("string"), F.lit(" offset "),
                                    F.col("offset").cast("string"))).cast("int"))
         return df.select(guard.alias("partition"), *cols[1:])
-    rows = df.where("valid").select(*cols)
+    rows = keep_if(df, "valid", cols)
     if on_error == "drop":
         return rows
     if on_error == "quarantine":
@@ -74,8 +82,8 @@ def parse_trips(messages: DataFrame, on_error: str = "fail"):
 def _rejects(df: DataFrame) -> DataFrame:
     n = F.size(_fields(F.coalesce(F.col("line"), F.lit(""))))
     reason = F.when(n < 6, F.lit("fields")).otherwise(F.lit("number"))
-    return df.where(~F.col("valid")).select("partition", "offset", "line",
-                                            reason.alias("reason"))
+    return drop_if(df.withColumn("reason", reason), "valid",
+                   ["partition", "offset", "line", "reason"])
 
 
 def quarantine_trips(messages: DataFrame) -> DataFrame:

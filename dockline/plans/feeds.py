@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import decode, flatten, stations
+from dockline.operators.rows import keep_if
 from dockline.session import table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 
@@ -40,7 +41,7 @@ def station_decode_strict(spark: SparkSession, data_dir: str, with_rejects: bool
 def station_fields_lenient(spark: SparkSession, data_dir: str, with_rejects: bool = False):
     """Typed station fields read leniently, one row per station element."""
     docs = with_document(feed_docs(spark, data_dir, ["station_information"]))
-    rows = flatten.station_fields(docs.where("usable"))
+    rows = flatten.station_fields(keep_if(docs, "usable"))
     if not with_rejects:
         return rows
     rejects = (decode.reject_reason(docs).where(F.col("reason").isNotNull())
@@ -112,8 +113,8 @@ def station_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _systems_by_code(spark, data_dir) -> DataFrame:
-    docs = _usable(spark, data_dir, "system_information").where(
-        F.try_variant_get("doc", "$.data", "struct<>").isNotNull())
+    docs = keep_if(with_document(feed_docs(spark, data_dir, ["system_information"])),
+                   F.col("usable") & F.try_variant_get("doc", "$.data", "struct<>").isNotNull())
     return flatten.system_information(docs.withColumn("file_path", F.col("file_path"))
                                       ).join(docs.select("file_path", "system_code"), "file_path")
 
@@ -226,7 +227,7 @@ def feed_external_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
         rows = rows.unionByName(p)
     rows = rows.withColumn("file_path", F.regexp_extract(
         "abs_path", r"(landing/feed=[^/]+/system=[^/]+/[^/]+)\z", 1)).drop("abs_path")
-    usable = with_document(read_landed_files(spark, landing_dir)).where("usable").select(
+    usable = keep_if(with_document(read_landed_files(spark, landing_dir)), "usable").select(
         "file_path", F.lit(True).alias("usable"))
     return rows.join(usable, "file_path").select("feed", "file_path", "last_updated", "ttl",
                                                  "items")

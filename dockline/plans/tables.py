@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dockline.operators import decode, flatten, reshape, stations
 from dockline.plans.feeds import feed_docs, station_dimension_rows
+from dockline.operators.rows import keep_if
 from dockline.plans.storage import replace_table
 from dockline.schemas import STATION_DIM_DDL, STATION_DIM_FIELDS
 from dockline.session import new_run_dir
@@ -46,7 +47,7 @@ def read_csv_stage(spark: SparkSession, folder: str, ddl: str, header: bool = Tr
 def staged_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient station rows with rental methods spread over two columns."""
     rows = flatten.station_fields(
-        with_document(feed_docs(spark, data_dir, ["station_information"])).where("usable"))
+        keep_if(with_document(feed_docs(spark, data_dir, ["station_information"])), "usable"))
     return flatten.spread_array(rows, "rental_methods", 2)
 
 
@@ -206,7 +207,7 @@ def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     one aggregation pass), then every leaf becomes a column named by its path,
     in path order, with the envelope fields on each row.
     """
-    docs = with_document(feed_docs(spark, data_dir, ["station_information"])).where("usable")
+    docs = keep_if(with_document(feed_docs(spark, data_dir, ["station_information"])), "usable")
     rows = docs.select("file_path", "doc",
                        F.explode(flatten.J.variant_array("doc", "$.data.stations")).alias("e"))
     schema = rows.agg(F.schema_of_variant_agg("e")).first()[0]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.functions import json as J
+from dockline.operators.rows import keep_if
 
 
 def read_feed_table(spark: SparkSession, path: str,
@@ -57,10 +58,15 @@ def with_document(docs: DataFrame, keep_body: bool = False) -> DataFrame:
     value after one leading byte-order mark) and ``usable`` (that value is an
     object).  The body is dropped unless ``keep_body``.
     """
-    value, is_json = J.parse_document("body")
-    out = (docs.withColumn("doc", value)
-               .withColumn("is_json", is_json)
-               .withColumn("usable", F.col("is_json") & J.is_object_text("body")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), J.strip_bom("body"), F.lit("]")))
+    out = docs.withColumn("_wrapped", wrapped)
+    single = (F.col("_wrapped").isNotNull()
+              & F.try_variant_get("_wrapped", "$[1]", "variant").isNull())
+    out = (out.withColumn("is_json", F.coalesce(single, F.lit(False)))
+              .withColumn("doc", F.when(F.col("is_json"),
+                                        F.try_variant_get("_wrapped", "$[0]", "variant")))
+              .withColumn("usable", F.col("is_json") & J.is_object_text("body"))
+              .drop("_wrapped"))
     return out if keep_body else out.drop("body")
 
 
@@ -68,4 +74,4 @@ def usable_documents(docs: DataFrame, feeds: Iterable[str] | None = None) -> Dat
     """Documents that parse as one JSON object, optionally of some feeds."""
     if feeds is not None:
         docs = docs.where(F.col("feed").isin(list(feeds)))
-    return with_document(docs).where("usable")
+    return keep_if(with_document(docs), "usable")

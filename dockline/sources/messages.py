@@ -14,9 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from dockline.schemas import MESSAGE_SCHEMA
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """All messages of a topic stored as Parquet (a file or a folder)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """All messages of a topic stored as Parquet (a file or a folder).
+
+    A topic landed as one large row group scans in a single task; with
+    ``spread`` such a scan is dealt round-robin over the cluster's cores before
+    the per-message work starts.  A topic of many files already scans in
+    parallel and is left as it is.
+    """
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import flatten, stations
+from dockline.operators.rows import keep_if
 from dockline.schemas import FEED_DOC_SCHEMA
 from dockline.session import new_run_dir
 from dockline.sources.feeds import with_document, with_landed_path
@@ -59,7 +60,7 @@ def status_stream_flatten(spark: SparkSession, data_dir: str, sink: str | None =
         docs = landed_file_stream(spark, landing_dir, "station_status")
     else:
         docs = document_table_stream(spark, data_dir).where(F.col("feed") == "station_status")
-    rows = flatten.station_status(with_document(docs).where("usable"))
+    rows = flatten.station_status(keep_if(with_document(docs), "usable"))
     run_to_files(rows, sink, checkpoint)
     return spark.read.parquet(sink)
 
