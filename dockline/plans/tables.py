@@ -20,7 +20,7 @@ from dockline.plans.feeds import feed_docs, station_dimension_rows
 from dockline.operators.rows import keep_if
 from dockline.plans.storage import replace_table
 from dockline.schemas import STATION_DIM_DDL, STATION_DIM_FIELDS
-from dockline.session import new_run_dir
+from dockline.session import new_run_dir, work_root
 from dockline.sources.feeds import with_document
 
 DIMENSION_COLUMNS = [n for n, _ in STATION_DIM_FIELDS]
@@ -84,7 +84,8 @@ def dimension_rebuild(spark: SparkSession, data_dir: str, database: str = "bikes
                       runs: int = 2) -> DataFrame:
     """Full refresh, run twice: create the database, drop, create gzip, load."""
     location = location or new_run_dir(spark, "dimension-rebuild")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+              f"LOCATION '{work_root(spark)}/warehouse/{database}.db'")
     name = f"{database}.{table}"
     for _ in range(runs):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
