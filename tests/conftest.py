@@ -28,11 +28,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+SCALES = os.environ.get("DOCKLINE_TEST_SCALES", "sf0.01,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def data_dir(request, data_root):
-    if request.param == "odd":
-        return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
     return os.path.join(data_root, request.param)
 
 

@@ -284,3 +284,146 @@ def station_latest_snapshot(rows):
             if key not in best or best[key][0] < order:
                 best[key] = (order, val)
     return [(k[0], k[1], *v[1]) for k, v in best.items()]
+
+
+def _text_or_null(v):
+    return text(v)
+
+
+def stations_explode(rows):
+    out = []
+    for r, v in usable(rows, ("station_information", "station_status")):
+        st = get(v, "data", "stations")
+        if not isinstance(st, list):
+            continue
+        for i, e in enumerate(st):
+            sid = e.get("station_id") if isinstance(e, dict) else None
+            out.append((r["file_path"], r["feed"], i, text(sid), e))
+    return out
+
+
+def station_information_flat(rows):
+    out = []
+    for r, v in usable(rows, "station_information"):
+        st = get(v, "data", "stations")
+        if not isinstance(st, list):
+            continue
+        for i, e in enumerate(st):
+            e = e if isinstance(e, dict) else {}
+            rm = e.get("rental_methods")
+            rm = tuple(rm) if isinstance(rm, list) and all(isinstance(m, str) or m is None for m in rm) else None
+            uris = e.get("rental_uris") if isinstance(e.get("rental_uris"), dict) else {}
+            out.append((r["file_path"], i, text(e.get("station_id")), text(e.get("name")),
+                        text(e.get("short_name")), num(e.get("lat")), num(e.get("lon")),
+                        text(e.get("address")), text(e.get("cross_street")),
+                        text(e.get("region_id")), text(e.get("post_code")), rm,
+                        boolean(e.get("is_virtual_station")),
+                        None if e.get("station_area") is None else "json",
+                        int32(e.get("capacity")),
+                        None if e.get("vehicle_capacity") is None else "json",
+                        boolean(e.get("is_valet_station")), text(uris.get("android")),
+                        text(uris.get("ios")), text(uris.get("web")),
+                        None if e.get("vehicle_type_capacity") is None else "json"))
+    return out
+
+
+def system_information_flat(rows):
+    names = ["system_id", "language", "name", "short_name", "operator", "url", "purchase_url",
+             "start_date", "phone_number", "email", "feed_contact_email", "timezone",
+             "license_id", "license_url", "attribution_organization_name", "attribution_url"]
+    out = []
+    for r, v in usable(rows, "system_information"):
+        d = v.get("data") if isinstance(v.get("data"), dict) else {}
+        apps = [text(get(d, "rental_apps", os, k)) for os in ("android", "ios")
+                for k in ("store_uri", "discovery_uri")]
+        out.append((r["file_path"], text(v.get("last_updated")), int32(v.get("ttl")),
+                    *[text(d.get(n)) for n in names], *apps))
+    return out
+
+
+def station_vehicle_docks_flat(rows):
+    out = []
+    for r, v in usable(rows, "station_status"):
+        st = get(v, "data", "stations")
+        if not isinstance(st, list):
+            continue
+        for i, e in enumerate(st):
+            e = e if isinstance(e, dict) else {}
+            docks = e.get("vehicle_docks_available")
+            if not isinstance(docks, list):
+                continue
+            for j, dk in enumerate(docks):
+                dk = dk if isinstance(dk, dict) else {}
+                types = dk.get("vehicle_type_ids")
+                if not isinstance(types, list):
+                    continue
+                for k, t in enumerate(types):
+                    out.append((r["file_path"], i, j, k, text(e.get("station_id")), text(t),
+                                int32(dk.get("count"))))
+    return out
+
+
+def system_alerts_flat(rows):
+    out = []
+    for r, v in usable(rows, "system_alerts"):
+        al = get(v, "data", "alerts")
+        if not isinstance(al, list):
+            continue
+        for i, a in enumerate(al):
+            a = a if isinstance(a, dict) else {}
+
+            def arr(x):
+                return tuple(text(y) for y in x) if isinstance(x, list) else None
+            out.append((r["file_path"], i, *[text(a.get(c)) for c in
+                                             ("alert_id", "type", "url", "summary",
+                                              "description", "last_updated")],
+                        arr(a.get("station_ids")), arr(a.get("region_ids"))))
+    return out
+
+
+def alert_periods_flat(rows):
+    out = []
+    for r, v in usable(rows, "system_alerts"):
+        al = get(v, "data", "alerts")
+        if not isinstance(al, list):
+            continue
+        for i, a in enumerate(al):
+            a = a if isinstance(a, dict) else {}
+            times = a.get("times")
+            if not isinstance(times, list):
+                continue
+            for j, t in enumerate(times):
+                t = t if isinstance(t, dict) else {}
+                out.append((r["file_path"], i, j, text(a.get("alert_id")), text(t.get("start")),
+                            text(t.get("end"))))
+    return out
+
+
+def station_current_status(rows):
+    best = {}
+    for r, v in usable(rows, "station_status"):
+        lu = _epoch(v)
+        st = get(v, "data", "stations")
+        if lu is None or not isinstance(st, list):
+            continue
+        for i, e in enumerate(st):
+            e = e if isinstance(e, dict) else {}
+            sid = text(e.get("station_id"))
+            if sid is None:
+                continue
+
+            def flag(x):
+                if isinstance(x, bool):
+                    return x
+                if is_int(x) and x in (0, 1):
+                    return x == 1
+                return None
+            order = (lu, r["fetched_at"], r["doc_id"], i)
+            val = (lu, int32(e.get("num_bikes_available")), int32(e.get("num_docks_available")),
+                   flag(e.get("is_installed")), flag(e.get("is_renting")),
+                   flag(e.get("is_returning")),
+                   e.get("last_reported") if is_int(e.get("last_reported")) else None)
+            key = (r["system_code"], sid)
+            if key not in best or best[key][0] < order:
+                best[key] = (order, val)
+    return [(k[0], k[1], *v[1]) for k, v in best.items()]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
 import duckdb
 import pytest
 
@@ -33,3 +36,45 @@ def test_feed_job_matches_rules(spark, data_dir, feed_rows, name):
 
 def test_station_dimension(spark, data_dir, feed_rows):
     _cmp(P.station_dimension_rows(spark, data_dir), O.station_dimension(feed_rows))
+
+
+@pytest.mark.parametrize("name", [
+    "station_vehicle_docks_flat", "system_alerts_flat", "alert_periods_flat",
+    "system_information_flat",
+])
+def test_more_feed_jobs_match_rules(spark, data_dir, feed_rows, name):
+    _cmp(getattr(P, name)(spark, data_dir), getattr(O, name)(feed_rows))
+
+
+def test_stations_explode_keeps_elements_whole(spark, data_dir, feed_rows):
+    got = rows_of(P.stations_explode(spark, data_dir))
+    got = sorted(((f, feed, i, sid, json.loads(e, parse_float=Decimal)) for f, feed, i, sid, e in got),
+                 key=repr)
+    assert got == sorted(O.stations_explode(feed_rows), key=repr)
+
+
+def test_station_information_flat(spark, data_dir, feed_rows):
+    got = []
+    for r in rows_of(P.station_information_flat(spark, data_dir)):
+        r = list(r)
+        for i in (13, 15, 20):
+            r[i] = None if r[i] is None else "json"
+        got.append(tuple(r))
+    assert sorted(got, key=repr) == sorted(O.station_information_flat(feed_rows), key=repr)
+
+
+def test_current_status_batch_and_stream_agree(spark, data_dir, feed_rows):
+    from dockline.streaming import feeds as S
+    expected = sorted(O.station_current_status(feed_rows), key=repr)
+    assert rows_of(P.station_current_status(spark, data_dir)) == expected
+    assert rows_of(S.station_current_status(spark, data_dir)) == expected
+
+
+def test_feed_json_normalize_compacts_valid_bodies(spark, data_dir, feed_rows):
+    by_path = {r["file_path"]: r["body"] for r in feed_rows}
+    for path, valid, compact in P.feed_json_normalize(spark, data_dir).collect():
+        ok, value = O.parse(by_path[path])
+        assert valid == ok
+        if ok:
+            assert json.loads(compact, parse_float=Decimal) == value
+            assert "\n" not in compact
