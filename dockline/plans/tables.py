@@ -37,11 +37,18 @@ def write_csv_stage(df: DataFrame, folder: str, header: bool = True) -> None:
        .option("header", str(header).lower()).csv(folder))
 
 
-def read_csv_stage(spark: SparkSession, folder: str, ddl: str, header: bool = True
-                   ) -> DataFrame:
-    return (spark.read.schema(ddl).option("header", str(header).lower())
-            .option("quote", '"').option("escape", '"').option("multiLine", "true")
-            .csv(folder))
+EMPTY_MARK = "\u0001"
+
+
+def read_csv_stage(spark: SparkSession, folder: str, ddl: str, header: bool = True,
+                   recursive: bool = False) -> DataFrame:
+    """Read a staging folder back: an empty field is NULL, a quoted empty field ``""``."""
+    df = (spark.read.schema(ddl).option("header", str(header).lower())
+          .option("recursiveFileLookup", str(recursive).lower())
+          .option("quote", '"').option("escape", '"').option("multiLine", "true")
+          .option("emptyValue", EMPTY_MARK).csv(folder))
+    return df.select(*[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       if t == "string" else F.col(c) for c, t in df.dtypes])
 
 
 def staged_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:

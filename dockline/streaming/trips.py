@@ -122,6 +122,9 @@ def trip_stream_skip_empty(spark: SparkSession, data_dir: str, sink: str | None
 
 
 def _read_batches(spark, sink, fmt, ddl: str = ENRICHED_DDL, **options) -> DataFrame:
+    if fmt == "csv":
+        from dockline.plans.tables import read_csv_stage
+        return read_csv_stage(spark, sink, ddl, recursive=True)
     reader = spark.read.schema(ddl).option("recursiveFileLookup", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
