@@ -231,3 +231,9 @@ def feed_external_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
         "file_path", F.lit(True).alias("usable"))
     return rows.join(usable, "file_path").select("feed", "file_path", "last_updated", "ttl",
                                                  "items")
+
+
+def station_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bikes and docks available per station, from every status snapshot."""
+    from dockline.operators.analytics import station_occupancy_hourly as rollup
+    return rollup(stations.status_rows(feed_docs(spark, data_dir, ["station_status"])))

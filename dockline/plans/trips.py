@@ -245,3 +245,18 @@ FROM trip_messages
 ORDER BY partition, "offset"
 LIMIT 101
 """
+
+
+def trip_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per day and start/end station code pair, from every valid trip message."""
+    from dockline.operators.analytics import trip_flows_daily as flows
+    return flows(trip_lines_parse(spark, data_dir))
+
+
+TRIP_FLOWS_DAILY_SQL = "WITH trips AS (" + VALID_TRIP_LINES_SQL + r""")
+SELECT substr(start_date, 1, 10) AS day, start_station_code, end_station_code,
+       count(*) AS trips, avg(duration_sec) AS avg_duration_sec,
+       avg(CASE WHEN is_member = 1 THEN 1 ELSE 0 END) AS member_share
+FROM trips
+GROUP BY 1, 2, 3
+"""

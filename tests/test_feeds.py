@@ -78,3 +78,33 @@ def test_feed_json_normalize_compacts_valid_bodies(spark, data_dir, feed_rows):
         if ok:
             assert json.loads(compact, parse_float=Decimal) == value
             assert "\n" not in compact
+
+
+def test_station_occupancy_hourly(spark, data_dir, feed_rows):
+    import datetime as dt
+    groups = {}
+    for r, v in O.usable(feed_rows, "station_status"):
+        lu = O._epoch(v)
+        st = O.get(v, "data", "stations")
+        if lu is None or not isinstance(st, list):
+            continue
+        hour = dt.datetime.fromtimestamp(lu - lu % 3600, dt.timezone.utc).replace(tzinfo=None)
+        for e in st:
+            e = e if isinstance(e, dict) else {}
+            sid = O.text(e.get("station_id"))
+            if sid is None:
+                continue
+            groups.setdefault((r["system_code"], sid, hour), []).append(
+                (O.int32(e.get("num_bikes_available")), O.int32(e.get("num_docks_available"))))
+    expected = []
+    for k, vals in groups.items():
+        stats = []
+        for i in (0, 1):
+            xs = [x[i] for x in vals if x[i] is not None]
+            stats.append((round(sum(xs) / len(xs), 9) if xs else None, min(xs, default=None),
+                          max(xs, default=None)))
+        expected.append(k + (len(vals), *stats[0], *stats[1]))
+    got = [r[:4] + (None if r[4] is None else round(r[4], 9),) + r[5:7]
+           + (None if r[7] is None else round(r[7], 9),) + r[8:]
+           for r in rows_of(P.station_occupancy_hourly(spark, data_dir))]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -22,10 +22,13 @@ CASES = [
     (transit.wheelchair_flag_normalize, transit.WHEELCHAIR_FLAGS_SQL),
     (transit.transit_trip_enrich, transit.TRANSIT_TRIP_ROUTE_DATES_SQL),
     (transit.transit_trip_load, transit.TRANSIT_TRIP_ROUTE_DATES_SQL),
+    (trips.trip_flows_daily, trips.TRIP_FLOWS_DAILY_SQL),
 ]
 
 
 def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
