@@ -108,3 +108,48 @@ def test_station_occupancy_hourly(spark, data_dir, feed_rows):
            + (None if r[7] is None else round(r[7], 9),) + r[8:]
            for r in rows_of(P.station_occupancy_hourly(spark, data_dir))]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_status_stream_equals_batch(spark, data_dir):
+    from dockline.streaming import feeds as S
+    assert rows_of(S.status_stream_flatten(spark, data_dir)) == rows_of(
+        P.station_status_flat(spark, data_dir))
+    assert rows_of(S.station_latest_snapshot(spark, data_dir)) == rows_of(
+        P.station_latest_snapshot(spark, data_dir))
+
+
+def test_availability_and_alert_impact(spark, data_dir, feed_rows):
+    snap = {(r[0], r[1]): r for r in O.station_latest_snapshot(feed_rows)}
+    expected = []
+    for r, v in O.usable(feed_rows, "station_status"):
+        st = O.get(v, "data", "stations")
+        if not isinstance(st, list):
+            continue
+        for i, e in enumerate(st):
+            e = e if isinstance(e, dict) else {}
+            key = (r["system_code"], O.text(e.get("station_id")))
+            if key in snap:
+                s = snap[key]
+
+                def flag(x):
+                    if isinstance(x, bool):
+                        return x
+                    return (x == 1) if O.is_int(x) and x in (0, 1) else None
+                expected.append((r["file_path"], i, key[0], key[1], O._epoch(v),
+                                 O.int32(e.get("num_bikes_available")),
+                                 O.int32(e.get("num_docks_available")),
+                                 flag(e.get("is_renting")), s[6], s[3], s[2]))
+    _cmp(P.station_availability(spark, data_dir), expected)
+    pairs = set()
+    for r, v in O.usable(feed_rows, "system_alerts"):
+        al = O.get(v, "data", "alerts")
+        for a in al if isinstance(al, list) else []:
+            a = a if isinstance(a, dict) else {}
+            ids = a.get("station_ids")
+            for sid in ids if isinstance(ids, list) else []:
+                if O.text(sid) is not None:
+                    pairs.add((r["system_code"], O.text(a.get("alert_id")), O.text(a.get("type")),
+                               O.text(sid)))
+    expected = [p + ((snap[(p[0], p[3])][2], snap[(p[0], p[3])][3]) if (p[0], p[3]) in snap
+                     else (None, None)) for p in pairs]
+    _cmp(P.alert_station_impact(spark, data_dir), expected)
