@@ -16,8 +16,12 @@ from dockline.session import table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 
 
-def feed_docs(spark: SparkSession, data_dir: str, feeds=None) -> DataFrame:
-    return read_feed_table(spark, table_path(data_dir, "feed_docs"), feeds)
+def feed_docs(spark: SparkSession, data_dir: str, feeds=None, columns=None) -> DataFrame:
+    df = read_feed_table(spark, table_path(data_dir, "feed_docs"), feeds)
+    return df.select(*columns) if columns else df
+
+
+PATH_BODY = ("file_path", "feed", "body")
 
 
 def _usable(spark, data_dir, *feeds) -> DataFrame:
@@ -27,20 +31,20 @@ def _usable(spark, data_dir, *feeds) -> DataFrame:
 def system_decode_strict(spark: SparkSession, data_dir: str, with_rejects: bool = False):
     """Strictly decoded system documents (and, on request, the rejects)."""
     rows, rejects = decode.decode_system_strict(
-        with_document(feed_docs(spark, data_dir, ["system_information"])))
+        with_document(feed_docs(spark, data_dir, ["system_information"], PATH_BODY)))
     return (rows, rejects) if with_rejects else rows
 
 
 def station_decode_strict(spark: SparkSession, data_dir: str, with_rejects: bool = False):
     """Strictly decoded station documents, one row per station."""
     rows, rejects = decode.decode_stations_strict(
-        with_document(feed_docs(spark, data_dir, ["station_information"])))
+        with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY)))
     return (rows, rejects) if with_rejects else rows
 
 
 def station_fields_lenient(spark: SparkSession, data_dir: str, with_rejects: bool = False):
     """Typed station fields read leniently, one row per station element."""
-    docs = with_document(feed_docs(spark, data_dir, ["station_information"]))
+    docs = with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY))
     rows = flatten.station_fields(keep_if(docs, "usable"))
     if not with_rejects:
         return rows
@@ -64,12 +68,14 @@ def stations_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and compact form of every landed document."""
-    return decode.normalize_json(with_document(feed_docs(spark, data_dir)))
+    return decode.normalize_json(with_document(feed_docs(spark, data_dir,
+                                                         columns=("file_path", "body"))))
 
 
 def feed_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed document the lenient jobs cannot use, with the reason."""
-    judged = decode.reject_reason(with_document(feed_docs(spark, data_dir)))
+    judged = decode.reject_reason(with_document(
+        feed_docs(spark, data_dir, columns=("file_path", "feed", "system_code", "body"))))
     return (judged.where(F.col("reason").isNotNull())
                   .select("file_path", "feed", "system_code", "reason"))
 
@@ -113,7 +119,8 @@ def station_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _systems_by_code(spark, data_dir) -> DataFrame:
-    docs = keep_if(with_document(feed_docs(spark, data_dir, ["system_information"])),
+    docs = keep_if(with_document(feed_docs(spark, data_dir, ["system_information"],
+                                           ("file_path", "feed", "system_code", "body"))),
                    F.col("usable") & F.try_variant_get("doc", "$.data", "struct<>").isNotNull())
     return flatten.system_information(docs.withColumn("file_path", F.col("file_path"))
                                       ).join(docs.select("file_path", "system_code"), "file_path")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import decode, flatten, reshape, stations
-from dockline.plans.feeds import feed_docs, station_dimension_rows
+from dockline.plans.feeds import PATH_BODY, feed_docs, station_dimension_rows
 from dockline.operators.rows import keep_if
 from dockline.plans.storage import replace_table
 from dockline.schemas import STATION_DIM_DDL, STATION_DIM_FIELDS
@@ -54,7 +54,8 @@ def read_csv_stage(spark: SparkSession, folder: str, ddl: str, header: bool = Tr
 def staged_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient station rows with rental methods spread over two columns."""
     rows = flatten.station_fields(
-        keep_if(with_document(feed_docs(spark, data_dir, ["station_information"])), "usable"))
+        keep_if(with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY)),
+                "usable"))
     return flatten.spread_array(rows, "rental_methods", 2)
 
 
@@ -174,7 +175,7 @@ def station_dimension_staged(spark: SparkSession, data_dir: str, prefix: str = "
 def feed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly decoded stations rendered as CSV lines in field order."""
     rows, _ = decode.decode_stations_strict(
-        with_document(feed_docs(spark, data_dir, ["station_information"])))
+        with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY)))
     fields = ["station_id", "external_id", "name", "short_name", "lat", "lon", "rental_methods",
               "capacity", "electric_bike_surcharge_waiver", "is_charging",
               "eightd_has_key_dispenser", "has_kiosk"]
@@ -192,7 +193,7 @@ def feed_json_to_csv(spark: SparkSession, data_dir: str, root: str | None = None
     """
     root = root or new_run_dir(spark, "feed-csv")
     docs = with_document(feed_docs(spark, data_dir, ["system_information",
-                                                      "station_information"]))
+                                                      "station_information"], PATH_BODY))
     sys_rows, sys_rej = decode.decode_system_strict(docs.where(F.col("feed") == "system_information"))
     st_rows, st_rej = decode.decode_stations_strict(docs.where(F.col("feed") == "station_information"))
     sys_lines = sys_rows.select("file_path", F.lit(None).cast("int").alias("position"),
@@ -215,7 +216,8 @@ def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     one aggregation pass), then every leaf becomes a column named by its path,
     in path order, with the envelope fields on each row.
     """
-    docs = keep_if(with_document(feed_docs(spark, data_dir, ["station_information"])), "usable")
+    docs = keep_if(with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY)),
+                   "usable")
     rows = docs.select("file_path", "doc",
                        F.explode(flatten.J.variant_array("doc", "$.data.stations")).alias("e"))
     schema = rows.agg(F.schema_of_variant_agg("e")).first()[0]

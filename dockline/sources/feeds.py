@@ -70,8 +70,14 @@ def with_document(docs: DataFrame, keep_body: bool = False) -> DataFrame:
     return out if keep_body else out.drop("body")
 
 
-def usable_documents(docs: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
-    """Documents that parse as one JSON object, optionally of some feeds."""
+def usable_documents(docs: DataFrame, feeds: Iterable[str] | None = None,
+                     columns: tuple[str, ...] = ("file_path", "feed", "system_code", "doc"),
+                     ) -> DataFrame:
+    """Documents that parse as one JSON object, optionally of some feeds.
+
+    Only ``columns`` are kept, so the scan reads nothing else.
+    """
     if feeds is not None:
         docs = docs.where(F.col("feed").isin(list(feeds)))
-    return keep_if(with_document(docs), "usable")
+    docs = docs.select(*[c for c in docs.columns if c in columns or c == "body"])
+    return keep_if(with_document(docs), "usable", list(columns))
