@@ -18,6 +18,7 @@ runs on the executors inside the JVM and also works in streaming plans.  The
 
 from __future__ import annotations
 
+import functools
 import json
 from dataclasses import dataclass
 
@@ -92,7 +93,8 @@ def _value_hex(c: Column, t: str) -> Column:
         return _varint_hex(_zigzag(c), 5 if t == "int" else 10)
     if t == "string":
         data = F.encode(c, "UTF-8")
-        return F.concat(_varint_hex(_zigzag(F.octet_length(data)), 10), F.hex(data))
+        # Spark strings are shorter than 2^31 bytes, so the length takes at most 5 bytes.
+        return F.concat(_varint_hex(_zigzag(F.octet_length(data)), 5), F.hex(data))
     if t == "double":
         bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"),
                          c.cast("double")).cast("bigint")
@@ -112,6 +114,18 @@ def encode_record(fields: list[AvroField], row: Column | None = None) -> Column:
     A NULL in a non-nullable field makes the whole body NULL; callers reject
     such rows before encoding.
     """
+    if row is None:
+        return _encode_named(tuple(fields))
+    return _encode(fields, row)
+
+
+@functools.lru_cache(maxsize=64)
+def _encode_named(fields: tuple[AvroField, ...]) -> Column:
+    # The expression only names columns, so one built tree serves every plan.
+    return _encode(list(fields), None)
+
+
+def _encode(fields: list[AvroField], row: Column | None) -> Column:
     parts = []
     for f in fields:
         c = row.getField(f.name) if row is not None else F.col(f.name)

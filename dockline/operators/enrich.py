@@ -26,13 +26,16 @@ DIMENSION_COLUMNS = [n for n, _ in STATION_DIM_FIELDS]
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def dimension_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def dimension_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   bound: DataFrame | None = None) -> DataFrame:
     """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Counting is cheap when ``dim`` is a stored table, which is how the jobs
-    hold the dimension.
+    The count is taken on ``bound`` when given: a table known to have at
+    least as many rows as ``dim`` (for instance the lines a dimension was
+    parsed from), which is cheaper to count than ``dim`` itself.  Otherwise
+    ``dim`` is counted, which is cheap when it is a stored table.
     """
-    n = dim.limit(max_rows + 1).count()
+    n = (bound if bound is not None else dim).limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
 
@@ -75,13 +78,14 @@ def enrich_trips_sql(spark, trips: DataFrame, dim: DataFrame) -> DataFrame:
     return spark.sql(ENRICH_TRIPS_SQL)
 
 
-def enrich_trips_shared_key(trips: DataFrame, dim: DataFrame, keep: tuple[str, ...] = ()
-                            ) -> DataFrame:
+def enrich_trips_shared_key(trips: DataFrame, dim: DataFrame, keep: tuple[str, ...] = (),
+                            bound: DataFrame | None = None) -> DataFrame:
     """Join on the integer ``start_station_code`` both sides carry; it appears once, first.
 
-    ``keep`` names extra trip columns (such as the message position) to carry.
+    ``keep`` names extra trip columns (such as the message position) to carry;
+    ``bound`` is passed to :func:`dimension_side`.
     """
-    side = dimension_side(dim)
+    side = dimension_side(dim, bound=bound)
     joined = trips.join(side, "start_station_code")
     return joined.select(*keep, "start_station_code",
                          *[c for c in TRIP_COLUMNS if c != "start_station_code"],

@@ -124,9 +124,14 @@ def trip_station_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_station_shared_key(spark: SparkSession, data_dir: str,
                             keep: tuple[str, ...] = ()) -> DataFrame:
-    """Trips joined to the export dimension on the shared integer code."""
-    dim = storage.materialize(spark, station_export_dimension(spark, data_dir), "export-dim")
-    return enrich.enrich_trips_shared_key(_trips(spark, data_dir), dim, keep=keep)
+    """Trips joined to the export dimension on the shared integer code.
+
+    The dimension has at most one row per export line, so the line count
+    bounds it for the broadcast check.
+    """
+    dim = station_export_dimension(spark, data_dir)
+    return enrich.enrich_trips_shared_key(_trips(spark, data_dir), dim, keep=keep,
+                                          bound=export_lines(spark, data_dir))
 
 
 def trip_enrichment_batch(spark: SparkSession, data_dir: str, with_rejects: bool = False):

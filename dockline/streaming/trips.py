@@ -184,7 +184,7 @@ def trip_enrichment_stream(spark: SparkSession, data_dir: str, topic: str | None
     checkpoint = checkpoint or new_run_dir(spark, "enriched-checkpoint")
     fields = contract(spark, table_path(data_dir, "schema_versions"), 1)
     dim = materialize(spark, trip_jobs.station_export_dimension(spark, data_dir), "export-dim")
-    dim_side = enrich.dimension_side(dim)
+    dim_side = enrich.dimension_side(dim, bound=trip_jobs.export_lines(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
