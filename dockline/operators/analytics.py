@@ -20,7 +20,8 @@ def station_occupancy_hourly(status: DataFrame) -> DataFrame:
     left out.
     """
     rows = status.where(F.col("last_updated").isNotNull() & F.col("station_id").isNotNull())
-    hour = F.date_trunc("hour", F.timestamp_seconds("last_updated"))
+    # Whole UTC hours, independent of the session time zone.
+    hour = F.timestamp_seconds(F.col("last_updated") - F.pmod(F.col("last_updated"), F.lit(3600)))
     return (rows.groupBy("system_code", "station_id", hour.alias("hour"))
                 .agg(F.count(F.lit(1)).alias("snapshots"),
                      F.avg("num_bikes_available").alias("avg_bikes_available"),
