@@ -124,13 +124,21 @@ def publish_with_key(messages: DataFrame, key: int) -> DataFrame:
 def replay_audit(messages: DataFrame) -> DataFrame:
     """Lines published more than once, with copy counts and first/last time.
 
-    Grouping by the raw bytes aggregates partially on each task first, so a
-    line replayed many times costs one row per task before the shuffle.
+    Most lines are unique, so grouping the raw bytes would shuffle the whole
+    topic.  Instead a first pass groups an 8-byte hash of each line (with its
+    partial per-task counts) to find the hashes seen more than once; only the
+    messages with such a hash are then grouped by their exact bytes.  A hash
+    collision only adds a candidate, which the exact grouping discards, so the
+    result is exact.
     """
-    g = (messages.where(F.col("value").isNotNull())
-                 .groupBy("value")
-                 .agg(F.count(F.lit(1)).alias("copies"),
-                      F.min("timestamp").alias("first_seen"),
-                      F.max("timestamp").alias("last_seen"))
-                 .where(F.col("copies") > 1))
+    present = messages.where(F.col("value").isNotNull()).select(
+        "value", "timestamp", F.xxhash64("value").alias("h"))
+    repeated = (present.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") > 1).select("h"))
+    candidates = present.join(repeated, "h", "left_semi")
+    g = (candidates.groupBy("value")
+                   .agg(F.count(F.lit(1)).alias("copies"),
+                        F.min("timestamp").alias("first_seen"),
+                        F.max("timestamp").alias("last_seen"))
+                   .where(F.col("copies") > 1))
     return g.select(utf8("value").alias("line"), "copies", "first_seen", "last_seen")

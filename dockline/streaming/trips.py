@@ -25,7 +25,7 @@ from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS, MESSAGE_SCHEM
 from dockline.session import new_run_dir, table_path
 from dockline.sources.messages import read_message_stream
 from dockline.sources.registry import contract, read_registry
-from dockline.streaming.runner import batch_folder, run_batches, run_to_files
+from dockline.streaming.runner import batch_folder, drain, run_batches, run_to_files
 
 TRIP_TOPIC_FILES = "trip_messages.parquet"
 ENRICHED_TOPIC_FILES = "enriched_messages.parquet"
@@ -104,8 +104,12 @@ def trip_enrichment_json_sink(spark: SparkSession, data_dir: str, sink: str | No
 
 def trip_stream_skip_empty(spark: SparkSession, data_dir: str, sink: str | None = None,
                            checkpoint: str | None = None, interval: str = "10 seconds",
-                           bounded: bool = True) -> DataFrame:
-    """Per-batch enrichment that runs no join and writes nothing for an empty batch."""
+                           keep_running: bool = False) -> DataFrame:
+    """Per-batch enrichment on a fixed processing-time trigger that runs no join and
+    writes nothing for an empty batch.
+
+    Unless ``keep_running``, the query processes what has arrived and stops.
+    """
     sink = sink or new_run_dir(spark, "trip-skip-empty")
     checkpoint = checkpoint or new_run_dir(spark, "trip-skip-empty-checkpoint")
     dim_side = _feed_dimension(spark, data_dir)
@@ -116,8 +120,10 @@ def trip_stream_skip_empty(spark: SparkSession, data_dir: str, sink: str | None
         enrich_stream(batch, dim_side).write.mode("overwrite").parquet(
             batch_folder(sink, batch_id))
 
-    run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=bounded,
-                interval=interval)
+    query = run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=False,
+                        interval=interval)
+    if not keep_running:
+        drain(query)
     return _read_batches(spark, sink, "parquet")
 
 
