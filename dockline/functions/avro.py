@@ -70,7 +70,8 @@ def _varint_hex(z: Column, max_bytes: int) -> Column:
     parts = []
     for i in range(max_bytes):
         rest = F.shiftrightunsigned(z, 7 * i)
-        nxt = F.shiftrightunsigned(z, 7 * (i + 1))
+        # Shifts of 64 or more wrap around in the JVM, so the group after bit 63 is 0.
+        nxt = F.shiftrightunsigned(z, 7 * (i + 1)) if 7 * (i + 1) < 64 else F.lit(0).cast("bigint")
         low = rest.bitwiseAND(F.lit(0x7F).cast("bigint"))
         byte = F.when(nxt != 0, low.bitwiseOR(F.lit(0x80).cast("bigint"))).otherwise(low)
         parts.append(_hex_byte(byte) if i == 0 else F.when(rest != 0, _hex_byte(byte))
