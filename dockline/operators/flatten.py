@@ -46,11 +46,12 @@ SYSTEM_TEXT_FIELDS = [
 ]
 
 
-def system_information(docs: DataFrame) -> DataFrame:
+def system_information(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per system document with every attribute and app link."""
+    keep = keep or ["file_path"]
     apps = [J.text("doc", f"$.data.rental_apps.{os}.{k}").alias(f"{os}_{k}")
             for os in ("android", "ios") for k in ("store_uri", "discovery_uri")]
-    return docs.select("file_path", *_envelope(),
+    return docs.select(*keep, *_envelope(),
                        *[J.text("doc", f"$.data.{n}").alias(n) for n in SYSTEM_TEXT_FIELDS],
                        *apps)
 

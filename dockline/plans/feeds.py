@@ -122,8 +122,7 @@ def _systems_by_code(spark, data_dir) -> DataFrame:
     docs = keep_if(with_document(feed_docs(spark, data_dir, ["system_information"],
                                            ("file_path", "feed", "system_code", "body"))),
                    F.col("usable") & F.try_variant_get("doc", "$.data", "struct<>").isNotNull())
-    return flatten.system_information(docs.withColumn("file_path", F.col("file_path"))
-                                      ).join(docs.select("file_path", "system_code"), "file_path")
+    return flatten.system_information(docs, keep=["file_path", "system_code"])
 
 
 def _station_rows(spark, data_dir) -> DataFrame:

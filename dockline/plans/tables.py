@@ -23,9 +23,6 @@ from dockline.schemas import STATION_DIM_DDL, STATION_DIM_FIELDS
 from dockline.session import new_run_dir, work_root
 from dockline.sources.feeds import with_document
 
-DIMENSION_COLUMNS = [n for n, _ in STATION_DIM_FIELDS]
-
-
 def write_csv_stage(df: DataFrame, folder: str, header: bool = True) -> None:
     """Replace a staging folder's files with ``df`` as CSV.
 

@@ -14,7 +14,6 @@ runs the same plan as a service on its processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockline.functions.text import utf8
 from dockline.operators import contracts, enrich, messages, trips
