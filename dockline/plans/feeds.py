@@ -243,3 +243,97 @@ def station_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bikes and docks available per station, from every status snapshot."""
     from dockline.operators.analytics import station_occupancy_hourly as rollup
     return rollup(stations.status_rows(feed_docs(spark, data_dir, ["station_status"])))
+
+
+# DuckDB statements of what some feed jobs return, used to check them.
+
+_USABLE_DOCS_SQL = r"""
+WITH d AS (
+  SELECT *, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS b
+  FROM feed_docs
+), u AS (
+  SELECT *, b::JSON AS j FROM d WHERE json_valid(b) AND json_type(b::JSON) = 'OBJECT'
+)
+"""
+
+STATUS_ROWS_SQL = _USABLE_DOCS_SQL + r"""
+, s AS (
+  SELECT file_path, i, json_extract(j, '$.data.stations[' || i || ']') AS e
+  FROM (SELECT file_path, j,
+               unnest(range(CAST(json_array_length(j, '$.data.stations') AS BIGINT))) AS i
+        FROM u
+        WHERE feed = 'station_status' AND json_type(j, '$.data.stations') = 'ARRAY')
+)
+SELECT file_path, CAST(i AS INTEGER) AS position,
+       CASE WHEN json_type(e, '$.station_id') = 'VARCHAR' THEN e->>'$.station_id'
+            WHEN json_type(e, '$.station_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+            THEN json_extract(e, '$.station_id')::VARCHAR END AS station_id,
+       CASE WHEN json_type(e, '$.num_bikes_available') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(e->>'$.num_bikes_available' AS INTEGER) END AS num_bikes_available,
+       CASE WHEN json_type(e, '$.num_bikes_disabled') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(e->>'$.num_bikes_disabled' AS INTEGER) END AS num_bikes_disabled,
+       CASE WHEN json_type(e, '$.num_docks_available') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(e->>'$.num_docks_available' AS INTEGER) END AS num_docks_available,
+       CASE WHEN json_type(e, '$.num_docks_disabled') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(e->>'$.num_docks_disabled' AS INTEGER) END AS num_docks_disabled,
+       CASE WHEN json_type(e, '$.is_installed') = 'BOOLEAN' THEN e->>'$.is_installed' = 'true'
+            WHEN json_type(e, '$.is_installed') IN ('BIGINT', 'UBIGINT')
+                 AND e->>'$.is_installed' IN ('0', '1') THEN e->>'$.is_installed' = '1'
+       END AS is_installed,
+       CASE WHEN json_type(e, '$.is_renting') = 'BOOLEAN' THEN e->>'$.is_renting' = 'true'
+            WHEN json_type(e, '$.is_renting') IN ('BIGINT', 'UBIGINT')
+                 AND e->>'$.is_renting' IN ('0', '1') THEN e->>'$.is_renting' = '1'
+       END AS is_renting,
+       CASE WHEN json_type(e, '$.is_returning') = 'BOOLEAN' THEN e->>'$.is_returning' = 'true'
+            WHEN json_type(e, '$.is_returning') IN ('BIGINT', 'UBIGINT')
+                 AND e->>'$.is_returning' IN ('0', '1') THEN e->>'$.is_returning' = '1'
+       END AS is_returning,
+       CASE WHEN json_type(e, '$.last_reported') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(e->>'$.last_reported' AS BIGINT) END AS last_reported
+FROM s
+"""
+
+UNUSABLE_DOCS_SQL = r"""
+WITH d AS (
+  SELECT *, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS b
+  FROM feed_docs
+), r AS (
+  SELECT file_path, feed, system_code,
+         CASE WHEN NOT json_valid(b) OR json_type(b::JSON) <> 'OBJECT' THEN 'not_json'
+              WHEN coalesce(json_type(b::JSON, '$.data'), '') <> 'OBJECT' THEN 'no_data'
+              WHEN feed IN ('station_information', 'station_status')
+                   AND coalesce(json_type(b::JSON, '$.data.stations'), '') <> 'ARRAY'
+              THEN 'no_stations' END AS reason
+  FROM d
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+STRICT_SYSTEMS_SQL = _USABLE_DOCS_SQL + r"""
+, s AS (
+  SELECT file_path, j FROM u
+  WHERE feed = 'system_information'
+    AND json_type(j, '$.last_updated') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(j->>'$.last_updated' AS INTEGER) IS NOT NULL
+    AND json_type(j, '$.ttl') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(j->>'$.ttl' AS INTEGER) IS NOT NULL
+    AND json_type(j, '$.data') = 'OBJECT'
+    AND json_type(j, '$.data.system_id') = 'VARCHAR' AND json_type(j, '$.data.language') = 'VARCHAR'
+    AND json_type(j, '$.data.name') = 'VARCHAR' AND json_type(j, '$.data.short_name') = 'VARCHAR'
+    AND json_type(j, '$.data.operator') = 'VARCHAR' AND json_type(j, '$.data.url') = 'VARCHAR'
+    AND json_type(j, '$.data.purchase_url') = 'VARCHAR'
+    AND json_type(j, '$.data.start_date') = 'VARCHAR'
+    AND json_type(j, '$.data.phone_number') = 'VARCHAR' AND json_type(j, '$.data.email') = 'VARCHAR'
+    AND json_type(j, '$.data.license_url') = 'VARCHAR'
+    AND json_type(j, '$.data.timezone') = 'VARCHAR'
+)
+SELECT file_path, CAST(j->>'$.last_updated' AS INTEGER) AS last_updated,
+       CAST(j->>'$.ttl' AS INTEGER) AS ttl,
+       j->>'$.data.system_id' AS system_id, j->>'$.data.language' AS language,
+       j->>'$.data.name' AS name, j->>'$.data.short_name' AS short_name,
+       j->>'$.data.operator' AS operator, j->>'$.data.url' AS url,
+       j->>'$.data.purchase_url' AS purchase_url, j->>'$.data.start_date' AS start_date,
+       j->>'$.data.phone_number' AS phone_number, j->>'$.data.email' AS email,
+       j->>'$.data.license_url' AS license_url, j->>'$.data.timezone' AS timezone
+FROM s
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from dockline.plans import export, transit, trips
+from dockline.plans import export, feeds, transit, trips
 
 CASES = [
     (trips.trip_lines_parse, trips.VALID_TRIP_LINES_SQL),
@@ -23,6 +23,9 @@ CASES = [
     (transit.transit_trip_enrich, transit.TRANSIT_TRIP_ROUTE_DATES_SQL),
     (transit.transit_trip_load, transit.TRANSIT_TRIP_ROUTE_DATES_SQL),
     (trips.trip_flows_daily, trips.TRIP_FLOWS_DAILY_SQL),
+    (feeds.station_status_flat, feeds.STATUS_ROWS_SQL),
+    (feeds.feed_reject_report, feeds.UNUSABLE_DOCS_SQL),
+    (feeds.system_decode_strict, feeds.STRICT_SYSTEMS_SQL),
 ]
 
 
