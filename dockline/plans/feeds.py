@@ -337,3 +337,72 @@ SELECT file_path, CAST(j->>'$.last_updated' AS INTEGER) AS last_updated,
        j->>'$.data.license_url' AS license_url, j->>'$.data.timezone' AS timezone
 FROM s
 """
+
+
+def _loose_int_sql(src: str, path: str) -> str:
+    return (f"CASE WHEN json_type({src}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST({src}->>'{path}' AS INTEGER) "
+            f"WHEN json_type({src}, '{path}') = 'VARCHAR' "
+            f"AND regexp_full_match({src}->>'{path}', '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({src}->>'{path}' AS INTEGER) END")
+
+
+def _string_sql(src: str, path: str) -> str:
+    return f"CASE WHEN json_type({src}, '{path}') = 'VARCHAR' THEN {src}->>'{path}' END"
+
+
+def _number_sql(src: str, path: str) -> str:
+    return (f"CASE WHEN json_type({src}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST({src}->>'{path}' AS DOUBLE) END")
+
+
+# Common table expressions ending in ``dimension``: the station dimension's rows.
+DIMENSION_CTES = r"""
+d AS (
+  SELECT *, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS b
+  FROM feed_docs WHERE feed IN ('system_information', 'station_information')
+), u AS (
+  SELECT *, b::JSON AS j FROM d WHERE json_valid(b) AND json_type(b::JSON) = 'OBJECT'
+), cand AS (
+  SELECT feed, system_code, fetched_at, doc_id, j,
+         CASE WHEN json_type(j, '$.last_updated') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(j->>'$.last_updated' AS BIGINT)
+              WHEN json_type(j, '$.last_updated') = 'VARCHAR'
+                   AND regexp_full_match(j->>'$.last_updated', '[0-9]+')
+              THEN TRY_CAST(j->>'$.last_updated' AS BIGINT) END AS lu
+  FROM u
+), ok AS (
+  SELECT * FROM cand
+  WHERE lu IS NOT NULL
+    AND ((feed = 'system_information' AND json_type(j, '$.data') = 'OBJECT')
+      OR (feed = 'station_information' AND json_type(j, '$.data.stations') = 'ARRAY'))
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, system_code
+                                 ORDER BY lu DESC, fetched_at DESC, doc_id DESC) AS rn
+    FROM ok) WHERE rn = 1
+), st AS (
+  SELECT system_code, json_extract(j, '$.data.stations[' || i || ']') AS e
+  FROM (SELECT system_code, j,
+               unnest(range(CAST(json_array_length(j, '$.data.stations') AS BIGINT))) AS i
+        FROM best WHERE feed = 'station_information')
+), sy AS (
+  SELECT system_code, """ + _string_sql("j", "$.data.system_id") + r""" AS system_id,
+         """ + _string_sql("j", "$.data.timezone") + r""" AS timezone
+  FROM best WHERE feed = 'system_information'
+), dimension AS (
+  SELECT sy.system_id, sy.timezone,
+         """ + _loose_int_sql("e", "$.station_id") + r""" AS station_id,
+         """ + _string_sql("e", "$.name") + r""" AS name,
+         """ + _string_sql("e", "$.short_name") + r""" AS short_name,
+         """ + _number_sql("e", "$.lat") + r""" AS lat,
+         """ + _number_sql("e", "$.lon") + r""" AS lon,
+         """ + _loose_int_sql("e", "$.capacity") + r""" AS capacity
+  FROM st JOIN sy ON st.system_code = sy.system_code
+)
+"""
+
+STATION_DIMENSION_SQL = "WITH " + DIMENSION_CTES + "SELECT * FROM dimension"
+
+STATION_DIMENSION_TWICE_SQL = ("WITH " + DIMENSION_CTES
+                               + "SELECT * FROM dimension UNION ALL SELECT * FROM dimension")

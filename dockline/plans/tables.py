@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import decode, flatten, reshape, stations
-from dockline.plans.feeds import PATH_BODY, feed_docs, station_dimension_rows
+from dockline.plans.feeds import DIMENSION_CTES, PATH_BODY, feed_docs, station_dimension_rows
 from dockline.operators.rows import keep_if
 from dockline.plans.storage import replace_table
 from dockline.schemas import STATION_DIM_DDL, STATION_DIM_FIELDS
@@ -228,3 +228,13 @@ def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         flatten.J.json_int("doc", "$.ttl").alias("ttl"),
         F.try_variant_get("e", "$", schema).alias("station"))
     return reshape.flatten_schema(typed, explode=["station_rental_methods"])
+
+
+# DuckDB statement of the staged dimension: short names read as integers.
+INTEGER_SHORT_NAME_DIMENSION_SQL = "WITH " + DIMENSION_CTES + r"""
+SELECT system_id, timezone, station_id, name,
+       CAST(CASE WHEN regexp_full_match(trim(short_name, ' '), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(short_name, ' ') AS INTEGER) END AS VARCHAR) AS short_name,
+       lat, lon, capacity
+FROM dimension
+"""

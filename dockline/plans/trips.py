@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dockline.functions.avro import AvroField
 from dockline.functions.text import trimmed_double, trimmed_int
 from dockline.operators import contracts, enrich, messages, trips
+from dockline.plans import feeds as feeds_module
 from dockline.plans import storage
 from dockline.plans.feeds import station_dimension_rows
 from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS
@@ -265,3 +266,57 @@ SELECT substr(start_date, 1, 10) AS day, start_station_code, end_station_code,
 FROM trips
 GROUP BY 1, 2, 3
 """
+
+
+# Trips joined to the feed-built dimension on the numeric short name, in DuckDB.
+_COERCED_CTES = ("WITH " + feeds_module.DIMENSION_CTES + ", trips AS (" + VALID_TRIP_LINES_SQL
+                 + r"""), coerced AS (
+  SELECT t.start_date, t.start_station_code, t.end_date, t.end_station_code, t.duration_sec,
+         t.is_member, s.system_id, s.timezone, s.station_id, s.name, s.short_name, s.lat,
+         s.lon, s.capacity
+  FROM trips t
+  JOIN dimension s
+    ON t.start_station_code = CASE WHEN regexp_full_match(trim(s.short_name, ' '), '[+-]?[0-9]+')
+                                   THEN TRY_CAST(trim(s.short_name, ' ') AS INTEGER) END
+)
+""")
+
+COERCED_TRIPS_SQL = _COERCED_CTES + "SELECT * FROM coerced"
+
+STATION_FIRST_TRIPS_SQL = _COERCED_CTES + r"""
+SELECT system_id, timezone, station_id, name, short_name, lat, lon, capacity,
+       start_date, start_station_code, end_date, end_station_code, duration_sec, is_member
+FROM coerced
+"""
+
+ENRICHED_CONTRACT_A_SQL = _COERCED_CTES + r"""
+SELECT * FROM coerced
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND system_id IS NOT NULL
+  AND timezone IS NOT NULL AND station_id IS NOT NULL AND name IS NOT NULL
+  AND short_name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND capacity IS NOT NULL
+"""
+
+ENRICHED_CONTRACT_B_SQL = _COERCED_CTES + r"""
+, b AS (
+  SELECT start_date, start_station_code, end_date, end_station_code, duration_sec, is_member,
+         system_id, timezone, station_id, name,
+         CASE WHEN regexp_full_match(trim(short_name, ' '), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(short_name, ' ') AS INTEGER) END AS short_name,
+         lat, lon, CAST(capacity AS VARCHAR) AS capacity
+  FROM coerced
+)
+SELECT * FROM b
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND system_id IS NOT NULL
+  AND timezone IS NOT NULL AND station_id IS NOT NULL AND name IS NOT NULL
+  AND short_name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND capacity IS NOT NULL
+"""
+
+TRIP_LINES_SQL = r"""
+SELECT partition, "offset", decode(value) AS line FROM trip_messages
+"""
+
+REKEYED_TRIP_LINES_SQL = r"""
+SELECT partition AS source_partition, "offset" AS source_offset,
+       from_hex('0000000A') AS key, value
+FROM trip_messages
+"""

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pytest
 
-from dockline.plans import export, feeds, transit, trips
+from dockline.plans import export, feeds, tables, transit, trips
+from dockline.streaming import trips as streams
 
 CASES = [
     (trips.trip_lines_parse, trips.VALID_TRIP_LINES_SQL),
@@ -26,6 +27,16 @@ CASES = [
     (feeds.station_status_flat, feeds.STATUS_ROWS_SQL),
     (feeds.feed_reject_report, feeds.UNUSABLE_DOCS_SQL),
     (feeds.system_decode_strict, feeds.STRICT_SYSTEMS_SQL),
+    (feeds.station_dimension_rows, feeds.STATION_DIMENSION_SQL),
+    (trips.trip_station_coerced, trips.COERCED_TRIPS_SQL),
+    (trips.trip_station_station_first, trips.STATION_FIRST_TRIPS_SQL),
+    (trips.trip_enrichment_batch, trips.ENRICHED_CONTRACT_A_SQL),
+    (trips.contract_b_conform, trips.ENRICHED_CONTRACT_B_SQL),
+    (tables.station_dimension_staged, tables.INTEGER_SHORT_NAME_DIMENSION_SQL),
+    (tables.dimension_append, feeds.STATION_DIMENSION_TWICE_SQL),
+    (trips.trip_lines_publish, trips.REKEYED_TRIP_LINES_SQL),
+    (streams.trip_stream_lines, trips.TRIP_LINES_SQL),
+    (streams.trip_enrichment_stream_keyed, trips.ENRICHED_CONTRACT_B_SQL),
 ]
 
 
