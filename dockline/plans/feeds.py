@@ -406,3 +406,103 @@ STATION_DIMENSION_SQL = "WITH " + DIMENSION_CTES + "SELECT * FROM dimension"
 
 STATION_DIMENSION_TWICE_SQL = ("WITH " + DIMENSION_CTES
                                + "SELECT * FROM dimension UNION ALL SELECT * FROM dimension")
+
+
+def _text_sql(src: str, path: str) -> str:
+    return (f"CASE WHEN json_type({src}, '{path}') = 'VARCHAR' THEN {src}->>'{path}' "
+            f"WHEN json_type({src}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN json_extract({src}, '{path}')::VARCHAR END")
+
+
+def _json_int_sql(src: str, path: str, sql_type: str = "INTEGER") -> str:
+    return (f"CASE WHEN json_type({src}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST({src}->>'{path}' AS {sql_type}) END")
+
+
+def _elements_sql(source: str, keep: str, doc: str, path: str, index: str, elem: str) -> str:
+    """Rows of ``source`` times the elements of the JSON array at ``path``."""
+    return (f"SELECT {keep}, {index}, json_extract({doc}, '{path}[' || {index} || ']') AS {elem} "
+            f"FROM (SELECT {keep}, {doc}, unnest(range(CAST(json_array_length({doc}, '{path}') "
+            f"AS BIGINT))) AS {index} FROM {source} "
+            f"WHERE json_type({doc}, '{path}') = 'ARRAY')")
+
+
+_EPOCH_SQL = ("CASE WHEN json_type(j, '$.last_updated') IN ('BIGINT', 'UBIGINT') "
+              "THEN TRY_CAST(j->>'$.last_updated' AS BIGINT) "
+              "WHEN json_type(j, '$.last_updated') = 'VARCHAR' "
+              "AND regexp_full_match(j->>'$.last_updated', '[0-9]+') "
+              "THEN TRY_CAST(j->>'$.last_updated' AS BIGINT) END")
+
+DISCOVERY_FEEDS_SQL = _USABLE_DOCS_SQL + ", g AS (SELECT * FROM u WHERE feed = 'gbfs')" + "".join(
+    f", l_{lang} AS ({_elements_sql('g', 'file_path, j', 'j', f'$.data.{lang}.feeds', 'i', 'e')})"
+    for lang in ("en", "fr", "es")) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT file_path, {_text_sql('j', '$.last_updated')} AS last_updated, "
+    f"{_json_int_sql('j', '$.ttl')} AS ttl, '{lang}' AS language, CAST(i AS INTEGER) AS position, "
+    f"{_text_sql('e', '$.name')} AS name, {_text_sql('e', '$.url')} AS url FROM l_{lang}"
+    for lang in ("en", "fr", "es"))
+
+ALERT_PERIODS_SQL = (
+    _USABLE_DOCS_SQL
+    + ", a AS (" + _elements_sql("(SELECT * FROM u WHERE feed = 'system_alerts')", "file_path",
+                                 "j", "$.data.alerts", "ai", "al") + ")"
+    + ", t AS (" + _elements_sql("a", "file_path, ai, al", "al", "$.times", "ti", "tm") + ")"
+    + f"\nSELECT file_path, CAST(ai AS INTEGER) AS alert_position, "
+      f"CAST(ti AS INTEGER) AS time_position, {_text_sql('al', '$.alert_id')} AS alert_id, "
+      f"{_text_sql('tm', '$.start')} AS start, {_text_sql('tm', '$.end')} AS \"end\" FROM t")
+
+DOCK_TYPES_SQL = (
+    _USABLE_DOCS_SQL
+    + ", s AS (" + _elements_sql("(SELECT * FROM u WHERE feed = 'station_status')", "file_path",
+                                 "j", "$.data.stations", "si", "st") + ")"
+    + ", k AS (" + _elements_sql("s", "file_path, si, st", "st", "$.vehicle_docks_available",
+                                 "di", "dk") + ")"
+    + ", v AS (" + _elements_sql("k", "file_path, si, st, di, dk", "dk", "$.vehicle_type_ids",
+                                 "ti", "tp") + ")"
+    + f"\nSELECT file_path, CAST(si AS INTEGER) AS station_position, "
+      f"CAST(di AS INTEGER) AS dock_position, CAST(ti AS INTEGER) AS type_position, "
+      f"{_text_sql('st', '$.station_id')} AS station_id, {_text_sql('tp', '$')} AS vehicle_type_id, "
+      f"{_json_int_sql('dk', '$.count')} AS count FROM v")
+
+CURRENT_STATUS_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu FROM u WHERE feed = 'station_status')"
+    + ", s AS (" + _elements_sql("f", "system_code, fetched_at, doc_id, lu", "j",
+                                 "$.data.stations", "i", "e") + ")"
+    + ", r AS (SELECT system_code, " + _text_sql("e", "$.station_id") + " AS station_id, lu, "
+      "fetched_at, doc_id, i, e FROM s WHERE lu IS NOT NULL)"
+    + r"""
+, b AS (
+  SELECT *, row_number() OVER (PARTITION BY system_code, station_id
+                               ORDER BY lu DESC, fetched_at DESC, doc_id DESC, i DESC) AS rn
+  FROM r WHERE station_id IS NOT NULL
+)
+SELECT system_code, station_id, lu AS last_updated, """
+    + _json_int_sql("e", "$.num_bikes_available") + " AS num_bikes_available, "
+    + _json_int_sql("e", "$.num_docks_available") + " AS num_docks_available, "
+    + ", ".join(
+        f"CASE WHEN json_type(e, '$.{c}') = 'BOOLEAN' THEN e->>'$.{c}' = 'true' "
+        f"WHEN json_type(e, '$.{c}') IN ('BIGINT', 'UBIGINT') AND e->>'$.{c}' IN ('0', '1') "
+        f"THEN e->>'$.{c}' = '1' END AS {c}" for c in ("is_installed", "is_renting",
+                                                       "is_returning"))
+    + ", " + _json_int_sql("e", "$.last_reported", "BIGINT") + " AS last_reported FROM b WHERE rn = 1")
+
+LATEST_SNAPSHOT_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu FROM u WHERE feed = 'station_information')"
+    + ", s AS (" + _elements_sql("f", "system_code, fetched_at, doc_id, lu", "j",
+                                 "$.data.stations", "i", "e") + ")"
+    + ", r AS (SELECT system_code, CASE WHEN json_type(e, '$.station_id') = 'VARCHAR' "
+      "THEN e->>'$.station_id' WHEN json_type(e, '$.station_id') IN ('BIGINT', 'UBIGINT') "
+      "THEN e->>'$.station_id' END AS station_id, lu, fetched_at, doc_id, i, e "
+      "FROM s WHERE lu IS NOT NULL)"
+    + r"""
+, b AS (
+  SELECT *, row_number() OVER (PARTITION BY system_code, station_id
+                               ORDER BY lu DESC, fetched_at DESC, doc_id DESC, i DESC) AS rn
+  FROM r WHERE station_id IS NOT NULL
+)
+SELECT system_code, station_id, """
+    + _string_sql("e", "$.name") + " AS name, " + _string_sql("e", "$.short_name")
+    + " AS short_name, " + _number_sql("e", "$.lat") + " AS lat, " + _number_sql("e", "$.lon")
+    + " AS lon, " + _loose_int_sql("e", "$.capacity") + " AS capacity, lu AS last_updated "
+    "FROM b WHERE rn = 1")

@@ -37,6 +37,11 @@ CASES = [
     (trips.trip_lines_publish, trips.REKEYED_TRIP_LINES_SQL),
     (streams.trip_stream_lines, trips.TRIP_LINES_SQL),
     (streams.trip_enrichment_stream_keyed, trips.ENRICHED_CONTRACT_B_SQL),
+    (feeds.feed_discovery_flat, feeds.DISCOVERY_FEEDS_SQL),
+    (feeds.alert_periods_flat, feeds.ALERT_PERIODS_SQL),
+    (feeds.station_vehicle_docks_flat, feeds.DOCK_TYPES_SQL),
+    (feeds.station_current_status, feeds.CURRENT_STATUS_SQL),
+    (feeds.station_latest_snapshot, feeds.LATEST_SNAPSHOT_SQL),
 ]
 
 
