@@ -506,3 +506,79 @@ SELECT system_code, station_id, """
     + " AS short_name, " + _number_sql("e", "$.lat") + " AS lat, " + _number_sql("e", "$.lon")
     + " AS lon, " + _loose_int_sql("e", "$.capacity") + " AS capacity, lu AS last_updated "
     "FROM b WHERE rn = 1")
+
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _loose_number_sql(src: str, path: str) -> str:
+    t = f"trim({src}->>'{path}', ' ')"
+    return (f"CASE WHEN json_type({src}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST({src}->>'{path}' AS DOUBLE) "
+            f"WHEN json_type({src}, '{path}') = 'VARCHAR' AND regexp_full_match({t}, '{_DECIMAL_RE}') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def _string_list_sql(src: str, path: str) -> str:
+    return (f"CASE WHEN json_type({src}, '{path}') = 'ARRAY' AND list_bool_and(list_transform("
+            f"json_extract({src}, '{path}[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))) "
+            f"IS NOT FALSE THEN json_extract_string({src}, '{path}[*]') END")
+
+
+_LENIENT_STATIONS_CTES = (
+    _USABLE_DOCS_SQL
+    + ", s AS (" + _elements_sql("(SELECT * FROM u WHERE feed = 'station_information')",
+                                 "file_path, system_code", "j", "$.data.stations", "i", "e") + ")"
+    + ", lenient AS (SELECT file_path, system_code, CAST(i AS INTEGER) AS position, "
+    + _loose_int_sql("e", "$.station_id") + " AS station_id, "
+    + _string_sql("e", "$.external_id") + " AS external_id, "
+    + _string_sql("e", "$.name") + " AS name, " + _string_sql("e", "$.short_name")
+    + " AS short_name, " + _loose_number_sql("e", "$.lat") + " AS lat, "
+    + _loose_number_sql("e", "$.lon") + " AS lon, "
+    + _string_list_sql("e", "$.rental_methods") + " AS rental_methods, "
+    + _loose_int_sql("e", "$.capacity") + " AS capacity, "
+    + "CASE WHEN json_type(e, '$.has_kiosk') = 'BOOLEAN' THEN e->>'$.has_kiosk' = 'true' END"
+    + " AS has_kiosk FROM s)\n")
+
+LENIENT_STATIONS_SQL = (_LENIENT_STATIONS_CTES
+                        + "SELECT * EXCLUDE (system_code) FROM lenient")
+
+SPREAD_METHODS_SQL = (_LENIENT_STATIONS_CTES
+                      + "SELECT file_path, position, rental_methods[1] AS rental_methods0, "
+                        "rental_methods[2] AS rental_methods1 FROM lenient")
+
+STAGED_STATION_ROWS_SQL = (_LENIENT_STATIONS_CTES
+                           + "SELECT file_path, position, station_id, external_id, name, "
+                             "short_name, lat, lon, rental_methods[1] AS rental_methods0, "
+                             "rental_methods[2] AS rental_methods1, capacity, has_kiosk "
+                             "FROM lenient")
+
+STATIONS_WITH_SYSTEMS_SQL = (
+    _LENIENT_STATIONS_CTES
+    + ", y AS (SELECT system_code, " + _text_sql("j", "$.data.system_id") + " AS system_id, "
+    + _text_sql("j", "$.data.timezone") + " AS timezone FROM u "
+      "WHERE feed = 'system_information' AND json_type(j, '$.data') = 'OBJECT')\n"
+      "SELECT y.system_id, y.timezone, s.station_id, s.name, s.short_name, s.lat, s.lon, "
+      "s.capacity FROM lenient s JOIN y ON s.system_code = y.system_code")
+
+VEHICLES_SQL = (
+    _USABLE_DOCS_SQL
+    + ", s AS (" + _elements_sql("(SELECT * FROM u WHERE feed = 'station_status')", "file_path",
+                                 "j", "$.data.stations", "si", "st") + ")"
+    + ", v AS (" + _elements_sql("s", "file_path, si, st", "st", "$.vehicles", "vi", "ve") + ")"
+    + f"\nSELECT file_path, CAST(si AS INTEGER) AS station_position, "
+      f"CAST(vi AS INTEGER) AS vehicle_position, {_text_sql('st', '$.station_id')} AS station_id, "
+      f"{_text_sql('ve', '$.bike_id')} AS bike_id, "
+      f"{_text_sql('ve', '$.vehicle_type_id')} AS vehicle_type_id, "
+      f"CASE WHEN json_type(ve, '$.is_reserved') = 'BOOLEAN' THEN ve->>'$.is_reserved' = 'true' END "
+      f"AS is_reserved, "
+      f"CASE WHEN json_type(ve, '$.is_disabled') = 'BOOLEAN' THEN ve->>'$.is_disabled' = 'true' END "
+      f"AS is_disabled, {_number_sql('ve', '$.current_range_meters')} AS current_range_meters FROM v")
+
+SYSTEM_ATTRIBUTES_SQL = (
+    _USABLE_DOCS_SQL
+    + "SELECT file_path, " + _text_sql("j", "$.last_updated") + " AS last_updated, "
+    + _json_int_sql("j", "$.ttl") + " AS ttl, "
+    + ", ".join(f"{_text_sql('j', '$.data.' + n)} AS {n}" for n in flatten.SYSTEM_TEXT_FIELDS)
+    + ", " + ", ".join(f"{_text_sql('j', f'$.data.rental_apps.{os}.{k}')} AS {os}_{k}"
+                       for os in ("android", "ios") for k in ("store_uri", "discovery_uri"))
+    + " FROM u WHERE feed = 'system_information'")

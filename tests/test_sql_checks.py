@@ -42,6 +42,13 @@ CASES = [
     (feeds.station_vehicle_docks_flat, feeds.DOCK_TYPES_SQL),
     (feeds.station_current_status, feeds.CURRENT_STATUS_SQL),
     (feeds.station_latest_snapshot, feeds.LATEST_SNAPSHOT_SQL),
+    (feeds.station_fields_lenient, feeds.LENIENT_STATIONS_SQL),
+    (feeds.rental_methods_spread, feeds.SPREAD_METHODS_SQL),
+    (tables.csv_stage, feeds.STAGED_STATION_ROWS_SQL),
+    (feeds.station_system_cross, feeds.STATIONS_WITH_SYSTEMS_SQL),
+    (feeds.station_system_sql, feeds.STATIONS_WITH_SYSTEMS_SQL),
+    (feeds.station_vehicles_flat, feeds.VEHICLES_SQL),
+    (feeds.system_information_flat, feeds.SYSTEM_ATTRIBUTES_SQL),
 ]
 
 
