@@ -582,3 +582,48 @@ SYSTEM_ATTRIBUTES_SQL = (
     + ", " + ", ".join(f"{_text_sql('j', f'$.data.rental_apps.{os}.{k}')} AS {os}_{k}"
                        for os in ("android", "ios") for k in ("store_uri", "discovery_uri"))
     + " FROM u WHERE feed = 'system_information'")
+
+ALERTS_SQL = (
+    _USABLE_DOCS_SQL
+    + ", a AS (" + _elements_sql("(SELECT * FROM u WHERE feed = 'system_alerts')",
+                                 "file_path, system_code", "j", "$.data.alerts", "i", "al") + ")"
+    + ", flat AS (SELECT file_path, system_code, CAST(i AS INTEGER) AS position, "
+    + ", ".join(f"{_text_sql('al', '$.' + c)} AS {c}"
+                for c in ("alert_id", "type", "url", "summary", "description", "last_updated"))
+    + ", CASE WHEN json_type(al, '$.station_ids') = 'ARRAY' THEN list_transform("
+      "json_extract(al, '$.station_ids[*]'), lambda x: CASE WHEN json_type(x) = 'VARCHAR' "
+      "THEN json_extract_string(x, '$') WHEN json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', "
+      "'BOOLEAN') THEN x::VARCHAR END) END AS station_ids"
+    + ", CASE WHEN json_type(al, '$.region_ids') = 'ARRAY' THEN list_transform("
+      "json_extract(al, '$.region_ids[*]'), lambda x: CASE WHEN json_type(x) = 'VARCHAR' "
+      "THEN json_extract_string(x, '$') WHEN json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', "
+      "'BOOLEAN') THEN x::VARCHAR END) END AS region_ids FROM a)\n")
+
+SYSTEM_ALERTS_SQL = ALERTS_SQL + "SELECT * EXCLUDE (system_code) FROM flat"
+
+ALERT_STATIONS_SQL = (
+    ALERTS_SQL
+    + ", pairs AS (SELECT DISTINCT system_code, alert_id, type, unnest(station_ids) AS station_id "
+      "FROM flat)"
+    + ", snap AS (" + LATEST_SNAPSHOT_SQL.replace("WITH d AS", "SELECT * FROM (WITH d AS", 1)
+    + ") AS latest)\n"
+    + "SELECT p.system_code, p.alert_id, p.type, p.station_id, s.name, s.short_name "
+      "FROM (SELECT * FROM pairs WHERE station_id IS NOT NULL) p "
+      "LEFT JOIN snap s ON p.system_code = s.system_code AND p.station_id = s.station_id")
+
+AVAILABILITY_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu FROM u WHERE feed = 'station_status')"
+    + ", s AS (" + _elements_sql("f", "file_path, system_code, lu", "j", "$.data.stations",
+                                 "i", "e") + ")"
+    + ", snap AS (" + LATEST_SNAPSHOT_SQL.replace("WITH d AS", "SELECT * FROM (WITH d AS", 1)
+    + ") AS latest)\n"
+    + "SELECT s.file_path, CAST(s.i AS INTEGER) AS position, s.system_code, "
+    + _text_sql("s.e", "$.station_id") + " AS station_id, s.lu AS last_updated, "
+    + _json_int_sql("s.e", "$.num_bikes_available") + " AS num_bikes_available, "
+    + _json_int_sql("s.e", "$.num_docks_available") + " AS num_docks_available, "
+    + "CASE WHEN json_type(s.e, '$.is_renting') = 'BOOLEAN' THEN s.e->>'$.is_renting' = 'true' "
+      "WHEN json_type(s.e, '$.is_renting') IN ('BIGINT', 'UBIGINT') "
+      "AND s.e->>'$.is_renting' IN ('0', '1') THEN s.e->>'$.is_renting' = '1' END AS is_renting, "
+    + "n.capacity, n.short_name, n.name FROM s JOIN snap n ON s.system_code = n.system_code "
+    + "AND " + _text_sql("s.e", "$.station_id") + " = n.station_id")

@@ -49,6 +49,9 @@ CASES = [
     (feeds.station_system_sql, feeds.STATIONS_WITH_SYSTEMS_SQL),
     (feeds.station_vehicles_flat, feeds.VEHICLES_SQL),
     (feeds.system_information_flat, feeds.SYSTEM_ATTRIBUTES_SQL),
+    (feeds.system_alerts_flat, feeds.SYSTEM_ALERTS_SQL),
+    (feeds.alert_station_impact, feeds.ALERT_STATIONS_SQL),
+    (feeds.station_availability, feeds.AVAILABILITY_SQL),
 ]
 
 
