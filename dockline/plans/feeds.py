@@ -627,3 +627,40 @@ AVAILABILITY_SQL = (
       "AND s.e->>'$.is_renting' IN ('0', '1') THEN s.e->>'$.is_renting' = '1' END AS is_renting, "
     + "n.capacity, n.short_name, n.name FROM s JOIN snap n ON s.system_code = n.system_code "
     + "AND " + _text_sql("s.e", "$.station_id") + " = n.station_id")
+
+_STRICT_STATION_OK = (
+    "json_type(x, '$.station_id') = 'VARCHAR' AND json_type(x, '$.external_id') = 'VARCHAR' "
+    "AND json_type(x, '$.name') = 'VARCHAR' AND json_type(x, '$.short_name') = 'VARCHAR' "
+    "AND json_type(x, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "AND json_type(x, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "AND json_type(x, '$.rental_methods') = 'ARRAY' "
+    "AND coalesce(list_bool_and(list_transform(json_extract(x, '$.rental_methods[*]'), "
+    "lambda m: json_type(m) = 'VARCHAR')), true) "
+    "AND json_type(x, '$.capacity') IN ('BIGINT', 'UBIGINT') "
+    "AND TRY_CAST(x->>'$.capacity' AS INTEGER) IS NOT NULL "
+    "AND json_type(x, '$.electric_bike_surcharge_waiver') = 'BOOLEAN' "
+    "AND json_type(x, '$.is_charging') = 'BOOLEAN' "
+    "AND json_type(x, '$.eightd_has_key_dispenser') = 'BOOLEAN' "
+    "AND json_type(x, '$.has_kiosk') = 'BOOLEAN'")
+
+STRICT_STATIONS_SQL = (
+    _USABLE_DOCS_SQL
+    + ", ok AS (SELECT * FROM u WHERE feed = 'station_information' "
+      "AND json_type(j, '$.last_updated') IN ('BIGINT', 'UBIGINT') "
+      "AND TRY_CAST(j->>'$.last_updated' AS INTEGER) IS NOT NULL "
+      "AND json_type(j, '$.ttl') IN ('BIGINT', 'UBIGINT') "
+      "AND TRY_CAST(j->>'$.ttl' AS INTEGER) IS NOT NULL "
+      "AND json_type(j, '$.data.stations') = 'ARRAY' "
+      "AND coalesce(list_bool_and(list_transform(json_extract(j, '$.data.stations[*]'), "
+      "lambda x: coalesce(" + _STRICT_STATION_OK + ", false))), true))"
+    + ", s AS (" + _elements_sql("ok", "file_path", "j", "$.data.stations", "i", "e") + ")\n"
+    + "SELECT file_path, CAST(i AS INTEGER) AS position, e->>'$.station_id' AS station_id, "
+      "e->>'$.external_id' AS external_id, e->>'$.name' AS name, "
+      "e->>'$.short_name' AS short_name, CAST(e->>'$.lat' AS DOUBLE) AS lat, "
+      "CAST(e->>'$.lon' AS DOUBLE) AS lon, "
+      "json_extract_string(e, '$.rental_methods[*]') AS rental_methods, "
+      "CAST(e->>'$.capacity' AS INTEGER) AS capacity, "
+      "e->>'$.electric_bike_surcharge_waiver' = 'true' AS electric_bike_surcharge_waiver, "
+      "e->>'$.is_charging' = 'true' AS is_charging, "
+      "e->>'$.eightd_has_key_dispenser' = 'true' AS eightd_has_key_dispenser, "
+      "e->>'$.has_kiosk' = 'true' AS has_kiosk FROM s")

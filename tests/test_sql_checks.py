@@ -52,6 +52,7 @@ CASES = [
     (feeds.system_alerts_flat, feeds.SYSTEM_ALERTS_SQL),
     (feeds.alert_station_impact, feeds.ALERT_STATIONS_SQL),
     (feeds.station_availability, feeds.AVAILABILITY_SQL),
+    (feeds.station_decode_strict, feeds.STRICT_STATIONS_SQL),
 ]
 
 
