@@ -664,3 +664,17 @@ STRICT_STATIONS_SQL = (
       "e->>'$.is_charging' = 'true' AS is_charging, "
       "e->>'$.eightd_has_key_dispenser' = 'true' AS eightd_has_key_dispenser, "
       "e->>'$.has_kiosk' = 'true' AS has_kiosk FROM s")
+
+OCCUPANCY_HOURLY_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu FROM u WHERE feed = 'station_status')"
+    + ", s AS (" + _elements_sql("f", "system_code, lu", "j", "$.data.stations", "i", "e") + ")"
+    + ", r AS (SELECT system_code, " + _text_sql("e", "$.station_id") + " AS station_id, lu, "
+    + _json_int_sql("e", "$.num_bikes_available") + " AS bikes, "
+    + _json_int_sql("e", "$.num_docks_available") + " AS docks FROM s)\n"
+    + "SELECT system_code, station_id, make_timestamp((lu - lu % 3600) * 1000000) AS hour, "
+      "count(*) AS snapshots, avg(bikes) AS avg_bikes_available, "
+      "min(bikes) AS min_bikes_available, max(bikes) AS max_bikes_available, "
+      "avg(docks) AS avg_docks_available, min(docks) AS min_docks_available, "
+      "max(docks) AS max_docks_available "
+      "FROM r WHERE lu IS NOT NULL AND station_id IS NOT NULL GROUP BY 1, 2, 3")

@@ -320,3 +320,10 @@ SELECT partition AS source_partition, "offset" AS source_offset,
        from_hex('0000000A') AS key, value
 FROM trip_messages
 """
+
+REPLAY_SAMPLE_SQL = r"""
+WITH o AS (SELECT value, row_number() OVER (ORDER BY partition, "offset") AS rn FROM trip_messages)
+SELECT CAST(rn - 1 AS INTEGER) AS seq, from_hex(lpad(printf('%X', rn - 1), 8, '0')) AS key, value
+FROM o
+WHERE rn BETWEEN 2 AND 11
+"""

@@ -53,6 +53,8 @@ CASES = [
     (feeds.alert_station_impact, feeds.ALERT_STATIONS_SQL),
     (feeds.station_availability, feeds.AVAILABILITY_SQL),
     (feeds.station_decode_strict, feeds.STRICT_STATIONS_SQL),
+    (trips.trip_replay_publish, trips.REPLAY_SAMPLE_SQL),
+    (feeds.station_occupancy_hourly, feeds.OCCUPANCY_HOURLY_SQL),
 ]
 
 
