@@ -94,3 +94,14 @@ def test_streams_equal_batch(spark, data_dir):
     assert rows_of(S.trip_enrichment_json_sink(spark, data_dir)) == batch
     assert rows_of(S.trip_enrichment_stream(spark, data_dir)) == rows_of(
         P.contract_a_conform(spark, data_dir))
+
+
+def test_enrichment_stream_restart_publishes_nothing_twice(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="enrich-")
+    topic, quarantine, ckpt = (os.path.join(root, n) for n in ("topic", "quarantine", "ckpt"))
+    first = rows_of(S.trip_enrichment_stream(spark, data_dir, topic=topic, quarantine=quarantine,
+                                             checkpoint=ckpt))
+    again = rows_of(S.trip_enrichment_stream(spark, data_dir, topic=topic, quarantine=quarantine,
+                                             checkpoint=ckpt))
+    assert again == first
+    assert first == rows_of(P.contract_a_conform(spark, data_dir))
