@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files dockline.zip -m dockline JOB --data DIR --out PATH [--format parquet]
+    spark-submit --py-files dockline.zip dockline/__main__.py JOB --data DIR --out PATH
     python -m dockline --list
 
 ``JOB`` is the name of a batch or streaming job; ``DIR`` holds the input
