@@ -81,34 +81,42 @@ def feed_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_discovery_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per advertised feed per language (en, fr, es) of every discovery document."""
     return flatten.feed_discovery(_usable(spark, data_dir, "gbfs"))
 
 
 def system_information_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per system document with every attribute and app link."""
     return flatten.system_information(_usable(spark, data_dir, "system_information"))
 
 
 def station_information_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station of every information document, with the declared types."""
     return flatten.station_information(_usable(spark, data_dir, "station_information"))
 
 
 def station_status_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station of every status snapshot: counts, flags and last report."""
     return flatten.station_status(_usable(spark, data_dir, "station_status"))
 
 
 def station_vehicles_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle listed at a station in a status snapshot."""
     return flatten.station_vehicles(_usable(spark, data_dir, "station_status"))
 
 
 def station_vehicle_docks_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available docks per vehicle type at each station of every status snapshot."""
     return flatten.station_vehicle_docks(_usable(spark, data_dir, "station_status"))
 
 
 def system_alerts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per alert of every alerts document, with its station and region lists."""
     return flatten.system_alerts(_usable(spark, data_dir, "system_alerts"))
 
 
 def alert_periods_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active periods of every alert, one row per period."""
     return flatten.alert_periods(_usable(spark, data_dir, "system_alerts"))
 
 

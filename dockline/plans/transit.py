@@ -14,15 +14,18 @@ def _read(spark, data_dir, name) -> DataFrame:
 
 
 def transit_trip_scan(spark: SparkSession, data_dir: str, with_rejects: bool = False):
+    """Transit trips typed by the declared schema; rows without trip id or wheelchair code are rejected."""
     rows, rejects = transit.type_transit_trips(_read(spark, data_dir, "transit_trips"))
     return (rows, rejects) if with_rejects else rows
 
 
 def wheelchair_flag_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wheelchair code of every transit trip reduced to a 0/1 flag."""
     return transit.normalize_wheelchair(_read(spark, data_dir, "transit_trips"))
 
 
 def transit_trip_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit trips joined to their route and the calendar dates of their service."""
     return transit.enrich_transit_trips(_read(spark, data_dir, "transit_trips"),
                                         _read(spark, data_dir, "transit_routes"),
                                         _read(spark, data_dir, "service_dates"))

@@ -37,6 +37,7 @@ def trip_lines_parse(spark: SparkSession, data_dir: str, on_error: str = "drop")
 
 
 def trip_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip lines that cannot be parsed, with their position and a reason."""
     return trips.quarantine_trips(trip_messages(spark, data_dir))
 
 
@@ -65,6 +66,7 @@ def trip_lines_publish(spark: SparkSession, data_dir: str, topic_dir: str | None
 
 
 def trip_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip lines published more than once, with copy counts and first and last time."""
     return trips.replay_audit(trip_messages(spark, data_dir))
 
 
@@ -81,6 +83,7 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_export_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export read by its header, all text, without rows of the wrong field count."""
     lines = export_lines(spark, data_dir)
     return export.read_csv_lines(lines, export.header_columns(lines)).drop("line_no")
 
@@ -99,6 +102,7 @@ def export_dimension(rows: DataFrame) -> DataFrame:
 
 
 def station_export_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's station columns cast into the join-ready dimension."""
     return export_dimension(station_export_drop_malformed(spark, data_dir))
 
 
@@ -114,11 +118,13 @@ def trip_station_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_station_station_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coerced trip-station join with the station columns first."""
     return enrich.enrich_trips_station_first(_trips(spark, data_dir),
                                              stored_dimension(spark, data_dir))
 
 
 def trip_station_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coerced trip-station join written in SQL over two temporary views."""
     return enrich.enrich_trips_sql(spark, _trips(spark, data_dir),
                                    stored_dimension(spark, data_dir))
 
@@ -144,12 +150,14 @@ def trip_enrichment_batch(spark: SparkSession, data_dir: str, with_rejects: bool
 
 
 def contract_a_conform(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()):
+    """Shared-key enriched trips arranged by name as contract A; rows with a NULL are left out."""
     joined = trip_station_shared_key(spark, data_dir, keep=keep)
     rows, _ = contracts.conform(joined, CONTRACT_A_FIELDS, on_error="reject", keep=keep)
     return rows
 
 
 def contract_b_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coerced enriched trips as contract B (integer short name, text capacity); rows with a NULL are left out."""
     rows, _ = contracts.conform(trip_station_coerced(spark, data_dir), CONTRACT_B_FIELDS,
                                 on_error="reject")
     return rows
@@ -171,6 +179,7 @@ def avro_encode_a(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_publish_unkeyed(spark: SparkSession, data_dir: str,
                              topic_dir: str | None = None) -> DataFrame:
+    """Contract-A enriched trips published as framed Avro values without keys."""
     out = avro_encode_a(spark, data_dir).select(F.lit(None).cast("binary").alias("key"), "value")
     topic_dir = topic_dir or new_run_dir(spark, "enriched-topic")
     storage.publish(out, topic_dir)
@@ -179,6 +188,7 @@ def enriched_publish_unkeyed(spark: SparkSession, data_dir: str,
 
 def enriched_publish_keyed(spark: SparkSession, data_dir: str,
                            topic_dir: str | None = None) -> DataFrame:
+    """Contract-B enriched trips published as framed Avro keyed by the station id's text."""
     rows = contract_b_conform(spark, data_dir)
     fields = _contract(spark, data_dir, CONTRACT_B_ID)
     out = messages.encode_messages(rows, CONTRACT_B_ID, fields,
