@@ -23,7 +23,8 @@ from dockline.schemas import STATION_DIM_FIELDS
 from dockline.operators.trips import TRIP_COLUMNS
 
 DIMENSION_COLUMNS = [n for n, _ in STATION_DIM_FIELDS]
-BROADCAST_MAX_ROWS = 2_000_000
+# About 100 bytes a row: a quarter of a million rows is a broadcast of some 25 MB.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def dimension_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
