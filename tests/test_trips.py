@@ -134,3 +134,32 @@ def test_export_headerless(spark, data_dir):
         f += [None] * (9 - len(f))
         expected.append(tuple(x if x != "" else None for x in f))
     assert rows_of(E.station_export_headerless(spark, data_dir)) == sorted(expected, key=repr)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_enrichment_plans_broadcast_then_fall_back(spark, data_dir):
+    from dockline.operators import enrich, trips as T
+    msgs = P.trip_messages(spark, data_dir)
+    parsed = T.parse_trips(msgs, on_error="drop")
+    dim = P.stored_dimension(spark, data_dir)
+    small = enrich.enrich_trips(parsed, dim)
+    assert "BroadcastHashJoin" in _plan(small)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        side = enrich.with_code(dim)
+        big = parsed.join(enrich.dimension_side(side, max_rows=0),
+                          parsed["start_station_code"] == side["code"])
+        assert "BroadcastHashJoin" not in _plan(big)
+        assert big.count() == small.count()
+    finally:
+        spark.conf.set(key, old)
