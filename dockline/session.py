@@ -45,17 +45,30 @@ def build_session(master: str | None = None, app_name: str = "dockline",
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, staged files and written tables."""
+    """The shared folder for checkpoints, staged files and written tables.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise the folder
+    given to ``SparkContext.setCheckpointDir``; otherwise (a laptop or a test
+    run) a fresh local folder, chosen once per application and also set as
+    the checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="dockline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        current = sc.getCheckpointDir()
+        if current:
+            _LOCAL_ROOTS[app] = current.rstrip("/").rsplit("/", 1)[0]
+        else:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="dockline-")
+            sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
