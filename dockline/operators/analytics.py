@@ -40,3 +40,23 @@ def trip_flows_daily(trips: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("trips"),
                       F.avg("duration_sec").alias("avg_duration_sec"),
                       F.avg((F.col("is_member") == 1).cast("int")).alias("member_share")))
+
+
+def station_balance_daily(trips: DataFrame) -> DataFrame:
+    """Per start-date day and station code: departures, arrivals and their
+    difference (positive: the station empties and needs bikes brought in).
+
+    Each trip yields two rows (its start with -1, its end with +1); one
+    aggregation with map-side combine then counts both directions, so a hot
+    station costs one partial row per task.
+    """
+    day = F.substring("start_date", 1, 10)
+    legs = trips.select(day.alias("day"), F.explode(F.array(
+        F.struct(F.col("start_station_code").alias("station_code"), F.lit(1).alias("out"),
+                 F.lit(0).alias("in")),
+        F.struct(F.col("end_station_code").alias("station_code"), F.lit(0).alias("out"),
+                 F.lit(1).alias("in")))).alias("leg"))
+    return (legs.groupBy("day", F.col("leg.station_code").alias("station_code"))
+                .agg(F.sum("leg.out").cast("bigint").alias("departures"),
+                     F.sum("leg.in").cast("bigint").alias("arrivals"))
+                .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))

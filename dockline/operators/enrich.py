@@ -91,3 +91,23 @@ def enrich_trips_shared_key(trips: DataFrame, dim: DataFrame, keep: tuple[str, .
     return joined.select(*keep, "start_station_code",
                          *[c for c in TRIP_COLUMNS if c != "start_station_code"],
                          *DIMENSION_COLUMNS)
+
+
+def enrich_trip_endpoints(trips: DataFrame, dim: DataFrame) -> DataFrame:
+    """Trips with their start station and, when one matches, their end station.
+
+    Both lookups use the numeric short name against the same size-checked
+    dimension side.  A trip whose start matches no station drops out (as in
+    the start-only join); an end code matching no station leaves the
+    ``end_*`` columns NULL.
+    """
+    side = dimension_side(with_code(dim))
+    start = side.select("code", *[F.col(c).alias(f"start_{c}") for c in
+                                  ("system_id", "station_id", "name", "lat", "lon")])
+    end = side.select(F.col("code").alias("end_code"),
+                      *[F.col(c).alias(f"end_{c}") for c in ("station_id", "name", "lat", "lon")])
+    joined = (trips.join(start, trips["start_station_code"] == start["code"])
+                   .join(end, trips["end_station_code"] == end["end_code"], "left"))
+    return joined.select(*TRIP_COLUMNS, "start_system_id", "start_station_id", "start_name",
+                         "start_lat", "start_lon", "end_station_id", "end_name", "end_lat",
+                         "end_lon")

@@ -337,3 +337,42 @@ SELECT CAST(rn - 1 AS INTEGER) AS seq, from_hex(lpad(printf('%X', rn - 1), 8, '0
 FROM o
 WHERE rn BETWEEN 2 AND 11
 """
+
+
+def station_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net outflow per day and station code, from every valid trip."""
+    from dockline.operators.analytics import station_balance_daily as balance
+    return balance(trip_lines_parse(spark, data_dir))
+
+
+def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trip with its start station and, when it matches, its end station."""
+    return enrich.enrich_trip_endpoints(_trips(spark, data_dir), stored_dimension(spark, data_dir))
+
+
+STATION_BALANCE_DAILY_SQL = "WITH trips AS (" + VALID_TRIP_LINES_SQL + r"""), legs AS (
+  SELECT substr(start_date, 1, 10) AS day, start_station_code AS station_code, 1 AS out, 0 AS "in"
+  FROM trips
+  UNION ALL
+  SELECT substr(start_date, 1, 10), end_station_code, 0, 1 FROM trips
+)
+SELECT day, station_code, sum(out)::BIGINT AS departures, sum("in")::BIGINT AS arrivals,
+       sum(out)::BIGINT - sum("in")::BIGINT AS net_outflow
+FROM legs
+GROUP BY 1, 2
+"""
+
+TRIP_ENDPOINTS_SQL = ("WITH " + feeds_module.DIMENSION_CTES + ", trips AS (" + VALID_TRIP_LINES_SQL
+                      + r"""), coded AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(short_name, ' '), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(short_name, ' ') AS INTEGER) END AS code
+  FROM dimension
+)
+SELECT t.start_date, t.start_station_code, t.end_date, t.end_station_code, t.duration_sec,
+       t.is_member, s.system_id AS start_system_id, s.station_id AS start_station_id,
+       s.name AS start_name, s.lat AS start_lat, s.lon AS start_lon,
+       e.station_id AS end_station_id, e.name AS end_name, e.lat AS end_lat, e.lon AS end_lon
+FROM trips t
+JOIN coded s ON t.start_station_code = s.code
+LEFT JOIN coded e ON t.end_station_code = e.code
+""")

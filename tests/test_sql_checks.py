@@ -55,6 +55,8 @@ CASES = [
     (feeds.station_decode_strict, feeds.STRICT_STATIONS_SQL),
     (trips.trip_replay_publish, trips.REPLAY_SAMPLE_SQL),
     (feeds.station_occupancy_hourly, feeds.OCCUPANCY_HOURLY_SQL),
+    (trips.station_balance_daily, trips.STATION_BALANCE_DAILY_SQL),
+    (trips.trip_endpoints, trips.TRIP_ENDPOINTS_SQL),
 ]
 
 
