@@ -206,28 +206,52 @@ def feed_json_to_csv(spark: SparkSession, data_dir: str, root: str | None = None
     return spark.read.parquet(f"{root}/system").unionByName(spark.read.parquet(f"{root}/station"))
 
 
-def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station information flattened with no declared schema.
+FLATTEN_TARGETS = {
+    # feed: (path of the repeated element, or of the single object, and its column prefix)
+    "station_information": ("$.data.stations", "station"),
+    "station_status": ("$.data.stations", "station"),
+    "system_alerts": ("$.data.alerts", "alert"),
+    "gbfs": ("$.data.en.feeds", "feed"),
+    "system_information": ("$.data", "system"),
+}
+
+
+def flatten_feed(spark: SparkSession, data_dir: str, feed: str = "station_information",
+                 explode: list[str] | None = None) -> DataFrame:
+    """A feed flattened with no declared schema.
 
     The element schema is inferred from the documents (``schema_of_variant_agg``,
     one aggregation pass), then every leaf becomes a column named by its path,
-    in path order, with the envelope fields on each row.
+    in path order, with the envelope fields on each row.  Arrays named in
+    ``explode`` (by flattened name) give one row per element; other arrays
+    stay as JSON text.
     """
-    docs = keep_if(with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY)),
-                   "usable")
-    rows = docs.select("file_path", "doc",
-                       F.explode(flatten.J.variant_array("doc", "$.data.stations")).alias("e"))
+    path, prefix = FLATTEN_TARGETS[feed]
+    docs = keep_if(with_document(feed_docs(spark, data_dir, [feed], PATH_BODY)), "usable")
+    if path == "$.data":
+        rows = docs.select("file_path", "doc", flatten.J.field("doc", path).alias("e"))
+        rows = rows.where(F.col("e").isNotNull())
+    else:
+        rows = docs.select("file_path", "doc",
+                           F.explode(flatten.J.variant_array("doc", path)).alias("e"))
     schema = rows.agg(F.schema_of_variant_agg("e")).first()[0]
     if not schema or not schema.startswith("OBJECT<"):
-        schema = "OBJECT<station_id: STRING>"
+        schema = "OBJECT<id: STRING>"
     schema = (schema.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
                     .replace("VARIANT", "STRING"))
     typed = rows.select(
         "file_path",
         flatten.J.text("doc", "$.last_updated").alias("last_updated"),
         flatten.J.json_int("doc", "$.ttl").alias("ttl"),
-        F.try_variant_get("e", "$", schema).alias("station"))
-    return reshape.flatten_schema(typed, explode=["station_rental_methods"])
+        F.try_variant_get("e", "$", schema).alias(prefix))
+    return reshape.flatten_schema(typed, explode=explode)
+
+
+def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station information flattened with no declared schema, one row per station
+    and rental method."""
+    return flatten_feed(spark, data_dir, "station_information",
+                        explode=["station_rental_methods"])
 
 
 # DuckDB statement of the staged dimension: short names read as integers.
