@@ -36,10 +36,22 @@ def trip_stream(spark: SparkSession, topic_dir: str, file_glob: str | None = TRI
     return read_message_stream(spark, topic_dir, file_glob)
 
 
-def topic_folder_stream(spark: SparkSession, topic_dir: str) -> DataFrame:
-    """Every Parquet message file under ``topic_dir`` (sub-folders included)."""
-    return (spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-            .option("recursiveFileLookup", "true").load(topic_dir))
+def topic_folder_stream(spark: SparkSession, topic_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Every Parquet message file under ``topic_dir`` (sub-folders included),
+    at most ``files_per_batch`` new files per micro-batch."""
+    reader = (spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.load(topic_dir)
+
+
+def _arrivals(spark, data_dir, topic_dir=None, files_per_batch=None) -> DataFrame:
+    """The trip topic: the table under ``data_dir``, or a folder of message files."""
+    if topic_dir:
+        return topic_folder_stream(spark, topic_dir, files_per_batch)
+    return trip_stream(spark, data_dir)
 
 
 def stream_lines(stream: DataFrame) -> DataFrame:
@@ -82,11 +94,13 @@ def enrich_stream(stream: DataFrame, dim_side: DataFrame) -> DataFrame:
 
 
 def trip_stream_enrich(spark: SparkSession, data_dir: str, sink: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None, topic_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Arriving trips joined to the feed-built dimension, appended to a table."""
     sink = sink or new_run_dir(spark, "trip-enrich")
     checkpoint = checkpoint or new_run_dir(spark, "trip-enrich-checkpoint")
-    out = enrich_stream(trip_stream(spark, data_dir), _feed_dimension(spark, data_dir))
+    out = enrich_stream(_arrivals(spark, data_dir, topic_dir, files_per_batch),
+                        _feed_dimension(spark, data_dir))
     run_to_files(out, sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -178,7 +192,9 @@ def published_rows(spark: SparkSession, topic: str, registry, keep=("key",)) ->
 
 def trip_enrichment_stream(spark: SparkSession, data_dir: str, topic: str | None = None,
                            quarantine: str | None = None, checkpoint: str | None = None,
-                           bounded: bool = True, interval: str = "5 seconds") -> DataFrame:
+                           bounded: bool = True, interval: str = "5 seconds",
+                           topic_dir: str | None = None, files_per_batch: int | None = None
+                           ) -> DataFrame:
     """Trips enriched from the station export and published as contract-A Avro.
 
     Invalid lines and rows with a NULL go to the quarantine folder.  Returns
@@ -203,8 +219,8 @@ def trip_enrichment_stream(spark: SparkSession, data_dir: str, topic: str | None
         bad_rows.write.mode("overwrite").parquet(batch_folder(f"{quarantine}/rows", batch_id))
         batch.unpersist()
 
-    run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=bounded,
-                interval=interval)
+    run_batches(_arrivals(spark, data_dir, topic_dir, files_per_batch), handle, checkpoint,
+                bounded=bounded, interval=interval)
     return published_rows(spark, topic, {1: fields}).drop("key")
 
 

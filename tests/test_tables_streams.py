@@ -105,3 +105,18 @@ def test_enrichment_stream_restart_publishes_nothing_twice(spark, data_dir):
                                              checkpoint=ckpt))
     assert again == first
     assert first == rows_of(P.contract_a_conform(spark, data_dir))
+
+
+def test_streams_over_many_micro_batches(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="batches-")
+    topic = os.path.join(root, "topic")
+    P.trip_messages(spark, data_dir).repartition(4).write.parquet(topic)
+    enriched = rows_of(S.trip_stream_enrich(spark, data_dir, topic_dir=topic, files_per_batch=1))
+    assert enriched == rows_of(P.trip_station_coerced(spark, data_dir))
+    quarantine = os.path.join(root, "quarantine")
+    published = rows_of(S.trip_enrichment_stream(spark, data_dir, topic=os.path.join(root, "out"),
+                                                 quarantine=quarantine, topic_dir=topic,
+                                                 files_per_batch=1))
+    assert published == rows_of(P.contract_a_conform(spark, data_dir))
+    batches = [d for d in os.listdir(os.path.join(quarantine, "lines")) if d.startswith("batch_id=")]
+    assert len(batches) == 4
