@@ -60,3 +60,49 @@ def station_balance_daily(trips: DataFrame) -> DataFrame:
                 .agg(F.sum("leg.out").cast("bigint").alias("departures"),
                      F.sum("leg.in").cast("bigint").alias("arrivals"))
                 .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
+
+
+def feed_freshness_daily(docs: DataFrame) -> DataFrame:
+    """Per system, feed and UTC day of fetching: how many fetches, the newest
+    document time, the largest lag of a fetch behind its document time, the
+    largest gap between consecutive fetches, and how many gaps exceeded the
+    previous document's ttl.
+
+    ``docs`` has ``system_code, feed, fetched_at, doc_id`` and the parsed
+    ``doc`` (NULL when unusable).  Consecutive fetches are paired inside each
+    (system, feed, day) group, whose size is bounded by one day of fetches
+    even for the busiest system; the first fetch of a day is paired with the
+    previous day's last through a second, per-day window whose groups hold
+    one row per day.
+    """
+    from pyspark.sql import Window
+    from dockline.functions import json as J
+
+    ts = F.unix_micros("fetched_at") / 1e6
+    rows = docs.select(
+        "system_code", "feed", "doc_id", "fetched_at", ts.alias("ts"),
+        F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+         .alias("day"),
+        J.epoch_value("doc").alias("lu"), J.json_int("doc", "$.ttl").alias("ttl"))
+    within = Window.partitionBy("system_code", "feed", "day").orderBy("ts", "doc_id")
+    rows = (rows.withColumn("gap", F.col("ts") - F.lag("ts").over(within))
+                .withColumn("prev_ttl", F.lag("ttl").over(within)))
+    order = F.struct("ts", "doc_id")
+    days = rows.groupBy("system_code", "feed", "day").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.max("lu").alias("newest_last_updated"),
+        F.max(F.col("ts") - F.col("lu")).alias("max_lag_sec"),
+        F.max("gap").alias("max_gap_in_day"),
+        F.sum((F.col("gap") > F.col("prev_ttl")).cast("int")).alias("breaches_in_day"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.max_by("ttl", order).alias("last_ttl"))
+    across = Window.partitionBy("system_code", "feed").orderBy("day")
+    first_gap = F.col("first_ts") - F.lag("last_ts").over(across)
+    days = days.withColumn("first_gap", first_gap).withColumn(
+        "first_prev_ttl", F.lag("last_ttl").over(across))
+    return days.select(
+        "system_code", "feed", "day", "fetches", "newest_last_updated", "max_lag_sec",
+        F.greatest("max_gap_in_day", "first_gap").alias("max_gap_sec"),
+        (F.coalesce(F.col("breaches_in_day"), F.lit(0))
+         + F.coalesce((F.col("first_gap") > F.col("first_prev_ttl")).cast("int"), F.lit(0)))
+        .cast("bigint").alias("ttl_breaches"))

@@ -686,3 +686,44 @@ OCCUPANCY_HOURLY_SQL = (
       "avg(docks) AS avg_docks_available, min(docks) AS min_docks_available, "
       "max(docks) AS max_docks_available "
       "FROM r WHERE lu IS NOT NULL AND station_id IS NOT NULL GROUP BY 1, 2, 3")
+
+
+def feed_freshness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch counts, freshness lag, fetch gaps and ttl breaches per system, feed and day."""
+    from dockline.operators.analytics import feed_freshness_daily as freshness
+    docs = with_document(feed_docs(spark, data_dir, columns=(
+        "doc_id", "system_code", "feed", "fetched_at", "body")))
+    return freshness(docs.withColumn("doc", F.when(F.col("usable"), F.col("doc"))))
+
+
+FEED_FRESHNESS_DAILY_SQL = r"""
+WITH d AS (
+  SELECT *, CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS b
+  FROM feed_docs
+), p AS (
+  SELECT system_code, feed, doc_id, fetched_at,
+         epoch_us(fetched_at) / 1e6 AS ts,
+         CAST(to_timestamp(floor(epoch_us(fetched_at) / 86400000000) * 86400) AS DATE) AS day,
+         CASE WHEN json_valid(b) AND json_type(b::JSON) = 'OBJECT' THEN b::JSON END AS j
+  FROM d
+), r AS (
+  SELECT *,
+         CASE WHEN json_type(j, '$.last_updated') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(j->>'$.last_updated' AS BIGINT)
+              WHEN json_type(j, '$.last_updated') = 'VARCHAR'
+                   AND regexp_full_match(j->>'$.last_updated', '[0-9]+')
+              THEN TRY_CAST(j->>'$.last_updated' AS BIGINT) END AS lu,
+         CASE WHEN json_type(j, '$.ttl') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(j->>'$.ttl' AS INTEGER) END AS ttl
+  FROM p
+), g AS (
+  SELECT *, ts - lag(ts) OVER w AS gap, lag(ttl) OVER w AS prev_ttl
+  FROM r
+  WINDOW w AS (PARTITION BY system_code, feed ORDER BY ts, doc_id)
+)
+SELECT system_code, feed, day, count(*) AS fetches, max(lu) AS newest_last_updated,
+       max(ts - lu) AS max_lag_sec, max(gap) AS max_gap_sec,
+       CAST(coalesce(sum(CASE WHEN gap > prev_ttl THEN 1 ELSE 0 END), 0) AS BIGINT) AS ttl_breaches
+FROM g
+GROUP BY 1, 2, 3
+"""

@@ -57,6 +57,7 @@ CASES = [
     (feeds.station_occupancy_hourly, feeds.OCCUPANCY_HOURLY_SQL),
     (trips.station_balance_daily, trips.STATION_BALANCE_DAILY_SQL),
     (trips.trip_endpoints, trips.TRIP_ENDPOINTS_SQL),
+    (feeds.feed_freshness_daily, feeds.FEED_FRESHNESS_DAILY_SQL),
 ]
 
 
