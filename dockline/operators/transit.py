@@ -1,7 +1,7 @@
 """Transit timetable trips, routes and calendar dates.
 
 The trips file grows with the timetable; routes and calendar dates are small
-reference tables, joined through :func:`dockline.operators.enrich.dimension_side`
+lookup tables, joined through :func:`dockline.operators.enrich.dimension_side`
 so they are broadcast only after their size is checked.
 """
 

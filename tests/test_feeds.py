@@ -10,7 +10,7 @@ import pytest
 
 from conftest import rows_of
 from dockline.plans import feeds as P
-import feed_oracle as O
+import feed_rules as O
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ import re
 import duckdb
 import pytest
 
-import feed_oracle as O
+import feed_rules as O
 from conftest import rows_of
 from dockline.plans import export as E
 from dockline.plans import trips as P
