@@ -59,6 +59,8 @@ def enrich_transit_trips(trips: DataFrame, routes: DataFrame, dates: DataFrame)
     """Trips joined to their route and to every calendar date of their service."""
     r = dimension_side(routes.select("route_id", "route_long_name", "route_color"))
     d = dimension_side(dates.select("service_id", "date", "exception_type"))
+    # Empty ids match nothing, even a route or service listed with an empty id.
+    trips = trips.where((F.col("route_id") != "") & (F.col("service_id") != ""))
     joined = trips.join(r, "route_id").join(d, "service_id")
     return joined.select("trip_id", "service_id", "route_id", "trip_headsign", "date",
                          "exception_type", "route_long_name", "route_color",

@@ -44,6 +44,7 @@ SELECT t.trip_id, t.service_id, t.route_id, t.trip_headsign, d.date, d.exception
 FROM {trips} t
 JOIN {routes} r ON t.route_id = r.route_id
 JOIN {dates} d ON t.service_id = d.service_id
+WHERE t.route_id <> '' AND t.service_id <> ''
 """
 
 
@@ -103,4 +104,5 @@ SELECT t.trip_id, t.service_id, t.route_id, t.trip_headsign, d.date, d.exception
 FROM transit_trips t
 JOIN transit_routes r ON t.route_id = r.route_id
 JOIN service_dates d ON t.service_id = d.service_id
+WHERE t.route_id <> '' AND t.service_id <> ''
 """
