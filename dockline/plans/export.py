@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.text import exact_bool, exact_double, exact_int, trimmed_double, trimmed_int
 from dockline.operators.reshape import infer_column_types
-from dockline.plans.trips import export_lines
+from dockline.plans.trips import VALID_TRIP_LINES_SQL, export_lines
 from dockline.schemas import EXPORT_COLUMNS
 from dockline.sources import export
 
@@ -86,3 +86,14 @@ SELECT f[1] AS system_id, f[2] AS timezone,
        CASE lower(f[9]) WHEN 'true' THEN true WHEN 'false' THEN false END AS station_has_kiosk
 FROM s
 """
+
+TRIPS_WITH_EXPORT_LINES_SQL = ("WITH lines AS (" + SPLIT_EXPORT_LINES_SQL
+                               + "), trips AS (" + VALID_TRIP_LINES_SQL + r""")
+SELECT t.start_date, t.start_station_code, t.end_date, t.end_station_code, t.duration_sec,
+       t.is_member, s.system_id, s.timezone, s.station_id, s.station_name AS name,
+       s.station_short_name AS short_name, s.lat, s.lon, s.capacity
+FROM trips t
+JOIN lines s
+  ON t.start_station_code = CASE WHEN regexp_full_match(trim(s.station_short_name, ' '), '[+-]?[0-9]+')
+                                 THEN TRY_CAST(trim(s.station_short_name, ' ') AS INTEGER) END
+""")

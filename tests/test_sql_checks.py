@@ -58,6 +58,7 @@ CASES = [
     (trips.station_balance_daily, trips.STATION_BALANCE_DAILY_SQL),
     (trips.trip_endpoints, trips.TRIP_ENDPOINTS_SQL),
     (feeds.feed_freshness_daily, feeds.FEED_FRESHNESS_DAILY_SQL),
+    (streams.trip_enrichment_sql_csv_sink, export.TRIPS_WITH_EXPORT_LINES_SQL),
 ]
 
 
