@@ -7,11 +7,39 @@ from pyspark.sql import functions as F
 
 from dockline.functions.text import exact_bool, exact_double, exact_int, trimmed_double, trimmed_int
 from dockline.operators.reshape import infer_column_types
-from dockline.plans.trips import VALID_TRIP_LINES_SQL, export_lines
+from dockline.session import table_path
 from dockline.schemas import EXPORT_COLUMNS
 from dockline.sources import export
 
 
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.read_export_lines(spark, table_path(data_dir, "station_export"))
+
+
+def station_export_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export read by its header, all text, without rows of the wrong field count."""
+    lines = export_lines(spark, data_dir)
+    return export.read_csv_lines(lines, export.header_columns(lines)).drop("line_no")
+
+
+def export_dimension(rows: DataFrame) -> DataFrame:
+    """Cast the export's station columns into the join-ready dimension."""
+    return rows.select(
+        "system_id", "timezone",
+        trimmed_int("station_short_name").alias("start_station_code"),
+        trimmed_int("station_station_id").alias("station_id"),
+        F.col("station_name").alias("name"),
+        F.col("station_short_name").alias("short_name"),
+        trimmed_double("station_lat").alias("lat"),
+        trimmed_double("station_lon").alias("lon"),
+        trimmed_int("station_capacity").alias("capacity"))
+
+
+def station_export_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's station columns cast into the join-ready dimension."""
+    return export_dimension(station_export_drop_malformed(spark, data_dir))
+
+
 def station_export_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line (header included) as CSV, fields named by position."""
     rows = export.read_csv_lines(export_lines(spark, data_dir), EXPORT_COLUMNS, header=False,
@@ -87,13 +115,49 @@ SELECT f[1] AS system_id, f[2] AS timezone,
 FROM s
 """
 
-TRIPS_WITH_EXPORT_LINES_SQL = ("WITH lines AS (" + SPLIT_EXPORT_LINES_SQL
-                               + "), trips AS (" + VALID_TRIP_LINES_SQL + r""")
-SELECT t.start_date, t.start_station_code, t.end_date, t.end_station_code, t.duration_sec,
-       t.is_member, s.system_id, s.timezone, s.station_id, s.station_name AS name,
-       s.station_short_name AS short_name, s.lat, s.lon, s.capacity
-FROM trips t
-JOIN lines s
-  ON t.start_station_code = CASE WHEN regexp_full_match(trim(s.station_short_name, ' '), '[+-]?[0-9]+')
-                                 THEN TRY_CAST(trim(s.station_short_name, ' ') AS INTEGER) END
-""")
+# Fields of one CSV line with double-quote quoting, in DuckDB: each field is a
+# quoted run (inner quotes doubled) or a run without commas or quotes; ``whole``
+# tells whether those fields rebuild the line exactly.
+_CSV_FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+_CSV_FIELDS_CTE = r"""
+csv AS (
+  SELECT line_no, line,
+         list_transform(regexp_extract_all(line || ',', '""" + _CSV_FIELD + r"""', 1),
+           lambda f: nullif(CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"')
+                                 ELSE f END, '')) AS f,
+         array_to_string(regexp_extract_all(line || ',', '""" + _CSV_FIELD + r"""', 0), '')
+           = line || ',' AS whole
+  FROM station_export
+  WHERE NOT regexp_full_match(line, '\s*')
+)
+"""
+_EXPORT_FIELDS = ", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(EXPORT_COLUMNS))
+
+EXPORT_ROWS_SQL = ("WITH " + _CSV_FIELDS_CTE + "SELECT " + _EXPORT_FIELDS
+                   + " FROM csv WHERE line_no <> 1 AND whole AND len(f) = "
+                   + str(len(EXPORT_COLUMNS)))
+
+HEADERLESS_EXPORT_SQL = ("WITH " + _CSV_FIELDS_CTE + "SELECT " + _EXPORT_FIELDS + " FROM csv")
+
+
+def _trimmed_int_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({c}, ' ') AS INTEGER) END")
+
+
+def _trimmed_double_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}, ' '), "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END")
+
+
+EXPORT_DIMENSION_CTES = ("WITH rows AS (" + EXPORT_ROWS_SQL + "), export_dimension AS ("
+                         "SELECT system_id, timezone, "
+                         + _trimmed_int_sql("station_short_name") + " AS start_station_code, "
+                         + _trimmed_int_sql("station_station_id") + " AS station_id, "
+                         "station_name AS name, station_short_name AS short_name, "
+                         + _trimmed_double_sql("station_lat") + " AS lat, "
+                         + _trimmed_double_sql("station_lon") + " AS lon, "
+                         + _trimmed_int_sql("station_capacity") + " AS capacity FROM rows)\n")
+
+EXPORT_DIMENSION_SQL = EXPORT_DIMENSION_CTES + "SELECT * FROM export_dimension"

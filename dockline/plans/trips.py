@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.functions.avro import AvroField
-from dockline.functions.text import trimmed_double, trimmed_int
 from dockline.operators import contracts, enrich, messages, trips
+from dockline.plans import export as export_jobs
 from dockline.plans import feeds as feeds_module
 from dockline.plans import storage
 from dockline.plans.feeds import station_dimension_rows
 from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS
 from dockline.session import new_run_dir, table_path
-from dockline.sources import export
 from dockline.sources.messages import read_messages
 from dockline.sources.registry import contract, read_registry
 
@@ -78,34 +77,6 @@ def stored_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                                "station-dimension", compression="gzip")
 
 
-def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.read_export_lines(spark, table_path(data_dir, "station_export"))
-
-
-def station_export_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export read by its header, all text, without rows of the wrong field count."""
-    lines = export_lines(spark, data_dir)
-    return export.read_csv_lines(lines, export.header_columns(lines)).drop("line_no")
-
-
-def export_dimension(rows: DataFrame) -> DataFrame:
-    """Cast the export's station columns into the join-ready dimension."""
-    return rows.select(
-        "system_id", "timezone",
-        trimmed_int("station_short_name").alias("start_station_code"),
-        trimmed_int("station_station_id").alias("station_id"),
-        F.col("station_name").alias("name"),
-        F.col("station_short_name").alias("short_name"),
-        trimmed_double("station_lat").alias("lat"),
-        trimmed_double("station_lon").alias("lon"),
-        trimmed_int("station_capacity").alias("capacity"))
-
-
-def station_export_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's station columns cast into the join-ready dimension."""
-    return export_dimension(station_export_drop_malformed(spark, data_dir))
-
-
 # ------------------------------------------------------------------- joins
 
 def _trips(spark, data_dir) -> DataFrame:
@@ -136,9 +107,9 @@ def trip_station_shared_key(spark: SparkSession, data_dir: str,
     The dimension has at most one row per export line, so the line count
     bounds it for the broadcast check.
     """
-    dim = station_export_dimension(spark, data_dir)
+    dim = export_jobs.station_export_dimension(spark, data_dir)
     return enrich.enrich_trips_shared_key(_trips(spark, data_dir), dim, keep=keep,
-                                          bound=export_lines(spark, data_dir))
+                                          bound=export_jobs.export_lines(spark, data_dir))
 
 
 def trip_enrichment_batch(spark: SparkSession, data_dir: str, with_rejects: bool = False):
@@ -376,3 +347,34 @@ FROM trips t
 JOIN coded s ON t.start_station_code = s.code
 LEFT JOIN coded e ON t.end_station_code = e.code
 """)
+
+TRIPS_WITH_EXPORT_LINES_SQL = ("WITH lines AS (" + export_jobs.SPLIT_EXPORT_LINES_SQL
+                               + "), trips AS (" + VALID_TRIP_LINES_SQL + r""")
+SELECT t.start_date, t.start_station_code, t.end_date, t.end_station_code, t.duration_sec,
+       t.is_member, s.system_id, s.timezone, s.station_id, s.station_name AS name,
+       s.station_short_name AS short_name, s.lat, s.lon, s.capacity
+FROM trips t
+JOIN lines s
+  ON t.start_station_code = CASE WHEN regexp_full_match(trim(s.station_short_name, ' '), '[+-]?[0-9]+')
+                                 THEN TRY_CAST(trim(s.station_short_name, ' ') AS INTEGER) END
+""")
+
+_SHARED_KEY_CTES = (export_jobs.EXPORT_DIMENSION_CTES.rstrip() + ", trips AS (" + VALID_TRIP_LINES_SQL
+                    + r"""), shared AS (
+  SELECT t.start_station_code, t.start_date, t.end_date, t.end_station_code, t.duration_sec,
+         t.is_member, d.system_id, d.timezone, d.station_id, d.name, d.short_name, d.lat,
+         d.lon, d.capacity
+  FROM trips t JOIN export_dimension d ON t.start_station_code = d.start_station_code
+)
+""")
+
+SHARED_KEY_TRIPS_SQL = _SHARED_KEY_CTES + "SELECT * FROM shared"
+
+EXPORT_CONTRACT_A_SQL = _SHARED_KEY_CTES + r"""
+SELECT start_date, start_station_code, end_date, end_station_code, duration_sec, is_member,
+       system_id, timezone, station_id, name, short_name, lat, lon, capacity
+FROM shared
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND system_id IS NOT NULL
+  AND timezone IS NOT NULL AND station_id IS NOT NULL AND name IS NOT NULL
+  AND short_name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND capacity IS NOT NULL
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockline.functions.text import utf8
 from dockline.operators import contracts, enrich, messages, trips
 from dockline.plans import trips as trip_jobs
+from dockline.plans import export as export_jobs
 from dockline.plans.export import station_lines_parse
 from dockline.plans.storage import materialize
 from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS, MESSAGE_SCHEMA
@@ -204,8 +205,8 @@ def trip_enrichment_stream(spark: SparkSession, data_dir: str, topic: str | None
     quarantine = quarantine or new_run_dir(spark, "enriched-quarantine")
     checkpoint = checkpoint or new_run_dir(spark, "enriched-checkpoint")
     fields = contract(spark, table_path(data_dir, "schema_versions"), 1)
-    dim = materialize(spark, trip_jobs.station_export_dimension(spark, data_dir), "export-dim")
-    dim_side = enrich.dimension_side(dim, bound=trip_jobs.export_lines(spark, data_dir))
+    dim = materialize(spark, export_jobs.station_export_dimension(spark, data_dir), "export-dim")
+    dim_side = enrich.dimension_side(dim, bound=export_jobs.export_lines(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -58,7 +58,13 @@ CASES = [
     (trips.station_balance_daily, trips.STATION_BALANCE_DAILY_SQL),
     (trips.trip_endpoints, trips.TRIP_ENDPOINTS_SQL),
     (feeds.feed_freshness_daily, feeds.FEED_FRESHNESS_DAILY_SQL),
-    (streams.trip_enrichment_sql_csv_sink, export.TRIPS_WITH_EXPORT_LINES_SQL),
+    (streams.trip_enrichment_sql_csv_sink, trips.TRIPS_WITH_EXPORT_LINES_SQL),
+    (export.station_export_drop_malformed, export.EXPORT_ROWS_SQL),
+    (export.station_export_headerless, export.HEADERLESS_EXPORT_SQL),
+    (export.station_export_dimension, export.EXPORT_DIMENSION_SQL),
+    (trips.trip_station_shared_key, trips.SHARED_KEY_TRIPS_SQL),
+    (trips.contract_a_conform, trips.EXPORT_CONTRACT_A_SQL),
+    (streams.trip_enrichment_stream, trips.EXPORT_CONTRACT_A_SQL),
 ]
 
 

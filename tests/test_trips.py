@@ -98,7 +98,7 @@ def _export_rows(data_dir):
 
 def test_export_drop_malformed_ignores_pruning(spark, data_dir):
     expected = sorted(_export_rows(data_dir), key=repr)
-    df = P.station_export_drop_malformed(spark, data_dir)
+    df = E.station_export_drop_malformed(spark, data_dir)
     assert rows_of(df) == expected
     assert df.select("system_id").count() == len(expected)
     assert df.count() == len(expected)
@@ -112,7 +112,7 @@ def test_export_dimension_and_shared_key(spark, data_dir, parsed_trips):
         return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t) else None
     dims = [(r[0], r[1], _code(r[2]), _code(r[3]), r[4], r[2], dbl(r[5]), dbl(r[6]), _code(r[7]))
             for r in _export_rows(data_dir)]
-    assert rows_of(P.station_export_dimension(spark, data_dir)) == sorted(dims, key=repr)
+    assert rows_of(E.station_export_dimension(spark, data_dir)) == sorted(dims, key=repr)
     expected = []
     for t in parsed_trips:
         for d in dims:
