@@ -727,3 +727,25 @@ SELECT system_code, feed, day, count(*) AS fetches, max(lu) AS newest_last_updat
 FROM g
 GROUP BY 1, 2, 3
 """
+
+DOCUMENT_SCAN_SQL = r"""
+SELECT file_path, body,
+       json_valid(CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END)
+         AND length(trim(body, chr(65279) || ' ' || chr(9) || chr(10) || chr(13))) > 0 AS is_json
+FROM feed_docs
+"""
+
+FEED_TABLE_SUMMARY_SQL = _USABLE_DOCS_SQL + r"""
+SELECT feed, file_path, """ + _text_sql("j", "$.last_updated") + r""" AS last_updated,
+       """ + _json_int_sql("j", "$.ttl") + r""" AS ttl,
+       CAST(CASE feed
+              WHEN 'gbfs' THEN CASE WHEN json_type(j, '$.data.en.feeds') = 'ARRAY'
+                                    THEN json_array_length(j, '$.data.en.feeds') END
+              WHEN 'system_alerts' THEN CASE WHEN json_type(j, '$.data.alerts') = 'ARRAY'
+                                             THEN json_array_length(j, '$.data.alerts') END
+              WHEN 'system_information' THEN NULL
+              ELSE CASE WHEN json_type(j, '$.data.stations') = 'ARRAY'
+                        THEN json_array_length(j, '$.data.stations') END
+            END AS INTEGER) AS items
+FROM u
+"""
