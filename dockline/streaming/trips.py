@@ -8,7 +8,9 @@ stateless, so no state store grows with the topic.
 
 The registered jobs run bounded (process the backlog, stop) on a fresh
 checkpoint and return what their sink holds afterwards; ``bounded=False``
-runs the same plan as a service on its processing-time trigger.
+(``keep_running=True`` for the per-batch job) starts the same plan as a
+service on its processing-time trigger and returns the running
+``StreamingQuery`` instead, for the caller to monitor and stop.
 """
 
 from __future__ import annotations
@@ -136,8 +138,9 @@ def trip_stream_skip_empty(spark: SparkSession, data_dir: str, sink: str | None
 
     query = run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=False,
                         interval=interval)
-    if not keep_running:
-        drain(query)
+    if keep_running:
+        return query
+    drain(query)
     return _read_batches(spark, sink, "parquet")
 
 
@@ -220,8 +223,10 @@ def trip_enrichment_stream(spark: SparkSession, data_dir: str, topic: str | None
         bad_rows.write.mode("overwrite").parquet(batch_folder(f"{quarantine}/rows", batch_id))
         batch.unpersist()
 
-    run_batches(_arrivals(spark, data_dir, topic_dir, files_per_batch), handle, checkpoint,
-                bounded=bounded, interval=interval)
+    query = run_batches(_arrivals(spark, data_dir, topic_dir, files_per_batch), handle, checkpoint,
+                        bounded=bounded, interval=interval)
+    if not bounded:
+        return query
     return published_rows(spark, topic, {1: fields}).drop("key")
 
 
@@ -252,8 +257,10 @@ def trip_enrichment_stream_keyed(spark: SparkSession, data_dir: str, topic: str
         bad_rows.write.mode("overwrite").parquet(batch_folder(f"{quarantine}/rows", batch_id))
         batch.unpersist()
 
-    run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=bounded,
-                interval=interval)
+    query = run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=bounded,
+                        interval=interval)
+    if not bounded:
+        return query
     msgs = _read_batches(spark, topic, "parquet", ddl="key BINARY, value BINARY")
     return messages.decode_messages(msgs, {2: fields}, CONTRACT_B_FIELDS, keep=("key",),
                                     on_error="fail").drop("key")
@@ -295,8 +302,10 @@ def trip_enrichment_sql_csv_sink(spark: SparkSession, data_dir: str, folder: str
         _publish_batch(rows, 1, fields, topic, batch_id)
         joined.unpersist()
 
-    run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=bounded,
-                interval=interval)
+    query = run_batches(trip_stream(spark, data_dir), handle, checkpoint, bounded=bounded,
+                        interval=interval)
+    if not bounded:
+        return query
     return _read_batches(spark, folder, "csv", header="true", quote='"', escape='"',
                          multiLine="true")
 

@@ -120,3 +120,16 @@ def test_streams_over_many_micro_batches(spark, data_dir):
     assert published == rows_of(P.contract_a_conform(spark, data_dir))
     batches = [d for d in os.listdir(os.path.join(quarantine, "lines")) if d.startswith("batch_id=")]
     assert len(batches) == 4
+
+
+def test_service_mode_returns_the_running_query(spark, data_dir):
+    from dockline.streaming.runner import drain
+    root = tempfile.mkdtemp(prefix="service-")
+    sink = os.path.join(root, "sink")
+    query = S.trip_stream_skip_empty(spark, data_dir, sink=sink,
+                                     checkpoint=os.path.join(root, "ckpt"), keep_running=True)
+    assert query.isActive
+    drain(query)
+    assert not query.isActive
+    got = rows_of(spark.read.option("recursiveFileLookup", "true").parquet(sink))
+    assert got == rows_of(P.trip_station_coerced(spark, data_dir))
