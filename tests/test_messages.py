@@ -140,3 +140,23 @@ def test_topic_decode_matches_independent_reader(spark, data_dir):
         if rec is not None:
             expected.append((p, o) + rec)
     assert rows_of(avro_decode(spark, data_dir)) == sorted(expected, key=repr)
+
+
+def test_published_topics_decode_to_their_rows(spark, data_dir):
+    from dockline.plans import trips as P
+    keyed = P.enriched_publish_keyed(spark, data_dir)
+    back = messages.decode_messages(keyed, {2: _fields(2)}, CONTRACT_B_FIELDS, keep=("key",),
+                                    on_error="fail")
+    got = back.collect()
+    assert all(bytes(r["key"]).decode() == str(r["station_id"]) for r in got)
+    assert rows_of(back.drop("key")) == rows_of(P.contract_b_conform(spark, data_dir))
+    unkeyed = P.enriched_publish_unkeyed(spark, data_dir)
+    assert unkeyed.where("key IS NOT NULL").count() == 0
+    back = messages.decode_messages(unkeyed, {1: _fields(1)}, CONTRACT_A_FIELDS, keep=("key",),
+                                    on_error="fail")
+    assert rows_of(back.drop("key")) == rows_of(P.contract_a_conform(spark, data_dir))
+    encoded = P.avro_encode_a(spark, data_dir)
+    positions = rows_of(encoded.select("partition", "offset"))
+    expected = rows_of(P.contract_a_conform(spark, data_dir, keep=("partition", "offset"))
+                       .select("partition", "offset"))
+    assert positions == expected
