@@ -106,3 +106,19 @@ def feed_freshness_daily(docs: DataFrame) -> DataFrame:
         (F.coalesce(F.col("breaches_in_day"), F.lit(0))
          + F.coalesce((F.col("first_gap") > F.col("first_prev_ttl")).cast("int"), F.lit(0)))
         .cast("bigint").alias("ttl_breaches"))
+
+
+def trip_durations_by_station(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per start station code and rider kind (member or not): trips, mean,
+    median, 90th percentile and longest duration in seconds.
+
+    Percentiles are ``percentile_approx`` sketches: mergeable partial
+    aggregates, so the hot start station is summarised per task before the
+    shuffle; with ``accuracy`` a the rank error is at most 1/a of the group size.
+    """
+    return (trips.groupBy("start_station_code", (F.col("is_member") == 1).alias("member"))
+                 .agg(F.count(F.lit(1)).alias("trips"),
+                      F.avg("duration_sec").alias("avg_duration_sec"),
+                      F.percentile_approx("duration_sec", 0.5, accuracy).alias("p50_duration_sec"),
+                      F.percentile_approx("duration_sec", 0.9, accuracy).alias("p90_duration_sec"),
+                      F.max("duration_sec").alias("max_duration_sec")))

@@ -378,3 +378,10 @@ WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND system_id IS NOT NULL
   AND timezone IS NOT NULL AND station_id IS NOT NULL AND name IS NOT NULL
   AND short_name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND capacity IS NOT NULL
 """
+
+
+def trip_durations_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts and duration mean, median, 90th percentile and maximum per start
+    station code and rider kind, from every valid trip message."""
+    from dockline.operators.analytics import trip_durations_by_station as durations
+    return durations(trip_lines_parse(spark, data_dir))

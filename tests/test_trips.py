@@ -163,3 +163,20 @@ def test_enrichment_plans_broadcast_then_fall_back(spark, data_dir):
         assert big.count() == small.count()
     finally:
         spark.conf.set(key, old)
+
+
+def test_trip_durations_by_station(spark, data_dir, parsed_trips):
+    groups = {}
+    for t in parsed_trips:
+        groups.setdefault((t[3], t[7] == 1), []).append(t[6])
+    got = P.trip_durations_by_station(spark, data_dir).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        xs = sorted(groups[(r["start_station_code"], r["member"])])
+        assert r["trips"] == len(xs) and r["max_duration_sec"] == xs[-1]
+        assert abs(r["avg_duration_sec"] - sum(xs) / len(xs)) < 1e-6
+        for q, v in ((0.5, r["p50_duration_sec"]), (0.9, r["p90_duration_sec"])):
+            # The sketch returns a value of the group whose rank is within 1/10000 of q.
+            lo = sum(1 for x in xs if x < v) / len(xs)
+            hi = sum(1 for x in xs if x <= v) / len(xs)
+            assert lo - 1e-4 <= q <= hi + 1e-4 + 1 / len(xs)
