@@ -122,3 +122,39 @@ def trip_durations_by_station(trips: DataFrame, accuracy: int = 10_000) -> DataF
                       F.percentile_approx("duration_sec", 0.5, accuracy).alias("p50_duration_sec"),
                       F.percentile_approx("duration_sec", 0.9, accuracy).alias("p90_duration_sec"),
                       F.max("duration_sec").alias("max_duration_sec")))
+
+
+def station_status_gaps(rows: DataFrame) -> DataFrame:
+    """Silences in a station's status reporting: consecutive status documents
+    holding the station whose document times lie further apart than the
+    earlier document's ttl.
+
+    ``rows`` are status rows with ``system_code, station_id, last_updated``
+    (document time), ``ttl``, ``fetched_at``, ``doc_id`` and ``position``.
+    Consecutive appearances are paired inside each (system, station, UTC day)
+    group, bounded by one day of snapshots; a day's first appearance is paired
+    with the previous day's last through a window over days, one row per day.
+    """
+    from pyspark.sql import Window
+
+    rows = rows.where(F.col("last_updated").isNotNull() & F.col("station_id").isNotNull())
+    rows = rows.withColumn("day", F.floor(F.col("last_updated") / 86400))
+    order = ["last_updated", "fetched_at", "doc_id", "position"]
+    within = Window.partitionBy("system_code", "station_id", "day").orderBy(*order)
+    paired = (rows.withColumn("prev_lu", F.lag("last_updated").over(within))
+                  .withColumn("prev_ttl", F.lag("ttl").over(within)))
+    inside = paired.where(F.col("last_updated") - F.col("prev_lu") > F.col("prev_ttl")).select(
+        "system_code", "station_id", F.col("prev_lu").alias("gap_start"),
+        F.col("last_updated").alias("gap_end"), F.col("prev_ttl").alias("ttl"))
+    days = rows.groupBy("system_code", "station_id", "day").agg(
+        F.min(F.struct(*order)).alias("first"),
+        F.max(F.struct(*order, "ttl")).alias("last"))
+    across_w = Window.partitionBy("system_code", "station_id").orderBy("day")
+    days = days.withColumn("prev_last", F.lag("last").over(across_w))
+    across = days.where(F.col("first.last_updated") - F.col("prev_last.last_updated")
+                        > F.col("prev_last.ttl")).select(
+        "system_code", "station_id", F.col("prev_last.last_updated").alias("gap_start"),
+        F.col("first.last_updated").alias("gap_end"), F.col("prev_last.ttl").alias("ttl"))
+    gaps = inside.unionByName(across)
+    return gaps.select("system_code", "station_id", "gap_start", "gap_end",
+                       (F.col("gap_end") - F.col("gap_start")).alias("gap_sec"), "ttl")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.functions import json as J
 from dockline.operators import decode, flatten, stations
 from dockline.operators.rows import keep_if
 from dockline.session import table_path
@@ -749,3 +750,35 @@ SELECT feed, file_path, """ + _text_sql("j", "$.last_updated") + r""" AS last_up
             END AS INTEGER) AS items
 FROM u
 """
+
+
+def station_status_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences longer than the feed's ttl between a station's consecutive status reports."""
+    from dockline.operators.analytics import station_status_gaps as gaps
+    docs = feed_docs(spark, data_dir, ["station_status"])
+    parsed = keep_if(with_document(docs).withColumn("last_updated", J.epoch_value("doc"))
+                     .withColumn("ttl", J.json_int("doc", "$.ttl")), "usable")
+    rows = flatten.station_status(parsed, keep=["system_code", "last_updated", "ttl",
+                                                "fetched_at", "doc_id"])
+    return gaps(rows)
+
+
+STATUS_GAPS_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu, " + _json_int_sql("j", "$.ttl")
+    + " AS ttl FROM u WHERE feed = 'station_status')"
+    + ", s AS (" + _elements_sql("f", "system_code, fetched_at, doc_id, lu, ttl", "j",
+                                 "$.data.stations", "i", "e") + ")"
+    + ", r AS (SELECT system_code, " + _text_sql("e", "$.station_id")
+    + " AS station_id, lu, ttl, fetched_at, doc_id, i FROM s)"
+    + r"""
+, p AS (
+  SELECT system_code, station_id, lu, lag(lu) OVER w AS prev_lu, lag(ttl) OVER w AS prev_ttl
+  FROM r WHERE lu IS NOT NULL AND station_id IS NOT NULL
+  WINDOW w AS (PARTITION BY system_code, station_id ORDER BY lu, fetched_at, doc_id, i)
+)
+SELECT system_code, station_id, prev_lu AS gap_start, lu AS gap_end, lu - prev_lu AS gap_sec,
+       prev_ttl AS ttl
+FROM p
+WHERE lu - prev_lu > prev_ttl
+""")

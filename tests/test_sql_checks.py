@@ -65,6 +65,7 @@ CASES = [
     (trips.trip_station_shared_key, trips.SHARED_KEY_TRIPS_SQL),
     (trips.contract_a_conform, trips.EXPORT_CONTRACT_A_SQL),
     (streams.trip_enrichment_stream, trips.EXPORT_CONTRACT_A_SQL),
+    (feeds.station_status_gaps, feeds.STATUS_GAPS_SQL),
 ]
 
 
