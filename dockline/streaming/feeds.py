@@ -9,7 +9,8 @@ The "current" tables are streaming aggregations: ``max_by`` over a total order
 of (document time, fetch time, document id, position) per station key.  The
 state store keeps one row per key, so an older document can never overwrite a
 newer value and a station missing from later documents keeps its last row.
-Each micro-batch replaces the table with the aggregate's complete state.
+Each micro-batch writes the aggregate's complete state as a new version of
+the table; readers take the newest finished version.
 """
 
 from __future__ import annotations
@@ -66,11 +67,24 @@ def status_stream_flatten(spark: SparkSession, data_dir: str, sink: str | None =
 
 
 def _upsert_table(spark, current: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+    """Write each batch's complete state as a new version of the table.
+
+    A version folder is written whole before the next one starts, so a
+    reader of the newest finished version never sees a half-written table,
+    and a retried batch rewrites only its own version.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        batch.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id:012d}")
 
     run_batches(current, handle, checkpoint, output_mode="complete")
-    return spark.read.parquet(table_dir)
+    return read_latest_version(spark, table_dir)
+
+
+def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table written by a streaming upsert."""
+    versions = spark.read.parquet(table_dir).select("version").distinct()
+    latest = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table_dir}/version={latest:012d}")
 
 
 def station_current_status(spark: SparkSession, data_dir: str, table_dir: str | None = None,
