@@ -158,3 +158,54 @@ def station_status_gaps(rows: DataFrame) -> DataFrame:
     gaps = inside.unionByName(across)
     return gaps.select("system_code", "station_id", "gap_start", "gap_end",
                        (F.col("gap_end") - F.col("gap_start")).alias("gap_sec"), "ttl")
+
+
+def with_previous(rows: DataFrame, keys: list[str], order: list[str], day: str,
+                  carry: list[str]) -> DataFrame:
+    """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row
+    of the same key, in ``order``.
+
+    The ordering window is partitioned by key and ``day`` so no group holds
+    more than a day of one key's rows; the first row of a day takes the
+    previous day's last row, found by a second window over one row per key
+    and day.
+    """
+    from pyspark.sql import Window
+
+    within = Window.partitionBy(*keys, day).orderBy(*order)
+    out = rows.withColumn("_first", F.row_number().over(within) == 1)
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.lag(c).over(within))
+    fields = list(order) + [c for c in carry if c not in order]
+    days = rows.groupBy(*keys, day).agg(F.max(F.struct(*fields)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy(day)
+    days = days.select(*keys, day, F.lag("_last").over(across).alias("_prev_last"))
+    out = out.join(days, [*keys, day], "left")
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col("_prev_last")[c])
+                             .otherwise(F.col(f"prev_{c}")))
+    return out.drop("_first", "_prev_last")
+
+
+def station_attribute_changes(rows: DataFrame) -> DataFrame:
+    """Each change of a station's name, short name or capacity between its
+    consecutive appearances in information documents.
+
+    ``rows`` are station snapshot rows (``system_code, station_id,
+    last_updated, fetched_at, doc_id, position, name, short_name,
+    capacity``).  A NULL and a value count as different; the first
+    appearance of a station is not a change.
+    """
+    attrs = ["name", "short_name", "capacity"]
+    rows = rows.withColumn("day", F.floor(F.col("last_updated") / 86400))
+    paired = with_previous(rows, ["system_code", "station_id"],
+                           ["last_updated", "fetched_at", "doc_id", "position"], "day",
+                           attrs + ["last_updated"])
+    changed = None
+    for a in attrs:
+        diff = ~F.col(a).eqNullSafe(F.col(f"prev_{a}"))
+        changed = diff if changed is None else changed | diff
+    return (paired.where(F.col("prev_last_updated").isNotNull() & changed)
+                  .select("system_code", "station_id", F.col("last_updated").alias("changed_at"),
+                          "prev_name", "name", "prev_short_name", "short_name",
+                          "prev_capacity", "capacity"))

@@ -782,3 +782,37 @@ SELECT system_code, station_id, prev_lu AS gap_start, lu AS gap_end, lu - prev_l
 FROM p
 WHERE lu - prev_lu > prev_ttl
 """)
+
+
+def station_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a station's name, short name or capacity between information snapshots."""
+    from dockline.operators.analytics import station_attribute_changes as changes
+    docs = feed_docs(spark, data_dir, ["station_information"])
+    return changes(stations.station_snapshot_rows(docs))
+
+
+ATTRIBUTE_CHANGES_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu FROM u WHERE feed = 'station_information')"
+    + ", s AS (" + _elements_sql("f", "system_code, fetched_at, doc_id, lu", "j",
+                                 "$.data.stations", "i", "e") + ")"
+    + ", r AS (SELECT system_code, CASE WHEN json_type(e, '$.station_id') = 'VARCHAR' "
+      "THEN e->>'$.station_id' WHEN json_type(e, '$.station_id') IN ('BIGINT', 'UBIGINT') "
+      "THEN e->>'$.station_id' END AS station_id, lu, fetched_at, doc_id, i, "
+    + _string_sql("e", "$.name") + " AS name, " + _string_sql("e", "$.short_name")
+    + " AS short_name, " + _loose_int_sql("e", "$.capacity") + " AS capacity "
+      "FROM s WHERE lu IS NOT NULL)"
+    + r"""
+, p AS (
+  SELECT *, lag(name) OVER w AS prev_name, lag(short_name) OVER w AS prev_short_name,
+         lag(capacity) OVER w AS prev_capacity, lag(lu) OVER w AS prev_lu
+  FROM r WHERE station_id IS NOT NULL
+  WINDOW w AS (PARTITION BY system_code, station_id ORDER BY lu, fetched_at, doc_id, i)
+)
+SELECT system_code, station_id, lu AS changed_at, prev_name, name, prev_short_name, short_name,
+       prev_capacity, capacity
+FROM p
+WHERE prev_lu IS NOT NULL
+  AND (name IS DISTINCT FROM prev_name OR short_name IS DISTINCT FROM prev_short_name
+       OR capacity IS DISTINCT FROM prev_capacity)
+""")

@@ -82,3 +82,15 @@ def test_strict_decoders_reject_whole_documents(spark):
 def test_keep_if_drops_null_flags(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, None)], "k INT, f BOOLEAN")
     assert [r["k"] for r in keep_if(df, "f").collect()] == [1]
+
+
+def test_with_previous_crosses_day_boundaries(spark):
+    from dockline.operators.analytics import with_previous
+    rows = spark.createDataFrame(
+        [("a", 10, "x"), ("a", 20, "y"), ("a", 86_410, "z"), ("a", 3 * 86_400, "w"),
+         ("b", 86_405, "q")], "k STRING, t BIGINT, v STRING")
+    rows = rows.selectExpr("*", "floor(t / 86400) AS day")
+    got = {(r["k"], r["t"]): (r["prev_t"], r["prev_v"])
+           for r in with_previous(rows, ["k"], ["t"], "day", ["t", "v"]).collect()}
+    assert got == {("a", 10): (None, None), ("a", 20): (10, "x"), ("a", 86_410): (20, "y"),
+                   ("a", 3 * 86_400): (86_410, "z"), ("b", 86_405): (None, None)}

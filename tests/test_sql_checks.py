@@ -66,6 +66,7 @@ CASES = [
     (trips.contract_a_conform, trips.EXPORT_CONTRACT_A_SQL),
     (streams.trip_enrichment_stream, trips.EXPORT_CONTRACT_A_SQL),
     (feeds.station_status_gaps, feeds.STATUS_GAPS_SQL),
+    (feeds.station_attribute_changes, feeds.ATTRIBUTE_CHANGES_SQL),
 ]
 
 
