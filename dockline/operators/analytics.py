@@ -69,59 +69,27 @@ def feed_freshness_daily(docs: DataFrame) -> DataFrame:
     previous document's ttl.
 
     ``docs`` has ``system_code, feed, fetched_at, doc_id`` and the parsed
-    ``doc`` (NULL when unusable).  Consecutive fetches are paired inside each
-    (system, feed, day) group, whose size is bounded by one day of fetches
-    even for the busiest system; the first fetch of a day is paired with the
-    previous day's last through a second, per-day window whose groups hold
-    one row per day.
+    ``doc`` (NULL when unusable).  Consecutive fetches are paired by
+    :func:`with_previous`, whose windows hold at most one day of one feed's
+    fetches even for the busiest system; the first fetch of a day is paired
+    with the previous day's last.
     """
-    from pyspark.sql import Window
     from dockline.functions import json as J
 
-    ts = F.unix_micros("fetched_at") / 1e6
     rows = docs.select(
-        "system_code", "feed", "doc_id", "fetched_at", ts.alias("ts"),
+        "system_code", "feed", "doc_id", (F.unix_micros("fetched_at") / 1e6).alias("ts"),
         F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
          .alias("day"),
         J.epoch_value("doc").alias("lu"), J.json_int("doc", "$.ttl").alias("ttl"))
-    within = Window.partitionBy("system_code", "feed", "day").orderBy("ts", "doc_id")
-    rows = (rows.withColumn("gap", F.col("ts") - F.lag("ts").over(within))
-                .withColumn("prev_ttl", F.lag("ttl").over(within)))
-    order = F.struct("ts", "doc_id")
-    days = rows.groupBy("system_code", "feed", "day").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.max("lu").alias("newest_last_updated"),
-        F.max(F.col("ts") - F.col("lu")).alias("max_lag_sec"),
-        F.max("gap").alias("max_gap_in_day"),
-        F.sum((F.col("gap") > F.col("prev_ttl")).cast("int")).alias("breaches_in_day"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.max_by("ttl", order).alias("last_ttl"))
-    across = Window.partitionBy("system_code", "feed").orderBy("day")
-    first_gap = F.col("first_ts") - F.lag("last_ts").over(across)
-    days = days.withColumn("first_gap", first_gap).withColumn(
-        "first_prev_ttl", F.lag("last_ttl").over(across))
-    return days.select(
-        "system_code", "feed", "day", "fetches", "newest_last_updated", "max_lag_sec",
-        F.greatest("max_gap_in_day", "first_gap").alias("max_gap_sec"),
-        (F.coalesce(F.col("breaches_in_day"), F.lit(0))
-         + F.coalesce((F.col("first_gap") > F.col("first_prev_ttl")).cast("int"), F.lit(0)))
-        .cast("bigint").alias("ttl_breaches"))
-
-
-def trip_durations_by_station(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per start station code and rider kind (member or not): trips, mean,
-    median, 90th percentile and longest duration in seconds.
-
-    Percentiles are ``percentile_approx`` sketches: mergeable partial
-    aggregates, so the hot start station is summarised per task before the
-    shuffle; with ``accuracy`` a the rank error is at most 1/a of the group size.
-    """
-    return (trips.groupBy("start_station_code", (F.col("is_member") == 1).alias("member"))
-                 .agg(F.count(F.lit(1)).alias("trips"),
-                      F.avg("duration_sec").alias("avg_duration_sec"),
-                      F.percentile_approx("duration_sec", 0.5, accuracy).alias("p50_duration_sec"),
-                      F.percentile_approx("duration_sec", 0.9, accuracy).alias("p90_duration_sec"),
-                      F.max("duration_sec").alias("max_duration_sec")))
+    paired = with_previous(rows, ["system_code", "feed"], ["ts", "doc_id"], "day", ["ts", "ttl"])
+    gap = F.col("ts") - F.col("prev_ts")
+    return (paired.groupBy("system_code", "feed", "day")
+                  .agg(F.count(F.lit(1)).alias("fetches"),
+                       F.max("lu").alias("newest_last_updated"),
+                       F.max(F.col("ts") - F.col("lu")).alias("max_lag_sec"),
+                       F.max(gap).alias("max_gap_sec"),
+                       F.coalesce(F.sum((gap > F.col("prev_ttl")).cast("int")), F.lit(0))
+                        .cast("bigint").alias("ttl_breaches")))
 
 
 def station_status_gaps(rows: DataFrame) -> DataFrame:
@@ -131,33 +99,19 @@ def station_status_gaps(rows: DataFrame) -> DataFrame:
 
     ``rows`` are status rows with ``system_code, station_id, last_updated``
     (document time), ``ttl``, ``fetched_at``, ``doc_id`` and ``position``.
-    Consecutive appearances are paired inside each (system, station, UTC day)
-    group, bounded by one day of snapshots; a day's first appearance is paired
-    with the previous day's last through a window over days, one row per day.
+    Consecutive appearances are paired by :func:`with_previous`, whose windows
+    hold at most one day of one station's snapshots.
     """
-    from pyspark.sql import Window
-
-    rows = rows.where(F.col("last_updated").isNotNull() & F.col("station_id").isNotNull())
-    rows = rows.withColumn("day", F.floor(F.col("last_updated") / 86400))
-    order = ["last_updated", "fetched_at", "doc_id", "position"]
-    within = Window.partitionBy("system_code", "station_id", "day").orderBy(*order)
-    paired = (rows.withColumn("prev_lu", F.lag("last_updated").over(within))
-                  .withColumn("prev_ttl", F.lag("ttl").over(within)))
-    inside = paired.where(F.col("last_updated") - F.col("prev_lu") > F.col("prev_ttl")).select(
-        "system_code", "station_id", F.col("prev_lu").alias("gap_start"),
-        F.col("last_updated").alias("gap_end"), F.col("prev_ttl").alias("ttl"))
-    days = rows.groupBy("system_code", "station_id", "day").agg(
-        F.min(F.struct(*order)).alias("first"),
-        F.max(F.struct(*order, "ttl")).alias("last"))
-    across_w = Window.partitionBy("system_code", "station_id").orderBy("day")
-    days = days.withColumn("prev_last", F.lag("last").over(across_w))
-    across = days.where(F.col("first.last_updated") - F.col("prev_last.last_updated")
-                        > F.col("prev_last.ttl")).select(
-        "system_code", "station_id", F.col("prev_last.last_updated").alias("gap_start"),
-        F.col("first.last_updated").alias("gap_end"), F.col("prev_last.ttl").alias("ttl"))
-    gaps = inside.unionByName(across)
-    return gaps.select("system_code", "station_id", "gap_start", "gap_end",
-                       (F.col("gap_end") - F.col("gap_start")).alias("gap_sec"), "ttl")
+    rows = (rows.where(F.col("last_updated").isNotNull() & F.col("station_id").isNotNull())
+                .withColumn("day", F.floor(F.col("last_updated") / 86400)))
+    paired = with_previous(rows, ["system_code", "station_id"],
+                           ["last_updated", "fetched_at", "doc_id", "position"], "day",
+                           ["last_updated", "ttl"])
+    gap = F.col("last_updated") - F.col("prev_last_updated")
+    return paired.where(gap > F.col("prev_ttl")).select(
+        "system_code", "station_id", F.col("prev_last_updated").alias("gap_start"),
+        F.col("last_updated").alias("gap_end"), gap.alias("gap_sec"),
+        F.col("prev_ttl").alias("ttl"))
 
 
 def with_previous(rows: DataFrame, keys: list[str], order: list[str], day: str,
