@@ -62,25 +62,33 @@ def station_balance_daily(trips: DataFrame) -> DataFrame:
                 .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
 
 
-def feed_freshness_daily(docs: DataFrame) -> DataFrame:
-    """Per system, feed and UTC day of fetching: how many fetches, the newest
-    document time, the largest lag of a fetch behind its document time, the
-    largest gap between consecutive fetches, and how many gaps exceeded the
-    previous document's ttl.
+def fetch_rows(docs: DataFrame) -> DataFrame:
+    """One row per fetched document: ``system_code, feed, doc_id``, fetch time
+    ``ts`` (epoch seconds), its UTC ``day``, document time ``lu`` and ``ttl``.
 
     ``docs`` has ``system_code, feed, fetched_at, doc_id`` and the parsed
-    ``doc`` (NULL when unusable).  Consecutive fetches are paired by
-    :func:`with_previous`, whose windows hold at most one day of one feed's
-    fetches even for the busiest system; the first fetch of a day is paired
-    with the previous day's last.
+    ``doc`` (NULL when unusable).
     """
     from dockline.functions import json as J
 
-    rows = docs.select(
+    return docs.select(
         "system_code", "feed", "doc_id", (F.unix_micros("fetched_at") / 1e6).alias("ts"),
         F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
          .alias("day"),
         J.epoch_value("doc").alias("lu"), J.json_int("doc", "$.ttl").alias("ttl"))
+
+
+def feed_freshness_daily(rows: DataFrame) -> DataFrame:
+    """Per system, feed and UTC day of fetching: how many fetches, the newest
+    document time, the largest lag of a fetch behind its document time, the
+    largest gap between consecutive fetches, and how many gaps exceeded the
+    previous document's ttl.
+
+    ``rows`` are :func:`fetch_rows`.  Consecutive fetches are paired by
+    :func:`with_previous`, whose windows hold at most one day of one feed's
+    fetches even for the busiest system; the first fetch of a day is paired
+    with the previous day's last.
+    """
     paired = with_previous(rows, ["system_code", "feed"], ["ts", "doc_id"], "day", ["ts", "ttl"])
     gap = F.col("ts") - F.col("prev_ts")
     return (paired.groupBy("system_code", "feed", "day")
@@ -122,7 +130,8 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], day: str,
     The ordering window is partitioned by key and ``day`` so no group holds
     more than a day of one key's rows; the first row of a day takes the
     previous day's last row, found by a second window over one row per key
-    and day.
+    and day.  ``rows`` is read twice (once per window), so callers pass a
+    stored table rather than an expensive derivation.
     """
     from pyspark.sql import Window
 

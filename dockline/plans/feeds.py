@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dockline.functions import json as J
 from dockline.operators import decode, flatten, stations
 from dockline.operators.rows import keep_if
+from dockline.plans import storage
 from dockline.session import table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 
@@ -692,9 +693,12 @@ OCCUPANCY_HOURLY_SQL = (
 def feed_freshness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch counts, freshness lag, fetch gaps and ttl breaches per system, feed and day."""
     from dockline.operators.analytics import feed_freshness_daily as freshness
+    from dockline.operators.analytics import fetch_rows
     docs = with_document(feed_docs(spark, data_dir, columns=(
         "doc_id", "system_code", "feed", "fetched_at", "body")))
-    return freshness(docs.withColumn("doc", F.when(F.col("usable"), F.col("doc"))))
+    docs = docs.withColumn("doc", F.when(F.col("usable"), F.col("doc")))
+    # Stored once: the pairing reads the rows twice, and parsing is the expensive part.
+    return freshness(storage.materialize(spark, fetch_rows(docs), "fetch-rows"))
 
 
 FEED_FRESHNESS_DAILY_SQL = r"""
@@ -760,6 +764,10 @@ def station_status_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                      .withColumn("ttl", J.json_int("doc", "$.ttl")), "usable")
     rows = flatten.station_status(parsed, keep=["system_code", "last_updated", "ttl",
                                                 "fetched_at", "doc_id"])
+    # Stored once: the pairing reads the rows twice, and parsing is the expensive part.
+    rows = storage.materialize(spark, rows.select(
+        "system_code", "station_id", "last_updated", "ttl", "fetched_at", "doc_id", "position"),
+        "status-rows")
     return gaps(rows)
 
 
@@ -788,7 +796,8 @@ def station_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a station's name, short name or capacity between information snapshots."""
     from dockline.operators.analytics import station_attribute_changes as changes
     docs = feed_docs(spark, data_dir, ["station_information"])
-    return changes(stations.station_snapshot_rows(docs))
+    rows = storage.materialize(spark, stations.station_snapshot_rows(docs), "snapshot-rows")
+    return changes(rows)
 
 
 ATTRIBUTE_CHANGES_SQL = (
