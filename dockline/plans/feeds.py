@@ -207,18 +207,22 @@ MAIN_ARRAY = {
 }
 
 
-def declare_feed_tables(spark: SparkSession, landing_dir: str, prefix: str = "feed_") -> dict:
+def declare_feed_tables(spark: SparkSession, landing_dir: str, prefix: str = "feed_",
+                        multi_line: bool = True) -> dict:
     """One named table per feed over its landed folder, with the declared nested schema.
 
-    Files are read whole (``multiLine``), so a pretty-printed document is one
-    row.  Re-declaring a table keeps its files: the tables are external.
+    With ``multi_line`` (the default) files are read whole, so a pretty-printed
+    document is one row; without it each line is one document, as in folders
+    of JSON lines.  Re-declaring a table keeps its files: the tables are
+    external.
     """
     from dockline.schemas import FEED_TABLE_DDL
     names = {}
     for feed, ddl in FEED_TABLE_DDL.items():
         name = f"{prefix}{feed}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING json OPTIONS (multiLine 'true', "
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING json OPTIONS "
+                  f"(multiLine '{str(multi_line).lower()}', "
                   f"recursiveFileLookup 'true', pathGlobFilter '*.json', mode 'PERMISSIVE') "
                   f"LOCATION '{landing_dir.rstrip('/')}/landing/feed={feed}'")
         names[feed] = name
