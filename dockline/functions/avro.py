@@ -10,10 +10,12 @@ body follows the Avro binary specification for flat records:
 * ``boolean``        - one byte 0 or 1;
 * ``["null", T]``    - varint branch index (0 null, 1 value), then the value.
 
-The codec is built from built-in SQL expressions over hexadecimal text
-(``hex``/``unhex``/``conv``) plus ``reflect`` for the IEEE bit patterns, so it
-runs on the executors inside the JVM and also works in streaming plans.  The
-``spark-avro`` module is not needed.
+Encoding is built from built-in SQL expressions over hexadecimal text
+(``hex``/``unhex``/``lpad``) plus ``reflect`` for the IEEE bit patterns, so it
+runs inside the JVM and also works in streaming plans.  Decoding walks each
+body field by field, which column expressions express poorly, so it runs as
+an Arrow-batched pandas UDF on the executors.  The ``spark-avro`` module is
+not needed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ import functools
 import json
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -153,8 +157,6 @@ def framed_value(schema_id: int, fields: list[AvroField], row: Column | None = N
 # a vectorised Arrow UDF on the executors: each batch of framed values is
 # walked by a small reader that knows only the flat types above.
 
-import pandas as pd
-
 
 def frame_decoder(registry: dict[int, list[AvroField]]):
     """An Arrow UDF: framed value -> (schema_id, magic, known, ok, vals as text).
