@@ -188,3 +188,19 @@ def trip_durations_by_station(trips: DataFrame, accuracy: int = 10_000) -> DataF
                       F.percentile_approx("duration_sec", 0.5, accuracy).alias("p50_duration_sec"),
                       F.percentile_approx("duration_sec", 0.9, accuracy).alias("p90_duration_sec"),
                       F.max("duration_sec").alias("max_duration_sec")))
+
+
+def dock_availability_hourly(docks: DataFrame) -> DataFrame:
+    """Per system, station, vehicle type and UTC hour of the snapshot: how many
+    reports, and the mean and least number of docks available for that type.
+
+    ``docks`` are per-type dock rows with ``system_code`` and the snapshot's
+    ``last_updated``; rows without a time, station or type are left out.
+    """
+    rows = docks.where(F.col("last_updated").isNotNull() & F.col("station_id").isNotNull()
+                       & F.col("vehicle_type_id").isNotNull())
+    hour = F.timestamp_seconds(F.col("last_updated") - F.pmod(F.col("last_updated"), F.lit(3600)))
+    return (rows.groupBy("system_code", "station_id", "vehicle_type_id", hour.alias("hour"))
+                .agg(F.count(F.lit(1)).alias("reports"),
+                     F.avg("count").alias("avg_docks_available"),
+                     F.min("count").alias("min_docks_available")))

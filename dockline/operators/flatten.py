@@ -127,21 +127,21 @@ def station_vehicles(docs: DataFrame) -> DataFrame:
     )
 
 
-def station_vehicle_docks(docs: DataFrame) -> DataFrame:
+def station_vehicle_docks(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Available docks per vehicle type at each station per status snapshot."""
-    st = _stations(docs, ["file_path"]).select(
-        "file_path", F.col("position").alias("station_position"),
+    keep = keep or ["file_path"]
+    st = _stations(docs, keep).select(
+        *keep, F.col("position").alias("station_position"),
         J.text("e", "$.station_id").alias("station_id"),
         J.variant_array("e", "$.vehicle_docks_available").alias("docks"))
-    d = _explode(st, ["file_path", "station_position", "station_id"], "docks",
-                 "dock_position", "d")
-    d = d.select("file_path", "station_position",
+    d = _explode(st, [*keep, "station_position", "station_id"], "docks", "dock_position", "d")
+    d = d.select(*keep, "station_position",
                  F.col("dock_position").cast("int").alias("dock_position"), "station_id",
                  J.json_int("d", "$.count").alias("count"),
                  J.variant_array("d", "$.vehicle_type_ids").alias("types"))
-    t = _explode(d, ["file_path", "station_position", "dock_position", "station_id", "count"],
+    t = _explode(d, [*keep, "station_position", "dock_position", "station_id", "count"],
                  "types", "type_position", "t")
-    return t.select("file_path", "station_position", "dock_position",
+    return t.select(*keep, "station_position", "dock_position",
                     F.col("type_position").cast("int").alias("type_position"), "station_id",
                     J.text("t").alias("vehicle_type_id"), "count")
 

@@ -829,3 +829,31 @@ WHERE prev_lu IS NOT NULL
   AND (name IS DISTINCT FROM prev_name OR short_name IS DISTINCT FROM prev_short_name
        OR capacity IS DISTINCT FROM prev_capacity)
 """)
+
+
+def dock_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly docks available per station and vehicle type, from every status snapshot."""
+    from dockline.operators.analytics import dock_availability_hourly as hourly
+    docs = feed_docs(spark, data_dir, ["station_status"],
+                     ("file_path", "feed", "system_code", "body"))
+    parsed = keep_if(with_document(docs).withColumn("last_updated", J.epoch_value("doc")),
+                     "usable")
+    return hourly(flatten.station_vehicle_docks(parsed, keep=["system_code", "last_updated"]))
+
+
+DOCK_AVAILABILITY_HOURLY_SQL = (
+    _USABLE_DOCS_SQL
+    + ", f AS (SELECT *, " + _EPOCH_SQL + " AS lu FROM u WHERE feed = 'station_status')"
+    + ", s AS (" + _elements_sql("f", "system_code, lu", "j", "$.data.stations", "si", "st") + ")"
+    + ", k AS (" + _elements_sql("s", "system_code, lu, st", "st", "$.vehicle_docks_available",
+                                 "di", "dk") + ")"
+    + ", v AS (" + _elements_sql("k", "system_code, lu, st, dk", "dk", "$.vehicle_type_ids",
+                                 "ti", "tp") + ")"
+    + ", r AS (SELECT system_code, lu, " + _text_sql("st", "$.station_id") + " AS station_id, "
+    + _text_sql("tp", "$") + " AS vehicle_type_id, " + _json_int_sql("dk", "$.count")
+    + " AS n FROM v)\n"
+    + "SELECT system_code, station_id, vehicle_type_id, "
+      "make_timestamp((lu - lu % 3600) * 1000000) AS hour, count(*) AS reports, "
+      "avg(n) AS avg_docks_available, min(n) AS min_docks_available FROM r "
+      "WHERE lu IS NOT NULL AND station_id IS NOT NULL AND vehicle_type_id IS NOT NULL "
+      "GROUP BY 1, 2, 3, 4")

@@ -67,6 +67,7 @@ CASES = [
     (streams.trip_enrichment_stream, trips.EXPORT_CONTRACT_A_SQL),
     (feeds.station_status_gaps, feeds.STATUS_GAPS_SQL),
     (feeds.station_attribute_changes, feeds.ATTRIBUTE_CHANGES_SQL),
+    (feeds.dock_availability_hourly, feeds.DOCK_AVAILABILITY_HOURLY_SQL),
 ]
 
 
