@@ -153,3 +153,24 @@ def test_availability_and_alert_impact(spark, data_dir, feed_rows):
     expected = [p + ((snap[(p[0], p[3])][2], snap[(p[0], p[3])][3]) if (p[0], p[3]) in snap
                      else (None, None)) for p in pairs]
     _cmp(P.alert_station_impact(spark, data_dir), expected)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_flattening_is_narrow_and_prunes_the_scan(spark, data_dir):
+    plan = _plan(P.station_status_flat(spark, data_dir))
+    assert "Exchange" not in plan
+    assert "EqualTo(feed,station_status)" in plan
+    assert "doc_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_current_status_aggregates_before_the_shuffle(spark, data_dir):
+    plan = _plan(P.station_current_status(spark, data_dir))
+    assert plan.count("Aggregate") >= 2
