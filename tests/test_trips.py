@@ -180,3 +180,11 @@ def test_trip_durations_by_station(spark, data_dir, parsed_trips):
             lo = sum(1 for x in xs if x < v) / len(xs)
             hi = sum(1 for x in xs if x <= v) / len(xs)
             assert lo - 1e-4 <= q <= hi + 1e-4 + 1 / len(xs)
+
+
+def test_trip_plans_stay_narrow(spark, data_dir):
+    parse = _plan(P.trip_lines_parse(spark, data_dir))
+    assert "hashpartitioning" not in parse
+    assert "PythonUDF" not in parse and "ArrowEvalPython" not in parse
+    audit = _plan(P.trip_replay_audit(spark, data_dir))
+    assert "xxhash64" in audit
