@@ -160,3 +160,15 @@ def test_published_topics_decode_to_their_rows(spark, data_dir):
     expected = rows_of(P.contract_a_conform(spark, data_dir, keep=("partition", "offset"))
                        .select("partition", "offset"))
     assert positions == expected
+
+
+def test_encoding_runs_in_the_jvm(spark, data_dir):
+    import contextlib
+    import io
+    from dockline.plans import trips as P
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        P.avro_encode_a(spark, data_dir).explain()
+    plan = buf.getvalue()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "BroadcastHashJoin" in plan
