@@ -12,7 +12,7 @@ Subpackages:
 * ``sources``   - readers for feed documents, message topics, the station
   export and the transit timetable.
 * ``operators`` - DataFrame to DataFrame transformations (flatten, decode,
-  join, conform, snapshot).
+  join, conform, snapshot) and roll-ups over trips and feeds.
 * ``plans``     - end-to-end batch jobs over a folder of input tables.
 * ``streaming`` - Structured Streaming jobs with checkpointed progress.
 """
