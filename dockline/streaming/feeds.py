@@ -77,13 +77,21 @@ def _upsert_table(spark, current: DataFrame, table_dir: str, checkpoint: str) ->
         batch.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id:012d}")
 
     run_batches(current, handle, checkpoint, output_mode="complete")
-    return read_latest_version(spark, table_dir)
-
-
-def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete version of a table written by a streaming upsert."""
-    versions = spark.read.parquet(table_dir).select("version").distinct()
-    latest = versions.agg(F.max("version")).first()[0]
+    return read_latest_version(spark, table_dir, current.schema)
+
+
+def read_latest_version(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    """The newest complete version of a table written by a streaming upsert
+    (empty, with ``schema``, when no batch has run yet)."""
+    try:
+        versions = spark.read.parquet(table_dir).select("version").distinct()
+        latest = versions.agg(F.max("version")).first()[0]
+    except Exception:
+        latest = None
+    if latest is None:
+        if schema is None:
+            raise ValueError(f"no version of the table under {table_dir} has been written")
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{table_dir}/version={latest:012d}")
 
 

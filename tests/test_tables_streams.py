@@ -133,3 +133,13 @@ def test_service_mode_returns_the_running_query(spark, data_dir):
     assert not query.isActive
     got = rows_of(spark.read.option("recursiveFileLookup", "true").parquet(sink))
     assert got == rows_of(P.trip_station_coerced(spark, data_dir))
+
+
+def test_upsert_over_no_documents_is_an_empty_table(spark, data_dir):
+    from dockline.streaming import feeds as SF
+    root = tempfile.mkdtemp(prefix="empty-")
+    spark.read.parquet(os.path.join(data_dir, "feed_docs.parquet")).where("false") \
+        .write.parquet(os.path.join(root, "feed_docs.parquet"))
+    out = SF.station_current_status(spark, root)
+    assert out.count() == 0
+    assert out.columns[:2] == ["system_code", "station_id"]
