@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, token_counts
+from dockline.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, token_counts, warc
 from dockline.llm.sampling import id_remainder
-from dockline.session import table_path
+from dockline.session import new_run_dir, table_path
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -66,3 +66,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 512."""
     return token_counts.count_tokens(documents(spark, data_dir), tokenizer_path(), limit=512)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back."""
+    path = f"{new_run_dir(spark, 'archive')}/warc"
+    warc.register(spark)
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    warc.page_records(pages).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").load(path).where(F.col("record_type").isin("response", "revisit"))
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))

@@ -102,7 +102,6 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
 
 
-@F.pandas_udf("long")
 def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
     """How many shingles two sets have in common."""
     def common(x: bytes, y: bytes) -> int:
@@ -117,7 +116,7 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(texts.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, shingles binary"), "sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}"))
-    shared = _shared("of_a", "of_b")
+    shared = F.pandas_udf(_shared, "long")("of_a", "of_b")
     total = (F.octet_length("of_a") + F.octet_length("of_b")) / 8
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", shared.alias("shared"), total.alias("total"))
             .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
