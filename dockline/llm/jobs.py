@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, token_counts, warc
+from dockline.llm import bpe, exact_dedup, language, line_dedup, mixing, near_dedup, quality, token_counts, warc
 from dockline.llm.sampling import id_remainder
 from dockline.session import new_run_dir, table_path
 
@@ -78,3 +78,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+
+
+def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of the documents repeat an earlier one, nearly or exactly."""
+    return line_dedup.repeated_lines(documents(spark, data_dir))
