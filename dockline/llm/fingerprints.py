@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from dockline.llm.staging import staged
 
-#: A line is a paragraph, and a long one counts in stretches of eight words.
-PARAGRAPH = r"\S++(?:[^\S\n]++\S++){0,7}"
+#: A line is a paragraph, and a long one counts in stretches of sixteen words.
+PARAGRAPH = r"\S++(?:[^\S\n]++\S++){0,15}"
 CHECK_BITS = 24
 TABLES = 3
 #: Cells of each table in a stored fingerprint, as a power of two.
 STORED_BITS = 3
-PEELS = 2 * TABLES
+#: Cells that a table has at least.  Empty ones take no space, so there is room
+#: enough that pairs hardly ever need larger tables.
+ROOM = 4096
 
 
 def _check(key: Column) -> Column:
@@ -79,40 +81,44 @@ def _summed(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _differences(pairs: DataFrame, keys: list[str], room: int) -> DataFrame:
-    """Peel every pair once, with at least ``room`` cells in each table."""
+    """``keys, likeness, entangled`` of the digests ``a`` and ``b`` of each pair."""
     both = F.size("a") + F.size("b")
     named = [*keys, "both", "cells"]
     # A last entry without a digest keeps pairs whose digests all cancel.
     side = lambda sign, name: F.struct(F.lit(sign).alias("sign"), F.array_append(name, F.lit(None).cast("long")).alias("digests"))
-    each = (pairs.select(*keys, both.cast("long").alias("both"), (room + 4 * both).cast("long").alias("cells"),
-                         F.explode(F.array(side(1, "a"), side(-1, "b"))).alias("side"))
+    each = (pairs.select(*keys, both.alias("both"), (room + 4 * both).alias("cells"), F.explode(F.array(side(1, "a"), side(-1, "b"))).alias("side"))
             .select(*named, "side.sign", F.explode("side.digests").alias("digest")))
     held = F.col("digest").isNotNull()
     places = F.when(held, F.array(*(_place(F.col("digest"), t) for t in range(TABLES)))).otherwise(F.array(F.lit(-1).cast("long")))
     entries = each.select(*named, F.explode(places).alias("place"), F.when(held, F.col("sign")).otherwise(0).cast("long").alias("count"),
                           F.coalesce("digest", F.lit(0).cast("long")).alias("sum"))
-    cells = reduce(lambda left, i: _peel(left, named, i % TABLES), range(PEELS), _summed(entries, named))
-    found = F.sum(F.when(F.col("place") < 0, F.col("count")).otherwise(0))
-    return cells.groupBy(*named).agg(found.alias("found"), F.count_if(F.col("place") >= 0).alias("entangled"))
+    cells = reduce(lambda left, table: _peel(left, named, table), range(TABLES), _summed(entries, named))
+    found = cells.groupBy(*named).agg(F.sum(F.when(F.col("place") < 0, F.col("count")).otherwise(0)).alias("found"),
+                                      F.count_if(F.col("place") >= 0).alias("entangled"))
+    alike = F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - F.col("found")) / (F.col("both") + F.col("found")))
+    return found.select(*keys, alike.alias("likeness"), "entangled")
 
 
-def compare(pairs: DataFrame, keys: list[str], room: int = 4096) -> DataFrame:
-    """How alike the digests ``a`` and ``b`` of each pair are, from 0 to 1.
+def with_likeness(rows: DataFrame, keys: list[str], own: str, others: list[str], room: int = ROOM) -> DataFrame:
+    """Replace digests by how alike they are: ``near_<other>``, from 0 to 1.
 
-    Returns ``keys`` and ``likeness``: the paragraphs in common, relative to all
-    of both.  Two texts without paragraphs are alike.  ``keys`` name a pair and
-    hold no NULL.  Empty cells take no space, so the tables start with room
-    enough that pairs hardly ever need another try.  Where ``pairs`` is
-    partitioned by some of the keys, the cells are not shuffled.
+    That is the paragraphs which ``own`` and the other have in common, relative
+    to all of both; two texts without paragraphs are alike.  ``keys`` tell rows
+    apart and hold no NULL.  Where ``rows`` is partitioned by one of them, cells
+    are summed in place and only results are shuffled.
     """
-    done, todo = None, pairs
+    kept = [c for c in rows.columns if c not in (own, *others)]
+    done, todo = None, rows
     while True:
-        tried = staged(_differences(todo, keys, room), "differences")
-        good = tried.where("entangled = 0")
+        pairs = todo.select(*keys, F.explode(F.array(*(
+            F.struct(F.lit(i).alias("other"), F.col(own).alias("a"), F.col(name).alias("b")) for i, name in enumerate(others)))).alias("pair"))
+        near = _differences(pairs.select(*keys, "pair.*"), [*keys, "other"], room).groupBy(*keys).agg(
+            F.sum("entangled").alias("entangled"),
+            *(F.max(F.when(F.col("other") == i, F.col("likeness"))).alias(f"near_{name}") for i, name in enumerate(others)))
+        tried = staged(todo.select(kept).join(near, keys), "likeness")
+        good = tried.where("entangled = 0").drop("entangled")
         done = good if done is None else done.union(good)
-        failed = tried.where("entangled > 0").select(*keys)
+        failed = tried.where("entangled > 0").select(keys)
         if failed.isEmpty():
-            break
-        todo, room = pairs.join(failed, keys, "left_semi"), 4 * room + 1
-    likeness = F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - F.col("found")) / (F.col("both") + F.col("found")))
-    return done.select(*keys, likeness.alias("likeness"))
+            return done
+        todo, room = rows.join(failed, keys, "left_semi"), 4 * room + 1
