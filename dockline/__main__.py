@@ -20,7 +20,7 @@ from dockline.streaming import trips as trip_streams
 MODULES = (feeds, trips, export, tables, transit, trip_streams, feed_streams)
 SKIP = {"feed_docs", "trip_messages", "export_lines", "stored_dimension", "export_dimension",
         "declare_feed_tables", "feed_document_scan", "feed_external_tables",
-        "drain_parsed_trips", "trip_stream", "topic_folder_stream", "stream_lines",
+        "drain_parsed_trips", "trip_stream", "stream_lines",
         "enrich_stream", "published_rows", "landed_file_stream", "document_table_stream",
         "write_csv_stage", "read_csv_stage", "staged_station_rows", "insert_by_position"}
 

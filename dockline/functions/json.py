@@ -40,10 +40,23 @@ def strip_bom(body) -> Column:
     return F.when(body.startswith(BOM), F.substr(body, F.lit(2))).otherwise(body)
 
 
-def _wrapped(body) -> Column:
-    # Parsing "[" + body + "]" makes the parser see the whole text: trailing
-    # garbage or a second value then fails or shows up as a second element.
-    return F.try_parse_json(F.concat(F.lit("["), strip_bom(body), F.lit("]")))
+#: Follows the document in the array that is parsed.
+END = "end of the landed document"
+
+
+def wrapped_document(body) -> Column:
+    """The body and an end mark as a VARIANT array; NULL if that is no JSON.
+
+    The parser stops at the end of a value.  With text or another value after
+    the document, the mark is not the second and last element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), strip_bom(body), F.lit(f',"{END}"]')))
+
+
+def is_single(wrapped: Column) -> Column:
+    """Whether :func:`wrapped_document` holds exactly one JSON value."""
+    end = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.coalesce((end == END) & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def parse_document(body) -> tuple[Column, Column]:
@@ -53,10 +66,9 @@ def parse_document(body) -> tuple[Column, Column]:
     dropped, is exactly one JSON value; ``value`` is that value as a VARIANT
     (NULL otherwise).
     """
-    wrapped = _wrapped(body)
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    value = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
-    return value, F.coalesce(single, F.lit(False))
+    wrapped = wrapped_document(body)
+    single = is_single(wrapped)
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant")), single
 
 
 def is_object_text(body) -> Column:
@@ -175,10 +187,7 @@ def flag_bool(v, path: str = "$") -> Column:
 
 def string_array(v, path: str = "$") -> Column:
     """An array whose elements are all JSON strings, else NULL."""
-    f = field(v, path)
-    k = kind(f)
-    return F.when((k == "ARRAY<STRING>") | (k == "ARRAY<VOID>"),
-                  F.try_variant_get(f, "$", "array<string>"))
+    return strict_string_array(v, path)[0]
 
 
 def strict_string_array(v, path: str = "$") -> tuple[Column, Column]:

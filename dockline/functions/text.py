@@ -52,9 +52,9 @@ def exact_double(s) -> Column:
 
 
 def exact_bool(s) -> Column:
-    """The words true or false (any case), else NULL."""
-    low = F.lower(_col(s))
-    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    """The words true or false as JSON spells them, else NULL."""
+    s = _col(s)
+    return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
 
 
 def empty_to_null(s) -> Column:
@@ -63,8 +63,8 @@ def empty_to_null(s) -> Column:
 
 
 def utf8(b) -> Column:
-    """Binary payload as UTF-8 text."""
-    return F.decode(_col(b), "UTF-8")
+    """Binary payload as UTF-8 text; bytes that are none show as U+FFFD."""
+    return F.make_valid_utf8(_col(b).cast("string"))
 
 
 def int_key(n: int) -> Column:

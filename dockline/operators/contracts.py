@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.text import trimmed_int
-from dockline.operators.rows import keep_if
+from dockline.operators.rows import keep_if, require
 
 
 def convert(c: Column, source_type: str, target_type: str) -> Column:
@@ -40,11 +40,8 @@ def conform(df: DataFrame, fields: list[tuple[str, str]], on_error: str = "fail"
     typed = typed.withColumn("_null_field", F.coalesce(*nulls))
     names = [n for n, _ in fields]
     if on_error == "fail":
-        first = names[0]
-        guard = F.when(F.col("_null_field").isNull(), F.col(first)).otherwise(
-            F.raise_error(F.concat(F.lit("NULL in contract field "), F.col("_null_field")))
-            .cast(dict(fields)[first]))
-        return typed.select(*keep, guard.alias(first), *names[1:])
+        return require(typed, F.col("_null_field").isNull(),
+                       F.concat(F.lit("NULL in contract field "), F.col("_null_field")), [*keep, *names])
     rows = keep_if(typed, F.col("_null_field").isNull(), [*keep, *names])
     if on_error == "drop":
         return rows

@@ -143,7 +143,7 @@ def station_vehicle_docks(docs: DataFrame, keep: list[str] | None = None) -> Dat
                  "types", "type_position", "t")
     return t.select(*keep, "station_position", "dock_position",
                     F.col("type_position").cast("int").alias("type_position"), "station_id",
-                    J.text("t").alias("vehicle_type_id"), "count")
+                    J.json_string("t").alias("vehicle_type_id"), "count").where("vehicle_type_id IS NOT NULL")
 
 
 def _alerts(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -184,6 +184,12 @@ def stations_explode(docs: DataFrame) -> DataFrame:
                        F.to_json("e").alias("element"))
 
 
+def without_stations(docs: DataFrame) -> DataFrame:
+    """Documents whose ``data.stations`` is missing or no array: path and feed."""
+    return docs.where(J.variant_array("doc", "$.data.stations").isNull()).select(
+        "file_path", "feed", F.lit("no data.stations").alias("reason"))
+
+
 def station_fields(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed station fields read leniently: a missing or mistyped value is NULL."""
     keep = keep or ["file_path"]

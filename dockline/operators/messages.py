@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions import avro
 from dockline.functions.text import exact_int
-from dockline.operators.rows import keep_if
+from dockline.operators.rows import keep_if, require
 
 
 def encode_messages(df: DataFrame, schema_id: int, fields: list[avro.AvroField],
@@ -73,9 +73,7 @@ def decode_messages(messages: DataFrame, registry: dict[int, list[avro.AvroField
             for n, t in target]
     names = [n for n, _ in target]
     if on_error == "fail":
-        first = F.when(F.col("_valid"), F.col(keep[0])).otherwise(
-            F.raise_error(F.lit("invalid framed Avro message")).cast(dict(messages.dtypes)[keep[0]]))
-        return df.select(first.alias(keep[0]), *keep[1:], *outs)
+        return require(df.select(*keep, *outs, "_valid"), "_valid", F.lit("invalid framed Avro message"), [*keep, *names])
     rows = keep_if(df.select(*keep, *outs, "_valid"), "_valid", [*keep, *[n for n, _ in target]])
     if on_error == "drop":
         return rows

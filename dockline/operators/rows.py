@@ -27,3 +27,15 @@ def drop_if(df: DataFrame, flag: Column | str, columns: list[str] | None = None)
     """Rows of ``df`` where ``flag`` is not true."""
     flag = F.col(flag) if isinstance(flag, str) else flag
     return keep_if(df, ~F.coalesce(flag, F.lit(False)), columns)
+
+
+def require(df: DataFrame, flag, message, columns: list[str] | None = None) -> DataFrame:
+    """All rows of ``df``; one where ``flag`` is not true stops the job.
+
+    The check decides how many rows there are, so a caller that reads few
+    columns, or only counts, does not lose it.
+    """
+    flag = F.col(flag) if isinstance(flag, str) else flag
+    columns = columns or df.columns
+    row = F.array(F.struct(*[F.col(f"`{c}`").alias(c) for c in columns]))
+    return df.select(F.inline(F.when(F.coalesce(flag, F.lit(False)), row).otherwise(F.raise_error(message))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.text import empty_to_null, exact_int
 from dockline.operators.enrich import dimension_side
-from dockline.operators.rows import keep_if
+from dockline.operators.rows import keep_if, require
 from dockline.schemas import TRANSIT_TRIP_FIELDS
 
 REQUIRED = ("trip_id", "wheelchair_accessible")
@@ -34,9 +34,7 @@ def type_transit_trips(raw: DataFrame, on_error: str = "reject"):
     typed = typed.withColumn("_missing", missing)
     names = [n for n, _ in TRANSIT_TRIP_FIELDS]
     if on_error == "fail":
-        guard = F.when(F.col("_missing").isNull(), F.col(names[0])).otherwise(
-            F.raise_error(F.concat(F.lit("missing required "), F.col("_missing"))).cast("string"))
-        return typed.select(guard.alias(names[0]), *names[1:])
+        return require(typed, F.col("_missing").isNull(), F.concat(F.lit("missing required "), F.col("_missing")), names)
     rows = keep_if(typed, F.col("_missing").isNull(), names)
     if on_error == "drop":
         return rows

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions.text import exact_int, int_key, int_key_col, utf8
-from dockline.operators.rows import drop_if, keep_if
+from dockline.operators.rows import drop_if, keep_if, require
 
 TRIP_COLUMNS = ["start_date", "start_station_code", "end_date", "end_station_code",
                 "duration_sec", "is_member"]
@@ -47,7 +47,7 @@ def with_trip_fields(messages: DataFrame) -> DataFrame:
         "duration_sec": exact_int(F.get("_f", 4)), "is_member": exact_int(F.get("_f", 5)),
     }
     df = df.select("*", *[e.alias(f"_{n}") for n, e in typed.items()])
-    valid = F.size("_f") >= 6
+    valid = (F.size("_f") >= 6) & F.is_valid_utf8(F.col("value").cast("string"))
     for n in ("start_station_code", "end_station_code", "duration_sec", "is_member"):
         valid = valid & F.col(f"_{n}").isNotNull()
     df = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
@@ -66,11 +66,9 @@ def parse_trips(messages: DataFrame, on_error: str = "fail"):
     df = with_trip_fields(messages)
     cols = ["partition", "offset"] + TRIP_COLUMNS
     if on_error == "fail":
-        guard = F.when(F.col("valid"), F.col("partition")).otherwise(
-            F.raise_error(F.concat(F.lit("invalid trip line at partition "),
-                                   F.col("partition").cast("string"), F.lit(" offset "),
-                                   F.col("offset").cast("string"))).cast("int"))
-        return df.select(guard.alias("partition"), *cols[1:])
+        where = F.concat(F.lit("invalid trip line at partition "), F.col("partition").cast("string"),
+                         F.lit(" offset "), F.col("offset").cast("string"))
+        return require(df, "valid", where, cols)
     rows = keep_if(df, "valid", cols)
     if on_error == "drop":
         return rows

@@ -14,7 +14,7 @@ from dockline.functions import json as J
 from dockline.operators import decode, flatten, stations
 from dockline.operators.rows import keep_if
 from dockline.plans import storage
-from dockline.session import table_path
+from dockline.session import new_run_dir, table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 
 
@@ -62,10 +62,15 @@ def rental_methods_spread(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "rental_methods", 2)
 
 
-def stations_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station element of information and status documents, kept whole."""
-    return flatten.stations_explode(
-        _usable(spark, data_dir, "station_information", "station_status"))
+def stations_explode(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every station element of information and status documents, kept whole.
+
+    Documents without stations are written to the folder ``rejects``, or to a
+    new one in the work folder.
+    """
+    docs = _usable(spark, data_dir, "station_information", "station_status")
+    flatten.without_stations(docs).write.mode("overwrite").parquet(rejects or new_run_dir(spark, "without-stations"))
+    return flatten.stations_explode(docs)
 
 
 def feed_json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,10 +200,11 @@ def feed_json_to_csv(spark: SparkSession, data_dir: str, root: str | None = None
               "eightd_has_key_dispenser", "has_kiosk"]
     st_lines = st_rows.select("file_path", "position",
                               reshape.csv_line(st_rows, fields).alias("line"))
-    sys_lines.write.mode("overwrite").parquet(f"{root}/system")
-    st_lines.write.mode("overwrite").parquet(f"{root}/station")
+    write_csv_stage(sys_lines, f"{root}/system")
+    write_csv_stage(st_lines, f"{root}/station")
     sys_rej.unionByName(st_rej).write.mode("overwrite").parquet(f"{root}/rejected")
-    return spark.read.parquet(f"{root}/system").unionByName(spark.read.parquet(f"{root}/station"))
+    ddl = "file_path STRING, position INT, line STRING"
+    return read_csv_stage(spark, f"{root}/system", ddl).unionByName(read_csv_stage(spark, f"{root}/station", ddl))
 
 
 FLATTEN_TARGETS = {

@@ -8,7 +8,6 @@ record it in the session, so later calls share it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,6 +64,8 @@ def work_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             _LOCAL_ROOTS[app] = current.rstrip("/").rsplit("/", 1)[0]
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="dockline-")
             sc.setCheckpointDir(_LOCAL_ROOTS[app])
@@ -74,11 +75,20 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder under the work root that no earlier run has used."""
     path = f"{work_root(spark)}/dockline/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of an input table stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """The same path for a stream, which then takes a file or a folder of files.
+
+    A stream refuses a plain path to a single file; a pattern may match either.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -46,7 +46,7 @@ def read_csv_lines(lines: DataFrame, columns: list[str], header: bool = True,
     ``header``, line 1 is not a row.
     """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    opts = {"mode": "PERMISSIVE"}
+    opts = {"mode": "PERMISSIVE", "escape": '"'}
     if drop_malformed:
         schema += ", `_corrupt` STRING"
         opts["columnNameOfCorruptRecord"] = "_corrupt"

@@ -58,11 +58,8 @@ def with_document(docs: DataFrame, keep_body: bool = False) -> DataFrame:
     value after one leading byte-order mark) and ``usable`` (that value is an
     object).  The body is dropped unless ``keep_body``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), J.strip_bom("body"), F.lit("]")))
-    out = docs.withColumn("_wrapped", wrapped)
-    single = (F.col("_wrapped").isNotNull()
-              & F.try_variant_get("_wrapped", "$[1]", "variant").isNull())
-    out = (out.withColumn("is_json", F.coalesce(single, F.lit(False)))
+    out = docs.withColumn("_wrapped", J.wrapped_document("body"))
+    out = (out.withColumn("is_json", J.is_single(F.col("_wrapped")))
               .withColumn("doc", F.when(F.col("is_json"),
                                         F.try_variant_get("_wrapped", "$[0]", "variant")))
               .withColumn("usable", F.col("is_json") & J.is_object_text("body"))

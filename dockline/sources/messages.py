@@ -13,44 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockline.schemas import MESSAGE_SCHEMA
 
+MAX_FILES = 1000
 
-def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """All messages of a topic stored as Parquet (a file or a folder).
 
-    A topic landed as one large row group scans in a single task; with
-    ``spread`` such a scan is dealt round-robin over the cluster's cores before
-    the per-message work starts.  A topic of many files already scans in
-    parallel and is left as it is.
-    """
-    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return spread_scan(df) if spread else df
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """All messages of a topic stored as Parquet (a file or a folder)."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None,
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES,
                         kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a topic from its earliest offset.
 
     ``kafka_options`` (bootstrap servers and ``subscribe``) select the Kafka
-    source; otherwise ``folder`` is a folder of Parquet message files, of which
-    ``file_glob`` picks the topic's files.
+    source; otherwise ``path`` is a folder of Parquet message files, sub-folders
+    included, or a pattern for one.  A micro-batch takes at most
+    ``max_files_per_trigger`` new files, so a backlog is worked off in steps.
     """
     if kafka_options:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
         return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return (spark.readStream.schema(MESSAGE_SCHEMA).format("parquet").option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path))

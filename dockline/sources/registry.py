@@ -1,8 +1,7 @@
 """The schema registry: Avro record contracts by id.
 
 The registry is a small table (``schema_id, subject, version, schema_json``);
-looking a contract up reads at most ``MAX_SCHEMAS`` rows on the driver, the
-same bounded lookup a registry client makes.
+a job reads it on the driver, as a registry client does.
 """
 
 from __future__ import annotations
@@ -12,15 +11,17 @@ from pyspark.sql import functions as F
 
 from dockline.functions.avro import AvroField, record_fields
 
-MAX_SCHEMAS = 10_000
-
 
 def read_registry(spark: SparkSession, path: str) -> dict[int, list[AvroField]]:
-    rows = (spark.read.parquet(path).select("schema_id", "schema_json")
-            .limit(MAX_SCHEMAS + 1).collect())
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError("schema registry larger than expected")
-    return {int(r["schema_id"]): record_fields(r["schema_json"]) for r in rows}
+    """The flat record schemas by id.  Messages of any other schema are unknown
+    to the decoder, which refuses them one by one."""
+    found = {}
+    for row in spark.read.parquet(path).select("schema_id", "schema_json").toLocalIterator():
+        try:
+            found[int(row["schema_id"])] = record_fields(row["schema_json"])
+        except ValueError:
+            continue
+    return found
 
 
 def contract(spark: SparkSession, path: str, schema_id: int) -> list[AvroField]:

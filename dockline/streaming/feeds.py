@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 from dockline.operators import flatten, stations
 from dockline.operators.rows import keep_if
 from dockline.schemas import FEED_DOC_SCHEMA
-from dockline.session import new_run_dir
+from dockline.session import new_run_dir, table_glob
 from dockline.sources.feeds import with_document, with_landed_path
+from dockline.sources.messages import MAX_FILES
 from dockline.streaming.runner import run_batches, run_to_files
 
-FEED_TABLE_FILES = "feed_docs.parquet"
-
-
 def landed_file_stream(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     """New landed files of one feed, each read whole: ``file_path, feed,
     system_code, body``."""
@@ -38,13 +36,10 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, feed: str) -> Data
                                           F.col("value").alias("body")), root)
 
 
-def document_table_stream(spark: SparkSession, folder: str,
-                          file_glob: str | None = FEED_TABLE_FILES) -> DataFrame:
-    """New files of the landed-document table, as document rows."""
-    reader = spark.readStream.schema(FEED_DOC_SCHEMA).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.load(folder)
+def document_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New files of the landed-document table, one file or a folder, as rows."""
+    return (spark.readStream.schema(FEED_DOC_SCHEMA).format("parquet").option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", str(MAX_FILES)).load(table_glob(data_dir, "feed_docs")))
 
 
 def status_stream_flatten(spark: SparkSession, data_dir: str, sink: str | None = None,
@@ -69,25 +64,24 @@ def status_stream_flatten(spark: SparkSession, data_dir: str, sink: str | None =
 def _upsert_table(spark, current: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
     """Write each batch's complete state as a new version of the table.
 
-    A version folder is written whole before the next one starts, so a
-    reader of the newest finished version never sees a half-written table,
-    and a retried batch rewrites only its own version.
+    A version counts once it is listed under ``finished``, after its last file
+    is written, so readers never see half a table; a retried batch rewrites
+    only its own version.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id:012d}")
+        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("version"))
+         .write.mode("overwrite").parquet(f"{table_dir}/finished/{batch_id:012d}"))
 
     run_batches(current, handle, checkpoint, output_mode="complete")
     return read_latest_version(spark, table_dir, current.schema)
 
 
 def read_latest_version(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """The newest complete version of a table written by a streaming upsert
+    """The newest finished version of a table written by a streaming upsert
     (empty, with ``schema``, when no batch has run yet)."""
-    try:
-        versions = spark.read.parquet(table_dir).select("version").distinct()
-        latest = versions.agg(F.max("version")).first()[0]
-    except Exception:
-        latest = None
+    latest = (spark.read.schema("version long").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+              .parquet(f"{table_dir}/finished*").agg(F.max("version")).first()[0])
     if latest is None:
         if schema is None:
             raise ValueError(f"no version of the table under {table_dir} has been written")

@@ -23,37 +23,24 @@ from dockline.plans import trips as trip_jobs
 from dockline.plans import export as export_jobs
 from dockline.plans.export import station_lines_parse
 from dockline.plans.storage import materialize
-from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS, MESSAGE_SCHEMA
-from dockline.session import new_run_dir, table_path
-from dockline.sources.messages import read_message_stream
+from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS
+from dockline.session import new_run_dir, table_glob, table_path
+from dockline.sources.messages import MAX_FILES, read_message_stream
 from dockline.sources.registry import contract, read_registry
 from dockline.streaming.runner import batch_folder, drain, run_batches, run_to_files
 
-TRIP_TOPIC_FILES = "trip_messages.parquet"
-ENRICHED_TOPIC_FILES = "enriched_messages.parquet"
 ENRICHED_DDL = ", ".join(f"{n} {t}" for n, t in CONTRACT_A_FIELDS)
 
 
-def trip_stream(spark: SparkSession, topic_dir: str, file_glob: str | None = TRIP_TOPIC_FILES
-                ) -> DataFrame:
-    return read_message_stream(spark, topic_dir, file_glob)
-
-
-def topic_folder_stream(spark: SparkSession, topic_dir: str,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """Every Parquet message file under ``topic_dir`` (sub-folders included),
-    at most ``files_per_batch`` new files per micro-batch."""
-    reader = (spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-              .option("recursiveFileLookup", "true"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.load(topic_dir)
+def trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip topic under ``data_dir``, one file or a folder of them."""
+    return read_message_stream(spark, table_glob(data_dir, "trip_messages"))
 
 
 def _arrivals(spark, data_dir, topic_dir=None, files_per_batch=None) -> DataFrame:
     """The trip topic: the table under ``data_dir``, or a folder of message files."""
     if topic_dir:
-        return topic_folder_stream(spark, topic_dir, files_per_batch)
+        return read_message_stream(spark, topic_dir, files_per_batch or MAX_FILES)
     return trip_stream(spark, data_dir)
 
 
@@ -71,15 +58,12 @@ def trip_stream_lines(spark: SparkSession, data_dir: str, sink: str | None = Non
     return spark.read.parquet(sink)
 
 
-def drain_parsed_trips(spark: SparkSession, topic_dir: str, sink: str, checkpoint: str,
-                       file_glob: str | None = None) -> None:
+def drain_parsed_trips(spark: SparkSession, topic_dir: str, sink: str, checkpoint: str) -> None:
     """Process the topic's backlog into parsed trip rows and stop.
 
     Restarting on the same checkpoint adds only messages that arrived since.
     """
-    stream = (trip_stream(spark, topic_dir, file_glob) if file_glob
-              else topic_folder_stream(spark, topic_dir))
-    parsed = trips.parse_trips(stream, on_error="drop")
+    parsed = trips.parse_trips(read_message_stream(spark, topic_dir), on_error="drop")
     run_to_files(parsed, sink, checkpoint)
 
 
@@ -151,10 +135,7 @@ def _read_batches(spark, sink, fmt, ddl: str = ENRICHED_DDL, **options) -> DataF
     reader = spark.read.schema(ddl).option("recursiveFileLookup", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
-    try:
-        return reader.format(fmt).load(sink)
-    except Exception:
-        return spark.createDataFrame([], ddl)
+    return reader.format(fmt).load(sink)
 
 
 def enriched_csv_append(spark: SparkSession, data_dir: str, sink: str | None = None,
@@ -320,7 +301,7 @@ def enriched_trip_consume(spark: SparkSession, data_dir: str, sink: str | None =
     rejects = rejects or new_run_dir(spark, "enriched-consume-rejects")
     checkpoint = checkpoint or new_run_dir(spark, "enriched-consume-checkpoint")
     registry = read_registry(spark, table_path(data_dir, "schema_versions"))
-    stream = read_message_stream(spark, data_dir, ENRICHED_TOPIC_FILES)
+    stream = read_message_stream(spark, table_glob(data_dir, "enriched_messages"))
     keyed = stream.withColumn("key", utf8("key"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
