@@ -88,7 +88,7 @@ def train(docs: DataFrame, most_per_language: int = 400) -> LanguageModel:
     each language; rows with a NULL or without letters are left out."""
     sample = per_class_sample(docs.where("text IS NOT NULL"), "lang", most_per_language).withColumnRenamed("lang", "of")
     rows = docs.select("doc_id", "text").join(sample, "doc_id").toPandas().sort_values(["doc_id", "text"])
-    rows = rows[rows["text"].fillna("").map(has_letter)]
+    rows = rows[rows["text"].fillna("").map(has_letter).astype(bool)]
     return fit(rows["text"].tolist(), rows["of"].tolist())
 
 
