@@ -1,9 +1,12 @@
 """Read and write WARC archives as a Spark data source.
 
-    spark.dataSource.register(WarcSource)
-    pages.write.format("warc").mode("append").save(path)
+    register(spark)
+    records.write.format("warc").mode("append").save(path)
     spark.read.format("warc").load(path).where("record_type = 'response'")
 
+Spark keeps the predicates it has pushed down with the loaded DataFrame, so load
+the archives again for a query with other predicates.
+
 Every record is a gzip member of its own, as the format asks.  Members written
 here carry their length in the gzip header, so a reader that does not want a
 record, by its type or another header, goes on to the next without inflating it.

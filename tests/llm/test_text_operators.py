@@ -100,13 +100,14 @@ def test_archive_round_trip_and_pushdown(spark, tmp_path):
     for _ in range(2):
         warc.page_records(pages).write.format("warc").mode("append").save(str(tmp_path / "w"))
     (tmp_path / "w" / "left-over.warc.gz").write_bytes(b"not finished")
-    records = spark.read.format("warc").load(str(tmp_path / "w"))
+    load = lambda: spark.read.format("warc").load(str(tmp_path / "w"))
+    records = load()
     found = {(r.record_id, r.record_type, r.refers_to, r.payload_bytes, r.payload and r.payload.decode()) for r in records.collect()}
     assert found == {
         ("urn:page:1", "response", None, 9, "<p>é</p>"), ("urn:page:3", "revisit", "urn:page:1", 9, None),
         ("urn:page:2", "response", None, 0, b""), ("urn:page:5", "revisit", "urn:page:2", 0, None),
         ("urn:page:6", "response", None, 108, "WARC/1.1\r\n\r\n" * 9), ("urn:page:", "response", None, 9, "<p>é</p>")}
-    wanted = records.where("record_type = 'revisit' AND target_uri = 'u'")
+    wanted = load().where("record_type = 'revisit' AND target_uri = 'u'")
     assert [r.record_id for r in wanted.collect()] == ["urn:page:5"] * 2
     assert records.count() == 12
 
