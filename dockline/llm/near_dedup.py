@@ -163,14 +163,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-3) -> D
     label = F.coalesce("component_id", "id")
     grouped = staged(large.select("key", "id").join(groups, "id", "left").select("key", "id", label.alias("label")), "grouped")
     mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-    rest = staged(grouped.join(staged(mixed, "open"), "key").join(firsts.select("id", "n_shingles", "bits"), "id")
-                  .select("key", "id", "label", "n_shingles", "bits"), "open-members")
+    rest = staged(grouped.join(staged(mixed, "open"), "key").join(firsts, "id")
+                  .select("key", "id", "label", "n_shingles", "bits", "keys"), "open-members")
     side = lambda x: rest.select("key", F.col("id").alias(x), F.col("label").alias(f"{x}_label"), F.col("n_shingles").alias(f"{x}_size"),
+                                 F.col("keys").alias(f"{x}_keys"),
                                  *(F.col("bits")[i].alias(f"{x}{i}") for i in range(LONGS)))
     sizes = (F.col("a_size") * 100 >= F.col("b_size") * percent) & (F.col("b_size") * 100 >= F.col("a_size") * percent)
     l, r = side("a"), side("b")
+    # A pair that shares several buckets comes from one of them.
+    once = F.array_min(F.array_intersect("a_keys", "b_keys")) == l["key"]
     across = (l.join(r, (l["key"] == r["key"]) & (F.col("a") < F.col("b")) & (F.col("a_label") != F.col("b_label"))
-                     & sizes & may_link("a", "b", similarity, miss)).select("a", "b")
+                     & sizes & may_link("a", "b", similarity, miss) & once).select("a", "b")
               .union(likely.select("a", "b")).distinct().join(first, ["a", "b"], "left_anti"))
     later = staged(verified(staged(across, "across"), texts, percent), "links")
     groups = connected_components(links.union(later))
