@@ -38,7 +38,8 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
            "refers_to": "WARC-Refers-To", "date": "WARC-Date", "payload_digest": "WARC-Payload-Digest"}
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LISTING = "_files.json"
-PARTITION_BYTES = FILE_BYTES = 128 << 20
+#: Archives are slow to read, so a task gets less than a file may hold.
+PARTITION_BYTES, FILE_BYTES = 32 << 20, 128 << 20
 BATCH_BYTES = 8 << 20
 
 
