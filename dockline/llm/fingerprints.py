@@ -1,9 +1,9 @@
 """Fingerprints of a text's paragraphs that tell how two versions differ.
 
 A fingerprint is an invertible Bloom lookup sketch: every paragraph's digest is
-added, by exclusive or, to one cell in each of three tables.  Subtracting the
+added, by exclusive or, to one cell in each of two tables.  Subtracting the
 cells of two versions cancels what they share.  A cell that then holds a single
-digest gives it away; taking it out of its other cells uncovers more, until all
+digest gives it away; taking it out of its other cell uncovers more, until all
 digests that differ are known.  If some stay entangled, the pair is compared
 again with larger tables.
 """
@@ -20,12 +20,12 @@ from dockline.llm.staging import staged
 #: A line is a paragraph, and a long one counts in stretches of sixteen words.
 PARAGRAPH = r"\S++(?:[^\S\n]++\S++){0,15}"
 CHECK_BITS = 24
-TABLES = 3
+TABLES = 2
 #: Cells of each table in a stored fingerprint, as a power of two.
 STORED_BITS = 3
 #: Cells that a table has at least.  Empty ones take no space, so there is room
 #: enough that pairs hardly ever need larger tables.
-ROOM = 4096
+ROOM = 1 << 20
 
 
 def _check(key: Column) -> Column:
@@ -57,7 +57,9 @@ def fingerprint(digests: Column) -> Column:
 
 
 def _place(key: Column, table: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(table), F.col("cells")), F.col("cells")) * TABLES + table
+    """Remainders by neighbouring numbers: digests that meet in one table are
+    apart in the other."""
+    return F.pmod(key, F.col("cells") + table) * TABLES + table
 
 
 def _peel(cells: DataFrame, keys: list[str], table: int) -> DataFrame:
@@ -86,7 +88,7 @@ def _differences(pairs: DataFrame, keys: list[str], room: int) -> DataFrame:
     named = [*keys, "both", "cells"]
     # A last entry without a digest keeps pairs whose digests all cancel.
     side = lambda sign, name: F.struct(F.lit(sign).alias("sign"), F.array_append(name, F.lit(None).cast("long")).alias("digests"))
-    each = (pairs.select(*keys, both.alias("both"), (room + 4 * both).alias("cells"), F.explode(F.array(side(1, "a"), side(-1, "b"))).alias("side"))
+    each = (pairs.select(*keys, both.alias("both"), (F.lit(room | 1).cast("long") + 4 * both).alias("cells"), F.explode(F.array(side(1, "a"), side(-1, "b"))).alias("side"))
             .select(*named, "side.sign", F.explode("side.digests").alias("digest")))
     held = F.col("digest").isNotNull()
     places = F.when(held, F.array(*(_place(F.col("digest"), t) for t in range(TABLES)))).otherwise(F.array(F.lit(-1).cast("long")))
