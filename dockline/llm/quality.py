@@ -103,12 +103,14 @@ def fit(texts: list[str], labels: list[int], rank: int = 6, passes: int = 12, ra
 def train(docs: DataFrame, labels: DataFrame, most_per_class: int = 3000) -> FactorisationMachine:
     """Fit on at most ``most_per_class`` labelled documents of each class.
 
-    ``labels`` has ``doc_id, quality`` (0 or 1); rows with a NULL are left out.
+    ``labels`` has ``doc_id, quality``; rows other than 0 or 1 are left out.
     That bound is all that reaches the driver, whatever the corpus holds.
     """
-    counts = dict(labels.where("quality IS NOT NULL").groupBy("quality").count().collect())
-    sample = per_class_sample(labels, "quality", most_per_class)
-    rows = (docs.join(sample, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality")
+    labels = labels.where("quality IN (0, 1)")
+    counts = dict(labels.groupBy("quality").count().collect())
+    # Twice the bound in ids is broadcast, so the texts stay where they are.
+    sample = F.broadcast(per_class_sample(labels, "quality", most_per_class))
+    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id")
             .toPandas().sort_values(["doc_id", "text"]))
     model = fit(rows["text"].tolist(), rows["quality"].astype(int).tolist())
     # The sample takes as many of either class; the score goes by how common they are.
