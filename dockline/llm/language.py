@@ -86,7 +86,8 @@ def fit(texts: list[str], languages: list[str], landmarks_each: int = 24, ridge:
 def train(docs: DataFrame, most_per_language: int = 400) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of at most ``most_per_language`` documents of
     each language; rows with a NULL or without letters are left out."""
-    sample = per_class_sample(docs.where("text IS NOT NULL"), "lang", most_per_language).withColumnRenamed("lang", "of")
+    # A few hundred ids a language are broadcast, so the texts stay where they are.
+    sample = F.broadcast(per_class_sample(docs.where("text IS NOT NULL"), "lang", most_per_language).withColumnRenamed("lang", "of"))
     rows = docs.select("doc_id", "text").join(sample, "doc_id").toPandas().sort_values(["doc_id", "text"])
     rows = rows[rows["text"].fillna("").map(has_letter).astype(bool)]
     return fit(rows["text"].tolist(), rows["of"].tolist())
