@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from dockline.plans import export, feeds, tables, transit, trips
+from dockline.plans import export, feeds, fleet, tables, transit, trips
 from dockline.streaming import trips as streams
 
 CASES = [
@@ -68,6 +68,9 @@ CASES = [
     (feeds.station_status_gaps, feeds.STATUS_GAPS_SQL),
     (feeds.station_attribute_changes, feeds.ATTRIBUTE_CHANGES_SQL),
     (feeds.dock_availability_hourly, feeds.DOCK_AVAILABILITY_HOURLY_SQL),
+    (fleet.vehicle_range_by_type_hourly, fleet.VEHICLE_RANGES_SQL),
+    (fleet.station_outages, fleet.STATION_OUTAGES_SQL),
+    (fleet.bikes_in_use_hourly, fleet.BIKES_IN_USE_SQL),
 ]
 
 
