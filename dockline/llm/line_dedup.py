@@ -107,6 +107,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """``docs`` with the lines that repeat an earlier one taken out of ``text``."""
     gone = (repeated_lines(docs, least_chars).where("not kept").groupBy(F.col("doc_id").alias("of"))
             .agg(F.collect_set("line_no").alias("gone")))
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return docs.join(gone, F.col("doc_id") == F.col("of"), "left").withColumn("text", text).select(docs.columns)
+    # Kept whole as one column, a document's other columns clash with none here.
+    rows = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("of"), "left")
+    lines = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -133,7 +133,9 @@ def _with(rows: DataFrame, by_source: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in the mix, each as often as :func:`mix_sources` says."""
-    times = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("chosen")).agg(F.max("copies").alias("copies"))
+    times = (mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
              .where("copies > 0"))
-    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("chosen")))
-    return repeated.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # Kept whole as one column, a document's other columns clash with none here.
+    rows = docs.select(F.col("doc_id").alias("of"), F.struct("*").alias("row"))
+    repeated = rows.join(times, F.col("of").eqNullSafe(F.col("doc_id")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
