@@ -1,11 +1,9 @@
 """Station dimension and station state operators.
 
 The dimension pairs each station of a system's latest station-information
-document with that system's latest system-information document.  Picking the
-latest document per system is a ``max_by`` aggregation keyed by system code:
-its partial (map-side) step keeps one candidate per system per task, so even a
-system with a third of all documents never sends them all to one task, and the
-document bodies are parsed again only for the winners.
+document with that system's latest system-information document.  Which document
+is the latest is found from a few numbers per document, and only then are the
+bodies of those documents fetched: no other body is sorted or shuffled.
 
 The "current" tables (latest values per station) are also ``max_by``
 aggregations, over a total order of (document time, fetch time, document id,
@@ -23,28 +21,30 @@ from dockline.functions import json as J
 from dockline.sources.feeds import with_document
 from dockline.operators import flatten
 from dockline.operators.rows import keep_if
-
-
-def _latest_per_system(docs: DataFrame, feed: str, condition) -> DataFrame:
-    parsed = with_document(docs.where(F.col("feed") == feed), keep_body=True)
-    cand = keep_if(parsed.withColumn("lu", J.epoch_value("doc")),
-                   F.col("usable") & F.col("lu").isNotNull() & condition)
-    order = F.struct("lu", "fetched_at", "doc_id")
-    best = (cand.groupBy("system_code")
-                .agg(F.max_by(F.struct("doc_id", "file_path", "body"), order).alias("w"))
-                .select("system_code", "w.*"))
-    return with_document(best)
-
-
-def latest_system_documents(docs: DataFrame) -> DataFrame:
-    """Per system code, the newest usable system document whose data is an object."""
-    return _latest_per_system(docs, "system_information", J.is_object("doc", "$.data"))
-
-
-def latest_station_documents(docs: DataFrame) -> DataFrame:
-    """Per system code, the newest usable station document with a stations array."""
-    return _latest_per_system(docs, "station_information",
-                              J.variant_array("doc", "$.data.stations").isNotNull())
+from dockline.storage import materialize
+
+
+def latest_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per system code, the newest usable station document with a stations array,
+    and the newest usable system document whose data is an object."""
+    docs = docs.where(F.col("feed").isin("station_information", "system_information")).select(
+        "feed", "system_code", "fetched_at", "doc_id", "file_path", "body",
+        F.xxhash64("feed", "system_code", "fetched_at", "doc_id", "file_path", "body").alias("row"))
+    holds_data = (F.when(F.col("feed") == "system_information", J.is_object("doc", "$.data"))
+                   .otherwise(J.variant_array("doc", "$.data.stations").isNotNull()))
+    order = ["last_updated", "fetched_at", "doc_id", "row"]
+    dated = keep_if(with_document(docs).withColumn("last_updated", J.epoch_value("doc")),
+                    F.col("usable") & F.col("last_updated").isNotNull() & holds_data,
+                    ["feed", "system_code", *order])
+    newest = dated.groupBy("feed", "system_code").agg(F.max(F.struct(*order)).alias("newest"))
+    # Written, it has a size that Spark knows when it picks the join with the bodies.
+    newest = materialize(docs.sparkSession, newest.select("newest.row"), "latest-documents")
+    # A set holds one of several rows that are the same throughout.
+    found = (docs.join(newest, "row").groupBy("feed", "system_code")
+             .agg(F.element_at(F.collect_set(F.struct("doc_id", "file_path", "body")), 1).alias("found")))
+    found = materialize(docs.sparkSession, found.select("feed", "system_code", "found.*"), "latest-documents")
+    return tuple(with_document(found.where(F.col("feed") == feed).drop("feed"))
+                 for feed in ("station_information", "system_information"))
 
 
 def dimension_stations(station_docs: DataFrame) -> DataFrame:
@@ -74,23 +74,15 @@ def station_dimension(docs: DataFrame) -> DataFrame:
     """The station dimension from landed feed documents (``doc_id, file_path,
     feed, system_code, fetched_at, body``): eight columns, one row per station
     of each system's latest station document."""
-    stations = dimension_stations(latest_station_documents(docs))
-    systems = dimension_systems(latest_system_documents(docs))
-    return stations.join(systems, "system_code").select(
+    station_docs, system_docs = latest_documents(docs)
+    return dimension_stations(station_docs).join(dimension_systems(system_docs), "system_code").select(
         "system_id", "timezone", "station_id", "name", "short_name", "lat", "lon", "capacity")
 
 
-def stamp_stations(stations: DataFrame, systems: DataFrame, on: str | None = "system_code",
-                   ) -> DataFrame:
-    """Pair every station row with every system row (of the same ``on`` key).
-
-    With ``on=None`` this is the plain cross product the single-system load
-    uses; with a key it pairs within each system only.
-    """
-    cols = ["system_id", "timezone", "station_id", "name", "short_name", "lat", "lon",
-            "capacity"]
-    joined = stations.crossJoin(systems) if on is None else stations.join(systems, on)
-    return joined.select(*cols)
+def stamp_stations(stations: DataFrame, systems: DataFrame) -> DataFrame:
+    """Pair every station row with every system row of the same system code."""
+    return stations.join(systems, "system_code").select(
+        "system_id", "timezone", "station_id", "name", "short_name", "lat", "lon", "capacity")
 
 
 def _current(rows: DataFrame, keys: list[str], order_cols: list[str], values: list[str]

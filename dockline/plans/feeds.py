@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockline.functions import json as J
 from dockline.operators import decode, flatten, stations
 from dockline.operators.rows import keep_if
-from dockline.plans import storage
+from dockline import storage
 from dockline.session import new_run_dir, table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 
@@ -148,7 +148,7 @@ def _station_rows(spark, data_dir) -> DataFrame:
 def station_system_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station row paired with every system row of the same system folder."""
     systems = _systems_by_code(spark, data_dir).select("system_code", "system_id", "timezone")
-    return stations.stamp_stations(_station_rows(spark, data_dir), systems, on="system_code")
+    return stations.stamp_stations(_station_rows(spark, data_dir), systems)
 
 
 STATION_SYSTEM_SQL = """

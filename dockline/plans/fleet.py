@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockline.operators import fleet
 from dockline.operators.rows import keep_if
-from dockline.plans.storage import materialize
+from dockline.storage import materialize
 from dockline.plans.trips import VALID_TRIP_LINES_SQL, trip_lines_parse
 from dockline.session import table_path
 from dockline.sources.feeds import read_feed_table, with_document

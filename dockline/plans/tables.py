@@ -12,16 +12,18 @@ then a SQL pairing of stations and systems, as a warehouse load would.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import decode, flatten, reshape, stations
 from dockline.plans.feeds import DIMENSION_CTES, PATH_BODY, feed_docs, station_dimension_rows
 from dockline.operators.rows import keep_if
-from dockline.plans.storage import replace_table
 from dockline.schemas import STATION_DIM_DDL, STATION_DIM_FIELDS
 from dockline.session import new_run_dir, work_root
 from dockline.sources.feeds import with_document
+from dockline.storage import replace_table
 
 def write_csv_stage(df: DataFrame, folder: str, header: bool = True) -> None:
     """Replace a staging folder's files with ``df`` as CSV.
@@ -138,8 +140,7 @@ def station_dimension_staged(spark: SparkSession, data_dir: str, prefix: str = "
     """Dimension built through CSV staging folders, declared tables and a SQL insert."""
     root = root or new_run_dir(spark, "dimension-staged")
     docs = feed_docs(spark, data_dir, ["system_information", "station_information"])
-    station_docs = stations.latest_station_documents(docs)
-    system_docs = stations.latest_system_documents(docs)
+    station_docs, system_docs = stations.latest_documents(docs)
     J = flatten.J
     elems = station_docs.select(
         "system_code", F.explode(J.variant_array("doc", "$.data.stations")).alias("e"))
@@ -210,9 +211,9 @@ def feed_json_to_csv(spark: SparkSession, data_dir: str, root: str | None = None
 FLATTEN_TARGETS = {
     # feed: (path of the repeated element, or of the single object, and its column prefix)
     "station_information": ("$.data.stations", "station"),
-    "station_status": ("$.data.stations", "station"),
+    "station_status": ("$.data.stations", "status"),
     "system_alerts": ("$.data.alerts", "alert"),
-    "gbfs": ("$.data.en.feeds", "feed"),
+    "gbfs": ("$.data", "discovery"),
     "system_information": ("$.data", "system"),
 }
 
@@ -249,10 +250,15 @@ def flatten_feed(spark: SparkSession, data_dir: str, feed: str = "station_inform
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station information flattened with no declared schema, one row per station
-    and rental method."""
-    return flatten_feed(spark, data_dir, "station_information",
-                        explode=["station_rental_methods"])
+    """All five feeds flattened with no declared schema.
+
+    One row per station and rental method, station status, alert, discovery
+    document and system document.  Columns are named by their path after a word
+    for the feed; a row has NULL in those of the other feeds.
+    """
+    flat = [flatten_feed(spark, data_dir, feed, ["station_rental_methods"]).withColumn("feed", F.lit(feed))
+            for feed in FLATTEN_TARGETS]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), flat)
 
 
 # DuckDB statement of the staged dimension: short names read as integers.

@@ -3,6 +3,8 @@
 Each job takes the session and the folder holding the input tables
 (``trip_messages``, ``station_export``, ``feed_docs``, ``schema_versions``,
 ``enriched_messages`` as ``<name>.parquet``) and returns the result DataFrame.
+Jobs that publish write to the folder ``topic_dir``, or to Kafka when
+``kafka_options`` names the servers and the ``topic``.
 """
 
 from __future__ import annotations
@@ -10,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline import storage
 from dockline.functions.avro import AvroField
 from dockline.operators import contracts, enrich, messages, trips
 from dockline.plans import export as export_jobs
 from dockline.plans import feeds as feeds_module
-from dockline.plans import storage
 from dockline.plans.feeds import station_dimension_rows
 from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS
-from dockline.session import new_run_dir, table_path
+from dockline.session import table_path
 from dockline.sources.messages import read_messages
 from dockline.sources.registry import contract, read_registry
 
@@ -45,23 +47,19 @@ def trip_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.head_lines(trip_messages(spark, data_dir), 101).drop("value")
 
 
-def trip_replay_publish(spark: SparkSession, data_dir: str, topic_dir: str | None = None
-                        ) -> DataFrame:
+def trip_replay_publish(spark: SparkSession, data_dir: str, topic_dir: str | None = None,
+                        kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Skip one line, keep ten, key them 1..10 and publish them."""
     sample = trips.head_lines(trip_messages(spark, data_dir), 10, skip=1)
-    keyed = trips.sequence_keys(sample)
-    topic_dir = topic_dir or new_run_dir(spark, "replay-topic")
-    storage.publish(keyed, topic_dir)
-    return spark.read.parquet(topic_dir).select("seq", "key", "value")
+    return storage.published(trips.sequence_keys(sample).select("seq", "key", "value"),
+                             "replay-topic", topic_dir, kafka_options)
 
 
-def trip_lines_publish(spark: SparkSession, data_dir: str, topic_dir: str | None = None
-                       ) -> DataFrame:
+def trip_lines_publish(spark: SparkSession, data_dir: str, topic_dir: str | None = None,
+                       kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Every trip line re-published under the constant integer key 10."""
     out = trips.publish_with_key(trip_messages(spark, data_dir), REPLAY_KEY)
-    topic_dir = topic_dir or new_run_dir(spark, "trip-topic")
-    storage.publish(out, topic_dir)
-    return spark.read.parquet(topic_dir)
+    return storage.published(out, "trip-topic", topic_dir, kafka_options)
 
 
 def trip_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,25 +146,21 @@ def avro_encode_a(spark: SparkSession, data_dir: str) -> DataFrame:
                                     ).drop("key")
 
 
-def enriched_publish_unkeyed(spark: SparkSession, data_dir: str,
-                             topic_dir: str | None = None) -> DataFrame:
+def enriched_publish_unkeyed(spark: SparkSession, data_dir: str, topic_dir: str | None = None,
+                             kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Contract-A enriched trips published as framed Avro values without keys."""
     out = avro_encode_a(spark, data_dir).select(F.lit(None).cast("binary").alias("key"), "value")
-    topic_dir = topic_dir or new_run_dir(spark, "enriched-topic")
-    storage.publish(out, topic_dir)
-    return spark.read.parquet(topic_dir)
+    return storage.published(out, "enriched-topic", topic_dir, kafka_options)
 
 
-def enriched_publish_keyed(spark: SparkSession, data_dir: str,
-                           topic_dir: str | None = None) -> DataFrame:
+def enriched_publish_keyed(spark: SparkSession, data_dir: str, topic_dir: str | None = None,
+                           kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Contract-B enriched trips published as framed Avro keyed by the station id's text."""
     rows = contract_b_conform(spark, data_dir)
     fields = _contract(spark, data_dir, CONTRACT_B_ID)
     out = messages.encode_messages(rows, CONTRACT_B_ID, fields,
                                    key=messages.text_key("station_id"))
-    topic_dir = topic_dir or new_run_dir(spark, "enriched-keyed-topic")
-    storage.publish(out, topic_dir)
-    return spark.read.parquet(topic_dir)
+    return storage.published(out, "enriched-keyed-topic", topic_dir, kafka_options)
 
 
 def avro_decode(spark: SparkSession, data_dir: str, on_error: str = "drop"):

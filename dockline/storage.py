@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockline.session import new_run_dir
+from dockline.sources.messages import read_messages
 
 
 def materialize(spark: SparkSession, df: DataFrame, purpose: str,
@@ -43,9 +44,18 @@ def publish(df: DataFrame, topic_dir: str, kafka_options: dict[str, str] | None
     as Parquet files to ``topic_dir``.
     """
     if kafka_options:
-        writer = df.select("key", "value").write.format("kafka")
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        writer.save()
-        return
-    df.write.mode("append").parquet(topic_dir)
+        df.select("key", "value").write.format("kafka").options(**kafka_options).save()
+    else:
+        df.write.mode("append").parquet(topic_dir)
+
+
+def published(df: DataFrame, purpose: str, topic_dir: str | None = None,
+              kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Publish message records and return what the topic then holds."""
+    spark = df.sparkSession
+    if kafka_options:
+        publish(df, "", kafka_options)
+        return read_messages(spark, kafka_options=kafka_options).select("key", "value")
+    topic_dir = topic_dir or new_run_dir(spark, purpose)
+    publish(df, topic_dir)
+    return spark.read.parquet(topic_dir)

@@ -39,13 +39,22 @@ def run_to_files(stream: DataFrame, sink_dir: str, checkpoint_dir: str, fmt: str
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
                 checkpoint_dir: str, bounded: bool = True, interval: str = "5 seconds",
-                output_mode: str = "append") -> StreamingQuery:
+                output_mode: str = "append", cached: bool = False) -> StreamingQuery:
     """Hand every micro-batch to ``handle(batch, batch_id)``.
 
+    A handler that reads its batch for several outputs can have it ``cached``.
+
     With ``bounded=False`` the query keeps running on its trigger; call
     :func:`drain` to process what has arrived and stop.
     """
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached if cached else handle)
               .option("checkpointLocation", checkpoint_dir))
     query = _trigger(writer, bounded, interval).start()
     if bounded:
