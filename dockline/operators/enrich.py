@@ -99,15 +99,13 @@ def enrich_trip_endpoints(trips: DataFrame, dim: DataFrame) -> DataFrame:
     Both lookups use the numeric short name against the same size-checked
     dimension side.  A trip whose start matches no station drops out (as in
     the start-only join); an end code matching no station leaves the
-    ``end_*`` columns NULL.
+    ``end_*`` columns NULL.  Codes are not unique across systems, so a caller
+    that wants trips within one system compares the two system ids.
     """
     side = dimension_side(with_code(dim))
-    start = side.select("code", *[F.col(c).alias(f"start_{c}") for c in
-                                  ("system_id", "station_id", "name", "lat", "lon")])
-    end = side.select(F.col("code").alias("end_code"),
-                      *[F.col(c).alias(f"end_{c}") for c in ("station_id", "name", "lat", "lon")])
+    about = ("system_id", "station_id", "name", "lat", "lon")
+    start = side.select("code", *[F.col(c).alias(f"start_{c}") for c in about])
+    end = side.select(F.col("code").alias("end_code"), *[F.col(c).alias(f"end_{c}") for c in about])
     joined = (trips.join(start, trips["start_station_code"] == start["code"])
                    .join(end, trips["end_station_code"] == end["end_code"], "left"))
-    return joined.select(*TRIP_COLUMNS, "start_system_id", "start_station_id", "start_name",
-                         "start_lat", "start_lon", "end_station_id", "end_name", "end_lat",
-                         "end_lon")
+    return joined.select(*TRIP_COLUMNS, *[f"start_{c}" for c in about], *[f"end_{c}" for c in about])

@@ -184,7 +184,9 @@ def station_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status report paired with the station's current attributes."""
     status = stations.status_rows(feed_docs(spark, data_dir, ["station_status"]))
-    return stations.station_availability(status, station_latest_snapshot(spark, data_dir))
+    # Written, the snapshot has a size that Spark knows: it is the side to broadcast.
+    snapshot = storage.materialize(spark, station_latest_snapshot(spark, data_dir), "latest-snapshot")
+    return stations.station_availability(status, snapshot)
 
 
 def alert_station_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -336,7 +336,8 @@ TRIP_ENDPOINTS_SQL = ("WITH " + feeds_module.DIMENSION_CTES + ", trips AS (" + V
 SELECT t.start_date, t.start_station_code, t.end_date, t.end_station_code, t.duration_sec,
        t.is_member, s.system_id AS start_system_id, s.station_id AS start_station_id,
        s.name AS start_name, s.lat AS start_lat, s.lon AS start_lon,
-       e.station_id AS end_station_id, e.name AS end_name, e.lat AS end_lat, e.lon AS end_lon
+       e.system_id AS end_system_id, e.station_id AS end_station_id, e.name AS end_name,
+       e.lat AS end_lat, e.lon AS end_lon
 FROM trips t
 JOIN coded s ON t.start_station_code = s.code
 LEFT JOIN coded e ON t.end_station_code = e.code
