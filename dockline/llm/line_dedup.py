@@ -73,25 +73,28 @@ def _neighbours(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
-    """Say for each line of at least ``least_chars`` characters which one stays.
+    """Say for each line which one stays.
 
     Returns ``doc_id, line_no, keep_doc_id, keep_line_no, kept``; lines count
     from 0.  A line goes when an earlier one, by id and then place, is equal or
     one inserted, deleted or replaced character away, whether that one stays or
-    not.  Shorter lines, and documents without an id or text, have no rows:
-    nothing is dropped from them.  Rows that repeat an id count as one document.
+    not.  In lines under ``least_chars`` characters one character can be all
+    that matters, as in numbered headings: they go only when equal.  Blank lines
+    of that length part paragraphs and have no rows, nor have documents without
+    an id or text.  Rows that repeat an id count as one document.
     """
+    long = F.char_length("line") >= least_chars
     text_lines = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-                  .where(F.char_length("line") >= least_chars))
+                  .where(long | F.col("line").rlike(r"\S")))
     line_id = F.unhex(F.md5("line"))
     places = F.struct("doc_id", "line_no")
     # Keys of both halves, for a partner of the same length or one shorter.
     keys = F.array(*(_halves(F.lit(0), F.col("line"), F.lit(extra))[half]["context"] for extra in (0, 1) for half in (0, 1)))
-    found = staged(text_lines.select("doc_id", "line_no", line_id.alias("line_id"), keys.alias("keys")), "lines")
+    found = staged(text_lines.select("doc_id", "line_no", line_id.alias("line_id"), F.when(long, keys).alias("keys")), "lines")
     firsts = staged(found.groupBy("line_id").agg(F.min(places).alias("first"), F.min("keys").alias("keys")), "firsts")
     halves = firsts.select("first", F.posexplode("keys").alias("n", "context")).select("first", F.floor(F.col("n") / 2).alias("extra"), "context")
     close = staged(halves.join(staged(_shared(halves), "contexts"), "context").select("first.*").distinct(), "close")
-    lines = staged(text_lines.join(close, ["doc_id", "line_no"]).select(line_id.alias("line_id"), "line", places.alias("first")).distinct(), "close-lines")
+    lines = staged(text_lines.where(long).join(close, ["doc_id", "line_no"]).select(line_id.alias("line_id"), "line", places.alias("first")).distinct(), "close-lines")
     near = _neighbours(lines)
     side = lambda name: lines.select(F.col("first").alias(name), F.col("line").alias(f"{name}_line"))
     # Hashes brought the two together; their edit distance decides.

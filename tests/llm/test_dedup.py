@@ -102,10 +102,18 @@ def test_repeated_lines_match_brute_force(documents):
             lines.append(line)
         rows.append((i, "\n".join(lines) if i % 9 else None))
     docs = documents(rows)
-    lines = [((i, j), line) for i, text in rows if text is not None for j, line in enumerate(text.split("\n")) if len(line) >= 20]
-    expected = {place: next(p for p, other in lines if one_edit(line, other)) for place, line in lines}
+    lines = [((i, j), line) for i, text in rows if text is not None for j, line in enumerate(text.split("\n")) if line]
+    same = lambda a, b: a == b or min(len(a), len(b)) >= 20 and one_edit(a, b)
+    expected = {place: next(p for p, other in lines if same(line, other)) for place, line in lines}
     found = {(r.doc_id, r.line_no): ((r.keep_doc_id, r.keep_line_no), r.kept) for r in line_dedup.repeated_lines(docs).collect()}
     assert found == {place: (keep, keep == place) for place, keep in expected.items()}
     texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert texts == {i: text and "\n".join(line for j, line in enumerate(text.split("\n")) if expected.get((i, j), (i, j)) == (i, j))
                      for i, text in rows}
+
+
+def test_short_lines_go_only_when_equal(documents):
+    docs = documents([(1, "Part 1\n\nPart 2\n \nPart 1"), (2, "Part 2\n\n \n}\n}")])
+    found = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(1, 0): (1, 0), (1, 2): (1, 2), (1, 4): (1, 0), (2, 0): (1, 2), (2, 3): (2, 3), (2, 4): (2, 3)}
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "Part 1\n\nPart 2\n ", 2: "\n \n}"}
