@@ -145,3 +145,26 @@ def test_fingerprints_tell_versions_apart(spark, documents):
     for room in (4096, 0):  # tables without room fail at first and are tried again
         near = fingerprints.with_likeness(pairs, ["i", "j"], "own", ["other"], room).collect()
         assert {(r.i, r.j): round(r.near_other, 9) for r in near} == {k: round(v, 9) for k, v in expected.items()}
+
+
+def test_fingerprints_tell_which_paragraphs_differ(spark):
+    many = [f"line {i}" for i in range(60)]
+    texts = {0: many, 1: many[2:] + ["new"], 2: many[30:], 3: [], 4: many[:1]}
+    prints = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "i int, text string").select(
+        "i", fingerprints.paragraph_digests(F.col("text")).alias("own")).withColumn("sketch", fingerprints.fingerprint(F.col("own")))
+    one = spark.createDataFrame([(line,) for line in [*many, "new"]], "line string").select("line", fingerprints.paragraph_digests(F.col("line"))[0])
+    digest = dict(map(tuple, one.collect()))
+    pairs = prints.crossJoin(prints.toDF("j", "other", "other_sketch"))
+    expected = {(i, j): {(digest[x], 1) for x in set(a) - set(b)} | {(digest[x], -1) for x in set(b) - set(a)}
+                for i, a in texts.items() for j, b in texts.items()}
+    told = {(r.i, r.j): r.told for r in pairs.select("i", "j", fingerprints.stored_differences(F.col("sketch"), F.col("other_sketch")).alias("told")).collect()}
+    assert told[0, 2] is None and told[0, 1] is not None
+    assert all(set(map(tuple, found)) == expected[k] for k, found in told.items() if found is not None)
+    # Digests are left out where the fingerprints do, so they cannot have been used.
+    needed = F.when(fingerprints.stored_differences(F.col("sketch"), F.col("other_sketch")).isNull(), F.col("own"))
+    for rows, stored in ((pairs, None), (pairs.withColumn("own", needed), {"own": "sketch", "other": "other_sketch"})):
+        found = fingerprints.with_likeness(rows, ["i", "j"], "own", ["other"], 0, stored).collect()
+        assert {(r.i, r.j): set(map(tuple, r.differing_other)) for r in found} == expected
+        assert all(len(r.differing_other) == len(expected[r.i, r.j]) for r in found)
+        assert {(r.i, r.j): round(r.near_other, 9) for r in found} == {
+            (i, j): round(len(set(a) & set(b)) / (len(set(a) | set(b)) or 1), 9) if a or b else 1.0 for i, a in texts.items() for j, b in texts.items()}
