@@ -64,6 +64,22 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document is kept.  Rows without an id stay."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text.
+
+    Rows are told apart by id and text: of rows that share an id, only those
+    with a copied text go.  Of several rows with the id and text that are kept,
+    the one with the most code points stays.  Rows without an id stay.
+    """
+    fates = staged(exact_duplicates(docs).where("doc_id IS NOT NULL AND group_size > 1").groupBy(F.col("doc_id").alias("id"), "text_sha256")
+                   .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 OR NOT kept"), "fates")
+    text = F.coalesce("row.text", F.lit(""))
+    # Kept whole as one column, a document's other columns clash with none here.
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.col("row.doc_id").alias("id"), F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256).alias("text_sha256"))
+    single = rows.join(fates, ["id", "text_sha256"], "left_anti").select("row.*")
+    repeated = fates.where("kept")
+    if repeated.isEmpty():
+        return single
+    best = rows.join(repeated, ["id", "text_sha256"]).groupBy("id", "text_sha256").agg(
+        F.max_by("row", F.struct(F.char_length(text), text)).alias("row"))
+    return single.union(best.select("row.*"))

@@ -70,10 +70,18 @@ def test_exact_duplicates(documents):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {
         7: (4, 5, False), 3: (4, 5, False), 4: (4, 5, True), 9: (4, 5, False), None: (4, 5, False),
         5: (5, 2, True), 6: (5, 2, False), 8: (8, 2, True)}
-    assert sorted(str(r.doc_id) for r in exact_dedup.drop_exact_duplicates(docs).collect()) == ["4", "5", "8", "8", "None"]
+    assert sorted(str(r.doc_id) for r in exact_dedup.drop_exact_duplicates(docs).collect()) == ["4", "5", "8", "None"]
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_are_dropped_by_row(documents):
+    docs = documents([(1, "first"), (2, "first"), (2, "only here"), (3, "twice"), (3, "twi  ce"), (3, "twice"), (None, "first")])
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "first"), (2, "only here"), (3, "twi  ce"), (None, "first")}
+    assert kept.count() == 4
+
+
 def test_merging_in_more_rounds_changes_nothing(documents):
     digests = exact_dedup.text_digests(documents([(i, "x" * (i % 7)) for i in range(100)]).repartition(9))
     rows = [sorted(map(tuple, exact_dedup.merge_runs(digests, runs, fan_in).collect())) for runs, fan_in in ((256, 16), (8, 2), (1, 2))]
