@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import bpe, exact_dedup, language, line_dedup, mixing, near_dedup, quality, token_counts, warc
+from dockline.llm import bpe, exact_dedup, language, licenses, line_dedup, mixing, near_dedup, quality, token_counts, warc, whitening
 from dockline.llm.sampling import id_remainder
 from dockline.session import new_run_dir, table_path
 
@@ -83,3 +83,30 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of the documents repeat an earlier one, nearly or exactly."""
     return line_dedup.repeated_lines(documents(spark, data_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names, as written or with a few typos."""
+    found = licenses.find_notices(documents(spark, data_dir))
+    exact = F.filter("notices", lambda n: (n["edits"] == 0) & n["phrase"].isin(*licenses.LICENSE_NAMES))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    starts = F.transform(exact, lambda n: n["first_word"])
+    likeness = F.array_max(F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["phrase"])))
+    return found.select("doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(exact).alias("base_labels"), labels("notices").alias("labels"),
+                        F.coalesce(likeness, F.lit(0.0)).alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components of all, one row for each."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select(
+        "vec_id", whitening.whole_numbers("embedding", scale=64, shift=1_000_000).alias("x"))
+    rows, fit = whitening.whiten(vectors, "x", most_components=16)
+    count, sums = (fit.rows, fit.sums) if fit else (0, [])
+    shares = (fit.eigenvalues / fit.total_variance).tolist() if fit and fit.total_variance else []
+    apart = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, total: count * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "place").alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
