@@ -34,11 +34,3 @@ SCALES = os.environ.get("DOCKLINE_TEST_SCALES", "sf0.01,odd").split(",")
 @pytest.fixture(scope="session", params=SCALES)
 def data_dir(request, data_root):
     return os.path.join(data_root, request.param)
-
-
-def rows_of(df):
-    """Collect a small result as a sorted list of plain tuples."""
-    out = []
-    for r in df.collect():
-        out.append(tuple(tuple(v) if isinstance(v, list) else v for v in r))
-    return sorted(out, key=repr)

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from dockline.functions.text import exact_bool
 from dockline.operators import contracts, flatten, trips
 from dockline.plans import feeds, tables

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conftest import rows_of
+from comparing import rows_of
 from dockline.plans import feeds as P
 import feed_rules as O
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from dockline.operators import stations
 from dockline.plans import export, tables, trips
 from dockline.sources import messages

@@ -7,7 +7,7 @@ import struct
 
 import duckdb
 
-from conftest import rows_of
+from comparing import rows_of
 from dockline.functions import avro
 from dockline.operators import messages
 from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS

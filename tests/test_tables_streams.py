@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from dockline.plans import feeds as FJ
 from dockline.plans import tables as T
 from dockline.plans import transit as TR

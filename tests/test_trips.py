@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 import feed_rules as O
-from conftest import rows_of
+from comparing import rows_of
 from dockline.plans import export as E
 from dockline.plans import trips as P
 
