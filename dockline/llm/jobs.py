@@ -106,7 +106,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = (fit.eigenvalues / fit.total_variance).tolist() if fit and fit.total_variance else []
     apart = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, total: count * x - total)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
-    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+    rows = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "place").alias("explained"),
         F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))

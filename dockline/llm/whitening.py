@@ -149,7 +149,8 @@ def whitened(vector: Column | str, fitted: Whitening) -> Column:
             ends = np.arange(len(batch) + 1, dtype=np.int32) * scaled.shape[1]
             yield pa.ListArray.from_arrays(ends, found.ravel())
 
-    return project(vector)
+    # So marked, the projection is not made once more to drop rows without coordinates.
+    return project.asNondeterministic()(vector)
 
 
 def whiten(rows: DataFrame, vector: str, most_components: int = 16) -> tuple[DataFrame, Whitening | None]:
@@ -159,6 +160,7 @@ def whiten(rows: DataFrame, vector: str, most_components: int = 16) -> tuple[Dat
     whose array is NULL or shorter than the longest are left out.  The fit is
     on each distinct array once, so copies weigh nothing.
     """
+    rows = staged(rows, "whole-vectors")  # made once, read three times
     full = rows.agg(F.max(F.size(vector))).first()[0] or 0
     rows = rows.where(F.col(vector).isNotNull() & (F.size(vector) == full))
     fitted = fit_whitening(rows.select(vector).distinct(), most_components)
