@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.llm.byte_pairs import CUT, BytePairs, Remembered
+from dockline.llm.staging import limit_batches
 
 #: The pieces in which a byte-level tokenizer merges.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,6 +120,14 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, n_tokens, tokens, decoded`` for every row of ``docs``."""
-    return (docs.select("doc_id", encode("text", tokenizer).alias("tokens"))
-            .withColumn("decoded", decode("tokens", tokenizer))
-            .select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", "decoded"))
+    limit_batches(docs.sparkSession)
+
+    @F.pandas_udf("tokens binary, decoded string")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # In one function, so that a task holds one encoder and not two.
+        for batch in texts:
+            tokens = batch.fillna("").map(_encoder(tokenizer).encode)
+            yield pd.DataFrame({"tokens": tokens, "decoded": tokens.map(_encoder(tokenizer).decode)})
+
+    return docs.select("doc_id", both("text").alias("of")).select(
+        "doc_id", (F.octet_length("of.tokens") / 4).cast("long").alias("n_tokens"), "of.tokens", "of.decoded")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockline.llm import bpe, exact_dedup, language, licenses, line_dedup, mixing, near_dedup, quality, token_counts, warc, whitening
 from dockline.llm.sampling import id_remainder
+from dockline.llm.staging import limit_batches
 from dockline.session import new_run_dir, table_path
 
 
@@ -18,6 +19,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

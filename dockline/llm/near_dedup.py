@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dockline.llm.components import connected_components
 from dockline.llm.shingles import mix, shingle_set
-from dockline.llm.staging import staged
+from dockline.llm.staging import limit_batches, staged
 
 HASHES, BAND_ROWS = 512, 7
 BANDS = HASHES // BAND_ROWS
@@ -133,6 +133,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-3) -> D
     nothing, and neither does a row without an id: both are kept.  Rows that
     repeat an id must repeat its text.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     described = staged(texts.mapInPandas(
         _describe, "doc_id long, n_shingles long, set_id binary, keys array<long>, bits array<long>"), "signatures")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.llm.sampling import per_class_sample
+from dockline.llm.staging import limit_batches
 
 WORD_SLOTS = 1 << 15
 STEPS = 16
@@ -134,4 +135,5 @@ def quality_score(text: Column | str, model: FactorisationMachine) -> Column:
 
 def drop_low_quality(docs: DataFrame, model: FactorisationMachine, least: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more."""
+    limit_batches(docs.sparkSession)
     return docs.where(quality_score("text", model) >= least)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes hashed at once; a longer text is cut between words.
-SPAN = 1 << 20
+SPAN = 1 << 16
 _RNG = np.random.default_rng(2024)
 _BYTES = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
 _BYTES[[0x20, *range(0x09, 0x0E)]] = 0

@@ -6,7 +6,7 @@ and Spark knows the table's true size when it picks a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockline.session import new_run_dir
 
@@ -16,3 +16,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers at most ``rows`` texts at once.
+
+    Spark's own limit suits short rows.  With whole texts, a batch and what is
+    made of it fill hundreds of megabytes in every worker.  A lower limit in
+    the session stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
