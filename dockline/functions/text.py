@@ -76,3 +76,10 @@ def int_key_col(c) -> Column:
     """Column form of :func:`int_key`."""
     c = _col(c).cast("long")
     return F.unhex(F.lpad(F.hex(F.when(c < 0, c + F.lit(1 << 32)).otherwise(c)), 8, "0"))
+
+
+def utc_millis(s) -> Column:
+    """Epoch milliseconds of ``YYYY-MM-DD HH:MM:SS.mmm`` in UTC, NULL for other text."""
+    s = _col(s)
+    return F.when(s.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}\z"),
+                  F.unix_millis(F.concat(s, F.lit("Z")).try_cast("timestamp")))

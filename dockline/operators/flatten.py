@@ -164,14 +164,15 @@ def system_alerts(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def alert_periods(docs: DataFrame) -> DataFrame:
+def alert_periods(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per active period per alert."""
-    al = _alerts(docs, ["file_path"]).select(
-        "file_path", F.col("position").alias("alert_position"),
+    keep = keep or ["file_path"]
+    al = _alerts(docs, keep).select(
+        *keep, F.col("position").alias("alert_position"),
         J.text("a", "$.alert_id").alias("alert_id"),
         J.variant_array("a", "$.times").alias("times"))
-    t = _explode(al, ["file_path", "alert_position", "alert_id"], "times", "time_position", "t")
-    return t.select("file_path", "alert_position",
+    t = _explode(al, [*keep, "alert_position", "alert_id"], "times", "time_position", "t")
+    return t.select(*keep, "alert_position",
                     F.col("time_position").cast("int").alias("time_position"), "alert_id",
                     J.text("t", "$.start").alias("start"), J.text("t", "$.end").alias("end"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions import json as J
+from dockline.functions.text import utc_millis
 
 HOUR_MS = 3_600_000
 
@@ -47,6 +48,15 @@ def vehicle_range_by_type_hourly(docs: DataFrame) -> DataFrame:
         F.min("least").alias("min_range"))
 
 
+def station_reports(docs: DataFrame) -> DataFrame:
+    """``system_code, station_id, at, no_bikes, no_docks``: what each station had
+    left at each document time.  Documents fetched again change nothing."""
+    count = lambda name: F.max(J.json_int("e", f"$.{name}", "bigint"))
+    return (_station_elements(docs).groupBy("system_code", J.text("e", "$.station_id").alias("station_id"), "at")
+            .agg(count("num_bikes_available").alias("no_bikes"), count("num_docks_available").alias("no_docks"))
+            .where(F.col("station_id").isNotNull()))
+
+
 def station_outages(docs: DataFrame) -> DataFrame:
     """Spells in which a station had no bikes to rent or no free docks.
 
@@ -54,10 +64,7 @@ def station_outages(docs: DataFrame) -> DataFrame:
     station's next report; silence does not end it.  Reports whose count is not
     a JSON integer say nothing about that count.
     """
-    count = lambda name: F.max(J.json_int("e", f"$.{name}", "bigint"))
-    reports = (_station_elements(docs).groupBy("system_code", J.text("e", "$.station_id").alias("station_id"), "at")
-               .agg(count("num_bikes_available").alias("no_bikes"), count("num_docks_available").alias("no_docks"))
-               .where(F.col("station_id").isNotNull())
+    reports = (station_reports(docs)
                .unpivot(["system_code", "station_id", "at"], ["no_bikes", "no_docks"], "kind", "left")
                .where(F.col("left").isNotNull()))
     # A station has one report for each document time; the window keeps none of them.
@@ -71,15 +78,9 @@ def station_outages(docs: DataFrame) -> DataFrame:
                          "reports")
 
 
-def _exact_millis(text: str) -> F.Column:
-    """Epoch milliseconds of ``YYYY-MM-DD HH:MM:SS.mmm`` in UTC, NULL for other text."""
-    time = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(F.col(text).rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}\z"), F.unix_millis(time))
-
-
 def trip_count_changes(trips: DataFrame) -> DataFrame:
     """``at, change``: by how much the trips underway change at each millisecond."""
-    times = trips.select(_exact_millis("start_date").alias("start"), _exact_millis("end_date").alias("end")).where("end > start")
+    times = trips.select(utc_millis("start_date").alias("start"), utc_millis("end_date").alias("end")).where("end > start")
     change = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("change"))
     return times.select(F.inline(F.array(change("start", 1), change("end", -1)))).groupBy("at").agg(F.sum("change").alias("change"))
 
@@ -105,3 +106,22 @@ def bikes_in_use_hourly(changes: DataFrame) -> DataFrame:
     levels = changes.unionByName(began).select("hour", F.sum("change").over(in_hour).alias("level"), (until - F.col("at")).alias("ms"))
     return levels.groupBy("hour").agg(F.max("level").alias("peak"), (F.sum(F.col("level") * F.col("ms")) / HOUR_MS).alias("mean_in_use")).where(
         "peak > 0").select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "peak", "mean_in_use")
+
+
+def vehicle_moves(docs: DataFrame) -> DataFrame:
+    """Every ride that shows in where vehicles are docked from document to document.
+
+    A vehicle listed at several stations at one time counts at the smallest
+    station id.  Documents fetched again, and their order, change nothing; rides
+    back to the same station don't show.
+    """
+    seen = (_station_elements(docs)
+            .select("system_code", "at", J.text("e", "$.station_id").alias("station_id"), F.explode(J.variant_array("e", "$.vehicles")).alias("v"))
+            .select("system_code", "at", "station_id", J.text("v", "$.bike_id").alias("bike_id"))
+            .where("station_id IS NOT NULL AND bike_id IS NOT NULL")
+            .groupBy("system_code", "bike_id", "at").agg(F.min("station_id").alias("station_id")))
+    track = Window.partitionBy("system_code", "bike_id").orderBy("at")
+    steps = seen.select("system_code", "bike_id", F.lag("station_id").over(track).alias("from_station_id"),
+                        F.timestamp_seconds(F.lag("at").over(track)).alias("last_seen"),
+                        F.col("station_id").alias("to_station_id"), F.timestamp_seconds("at").alias("arrived_by"))
+    return steps.where("from_station_id <> to_station_id")

@@ -92,19 +92,25 @@ def _current(rows: DataFrame, keys: list[str], order_cols: list[str], values: li
     return best.select(*keys, "v.*")
 
 
-def station_snapshot_rows(docs: DataFrame) -> DataFrame:
-    """Station rows of usable information documents, keyed and ordered for upserts."""
+def station_snapshot_rows(docs: DataFrame, every_file: bool = False) -> DataFrame:
+    """Station rows of usable information documents, keyed and ordered for upserts.
+
+    With ``every_file``, a document that lists no station has a row too, and so
+    have elements without a usable id; their ``station_id`` is NULL.
+    """
     parsed = with_document(docs.where(F.col("feed") == "station_information"))
     parsed = keep_if(parsed.withColumn("last_updated", J.epoch_value("doc")),
                      F.col("usable") & F.col("last_updated").isNotNull())
+    listed = J.variant_array("doc", "$.data.stations")
+    if every_file:
+        listed = F.when(F.size(listed) > 0, listed).when(listed.isNotNull(), F.array(F.lit(None).cast("variant")))
     rows = parsed.select("system_code", "last_updated", "fetched_at", "doc_id",
-                         F.posexplode(J.variant_array("doc", "$.data.stations"))
-                          .alias("position", "e"))
+                         F.posexplode(listed).alias("position", "e"))
     sid = J.field("e", "$.station_id")
     kind = J.kind(sid)
     station_id = (F.when(kind == "STRING", F.try_variant_get(sid, "$", "string"))
                    .when(kind == "BIGINT", F.try_variant_get(sid, "$", "string")))
-    return rows.select(
+    rows = rows.select(
         "system_code", station_id.alias("station_id"), "last_updated", "fetched_at", "doc_id",
         "position",
         J.json_string("e", "$.name").alias("name"),
@@ -112,7 +118,8 @@ def station_snapshot_rows(docs: DataFrame) -> DataFrame:
         J.json_number("e", "$.lat").alias("lat"),
         J.json_number("e", "$.lon").alias("lon"),
         J.loose_int("e", "$.capacity").alias("capacity"),
-    ).where(F.col("station_id").isNotNull())
+    )
+    return rows if every_file else rows.where(F.col("station_id").isNotNull())
 
 
 SNAPSHOT_ORDER = ["last_updated", "fetched_at", "doc_id", "position"]
