@@ -14,6 +14,8 @@ from dockline.storage import materialize
 DAY = 86_400
 COUNTS = ["departures", "member_departures", "reports", "empty_reports"]
 DIGITS = r"\A[0-9]+\z"
+#: Stands for epoch seconds that no long can hold.
+FAR_FUTURE = 1 << 62
 
 
 def departures_daily(trips: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -43,14 +45,14 @@ def alerts_daily(periods: DataFrame, days: DataFrame) -> DataFrame:
     the days between the system's first and last of ``days`` only.
     """
     span = days.groupBy("system_code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    seconds = lambda c: F.when(F.col(c).rlike(DIGITS), F.col(c).try_cast("decimal(38,0)"))
+    seconds = lambda c: F.when(F.col(c).rlike(DIGITS), F.coalesce(F.col(c).try_cast("long"), F.lit(FAR_FUTURE)))
     timed = (periods.where("alert_id IS NOT NULL").select("system_code", "alert_id", seconds("start").alias("s"), seconds("end").alias("e"),
                                                           F.col("end").isNull().alias("lasting"))
              .where("s IS NOT NULL AND (lasting OR e IS NOT NULL)").distinct().join(span, "system_code"))
     # In force on a day when it starts before the day's end and ends after the day's start.
     first = F.greatest(F.col("first"), F.floor(F.col("s") / DAY))
     last = F.when(F.col("lasting"), F.col("last")).otherwise(F.least(F.col("last"), F.ceil(F.col("e") / DAY) - 1))
-    ranged = timed.select("system_code", "alert_id", first.cast("long").alias("a"), last.cast("long").alias("b")).where("a <= b")
+    ranged = timed.select("system_code", "alert_id", first.alias("a"), last.alias("b")).where("a <= b")
     spread = ranged.select("system_code", "alert_id", F.explode(F.sequence("a", "b")).alias("day"))
     return spread.distinct().groupBy("system_code", "day").agg(F.count(F.lit(1)).alias("alerts"))
 
