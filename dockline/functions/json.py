@@ -4,7 +4,8 @@ A feed document is parsed once into a VARIANT; every field is then read by path
 with an explicit rule for its JSON type.  The rules mirror how the feed
 specification defines its fields and how lenient or strict a job must be:
 
-* ``text``        - a JSON string as is; a number or boolean as its JSON text;
+* ``text``        - a JSON string as is; a number or boolean as its JSON text
+  (as the file spells it, if the document was parsed ``spelled``);
   null, missing, an object or an array gives NULL.
 * ``json_int``    - a JSON integer within the range of the target type.
 * ``loose_int``   - a JSON integer, or a JSON string of an optional sign and
@@ -40,6 +41,30 @@ def strip_bom(body) -> Column:
     return F.when(body.startswith(BOM), F.substr(body, F.lit(2))).otherwise(body)
 
 
+#: Fields that are read as text, whatever JSON type a feed gives them.
+TEXT_FIELDS = [
+    "last_updated", "system_id", "language", "name", "short_name", "operator", "url", "purchase_url", "start_date", "phone_number",
+    "email", "feed_contact_email", "timezone", "license_id", "license_url", "attribution_organization_name", "attribution_url",
+    "store_uri", "discovery_uri", "station_id", "address", "cross_street", "region_id", "post_code", "android", "ios", "web",
+    "bike_id", "vehicle_type_id", "alert_id", "type", "summary", "description", "start", "end",
+]
+#: Stands before a number that is kept as text.
+SPELLED = "\uE000number "
+#: A number in one of those fields that VARIANT would write in another way.  A
+#: quotation mark inside a string is escaped, so no string holds such a field.
+_SPELLED_NUMBER = (r'("(?:' + "|".join(TEXT_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*)'
+                   r"(-0|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=[ \t\r\n]*[,}])")
+
+
+def keep_spelling(body) -> Column:
+    """The body with the numbers of text fields as marked strings.
+
+    A parsed number loses how it was written (``7.50``, ``1e3``).  :func:`text`
+    and :func:`json_text` return marked numbers as they were.
+    """
+    return F.regexp_replace(_col(body), _SPELLED_NUMBER, f'$1"{SPELLED}$2"')
+
+
 #: Follows the document in the array that is parsed.
 END = "end of the landed document"
 
@@ -104,8 +129,9 @@ def text(v, path: str = "$") -> Column:
     """A JSON string as is, a number or boolean as its JSON text, else NULL."""
     f = field(v, path)
     k = kind(f)
+    s = F.try_variant_get(f, "$", "string")
     return F.when(~(k.startswith("OBJECT") | k.startswith("ARRAY")),
-                  F.try_variant_get(f, "$", "string"))
+                  F.when(s.startswith(SPELLED), F.substr(s, F.lit(len(SPELLED) + 1))).otherwise(s))
 
 
 def string_ok(v, path: str = "$") -> Column:
@@ -207,4 +233,4 @@ def variant_array(v, path: str) -> Column:
 def json_text(v, path: str = "$") -> Column:
     """The JSON text of the value at ``path`` (NULL when missing or null)."""
     f = field(v, path)
-    return F.when(f.isNotNull() & (kind(f) != "VOID"), F.to_json(f))
+    return F.when(f.isNotNull() & (kind(f) != "VOID"), F.regexp_replace(F.to_json(f), f'"{SPELLED}([^"]*)"', "$1"))

@@ -182,7 +182,7 @@ def stations_explode(docs: DataFrame) -> DataFrame:
     rows = _stations(docs, ["file_path", "feed"])
     return rows.select("file_path", "feed", "position",
                        J.text("e", "$.station_id").alias("station_id"),
-                       F.to_json("e").alias("element"))
+                       F.coalesce(J.json_text("e"), F.lit("null")).alias("element"))
 
 
 def without_stations(docs: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def latest_station_snapshot(snapshot_rows: DataFrame) -> DataFrame:
 
 def status_rows(docs: DataFrame) -> DataFrame:
     """Station status rows with the system code and document time of their file."""
-    parsed = keep_if(with_document(docs.where(F.col("feed") == "station_status")), "usable")
+    parsed = keep_if(with_document(docs.where(F.col("feed") == "station_status"), spelled=True), "usable")
     parsed = parsed.withColumn("last_updated", J.epoch_value("doc"))
     return flatten.station_status(
         parsed, keep=["file_path", "system_code", "last_updated", "fetched_at", "doc_id"])

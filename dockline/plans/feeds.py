@@ -26,8 +26,8 @@ def feed_docs(spark: SparkSession, data_dir: str, feeds=None, columns=None) -> D
 PATH_BODY = ("file_path", "feed", "body")
 
 
-def _usable(spark, data_dir, *feeds) -> DataFrame:
-    return usable_documents(feed_docs(spark, data_dir, feeds))
+def _usable(spark, data_dir, *feeds, spelled: bool = True) -> DataFrame:
+    return usable_documents(feed_docs(spark, data_dir, feeds), spelled=spelled)
 
 
 def system_decode_strict(spark: SparkSession, data_dir: str, with_rejects: bool = False):
@@ -141,7 +141,7 @@ def _systems_by_code(spark, data_dir) -> DataFrame:
 
 
 def _station_rows(spark, data_dir) -> DataFrame:
-    return flatten.station_fields(_usable(spark, data_dir, "station_information"),
+    return flatten.station_fields(_usable(spark, data_dir, "station_information", spelled=False),
                                   keep=["file_path", "system_code"])
 
 

@@ -20,7 +20,7 @@ def status_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable station status documents of both tables: ``system_code, doc``."""
     feeds, vehicles = (read_feed_table(spark, table_path(data_dir, name), ["station_status"]).select("system_code", "body")
                        for name in ("feed_docs", "vehicle_status_docs"))
-    return keep_if(with_document(feeds.unionByName(vehicles)), "usable")
+    return keep_if(with_document(feeds.unionByName(vehicles), spelled=True), "usable")
 
 
 def vehicle_range_by_type_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,13 +239,11 @@ def flatten_feed(spark: SparkSession, data_dir: str, feed: str = "station_inform
     schema = rows.agg(F.schema_of_variant_agg("e")).first()[0]
     if not schema or not schema.startswith("OBJECT<"):
         schema = "OBJECT<id: STRING>"
-    schema = (schema.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
-                    .replace("VARIANT", "STRING"))
     typed = rows.select(
         "file_path",
         flatten.J.text("doc", "$.last_updated").alias("last_updated"),
         flatten.J.json_int("doc", "$.ttl").alias("ttl"),
-        F.try_variant_get("e", "$", schema).alias(prefix))
+        F.try_variant_get("e", "$", reshape.variant_schema(schema)).alias(prefix))
     return reshape.flatten_schema(typed, explode=explode)
 
 

@@ -51,14 +51,15 @@ def with_landed_path(df: DataFrame, root: str) -> DataFrame:
               .drop("abs_path"))
 
 
-def with_document(docs: DataFrame, keep_body: bool = False) -> DataFrame:
+def with_document(docs: DataFrame, keep_body: bool = False, spelled: bool = False) -> DataFrame:
     """Parse each body once.
 
     Adds ``doc`` (the JSON value as VARIANT), ``is_json`` (exactly one JSON
     value after one leading byte-order mark) and ``usable`` (that value is an
-    object).  The body is dropped unless ``keep_body``.
+    object).  The body is dropped unless ``keep_body``.  With ``spelled``, numbers
+    that are read as text keep how the file writes them.
     """
-    out = docs.withColumn("_wrapped", J.wrapped_document("body"))
+    out = docs.withColumn("_wrapped", J.wrapped_document(J.keep_spelling("body") if spelled else "body"))
     out = (out.withColumn("is_json", J.is_single(F.col("_wrapped")))
               .withColumn("doc", F.when(F.col("is_json"),
                                         F.try_variant_get("_wrapped", "$[0]", "variant")))
@@ -69,7 +70,7 @@ def with_document(docs: DataFrame, keep_body: bool = False) -> DataFrame:
 
 def usable_documents(docs: DataFrame, feeds: Iterable[str] | None = None,
                      columns: tuple[str, ...] = ("file_path", "feed", "system_code", "doc"),
-                     ) -> DataFrame:
+                     spelled: bool = True) -> DataFrame:
     """Documents that parse as one JSON object, optionally of some feeds.
 
     Only ``columns`` are kept, so the scan reads nothing else.
@@ -77,4 +78,4 @@ def usable_documents(docs: DataFrame, feeds: Iterable[str] | None = None,
     if feeds is not None:
         docs = docs.where(F.col("feed").isin(list(feeds)))
     docs = docs.select(*[c for c in docs.columns if c in columns or c == "body"])
-    return keep_if(with_document(docs), "usable", list(columns))
+    return keep_if(with_document(docs, spelled=spelled), "usable", list(columns))

@@ -56,7 +56,7 @@ def status_stream_flatten(spark: SparkSession, data_dir: str, sink: str | None =
         docs = landed_file_stream(spark, landing_dir, "station_status")
     else:
         docs = document_table_stream(spark, data_dir).where(F.col("feed") == "station_status")
-    rows = flatten.station_status(keep_if(with_document(docs), "usable"))
+    rows = flatten.station_status(keep_if(with_document(docs, spelled=True), "usable"))
     run_to_files(rows, sink, checkpoint)
     return spark.read.parquet(sink)
 

@@ -14,11 +14,20 @@ from decimal import Decimal
 BOM = "﻿"
 
 
+class Spelled(Decimal):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, spelling):
+        number = super().__new__(cls, spelling)
+        number.spelling = spelling
+        return number
+
+
 def parse(body):
     """(ok, value) for a body after dropping one byte-order mark."""
     b = body[1:] if body.startswith(BOM) else body
     try:
-        return True, json.loads(b, parse_float=Decimal)
+        return True, json.loads(b, parse_float=Spelled)
     except ValueError:
         return False, None
 
@@ -43,7 +52,7 @@ def text(v):
     if is_int(v):
         return str(v)
     if isinstance(v, Decimal):
-        return str(v.normalize()) if v == v.to_integral() and "E" not in str(v) else str(v)
+        return v.spelling
     return None
 
 

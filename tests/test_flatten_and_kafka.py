@@ -5,6 +5,7 @@ All documents, lines and servers in this file are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from comparing import rows_of
 from dockline.operators import stations
-from dockline.plans import export, tables, trips
+from dockline.plans import export, feeds, tables, trips
 from dockline.sources import messages
 from dockline.streaming import trips as streams
 
@@ -101,3 +102,34 @@ def test_jobs_pass_kafka_options(spark, data_root, kafka):
     kafka.clear()
     assert streams.trip_stream(spark, "unused", from_kafka=target).columns == messages.MESSAGE_SCHEMA.names
     assert kafka[1]["subscribe"] == "out"
+
+
+@pytest.fixture
+def odd_spellings(spark, tmp_path):
+    """Made-up files with numbers in several spellings and keys that look alike."""
+    station = ('{"station_id": 7.50, "name" : 7.0, "Name": "big", "short_name": "\\"name\\": 7.0,", "lat": 45.50, "address": 1e3, '
+               '"post_code": -0, "VOID_reason": null, "a b": {"OBJECT": 1}, "station_area": {"type": 1.0}}')
+    body = '{"last_updated": 17e8, "data": {"stations": [%s]}}' % station
+    at = dt.datetime(2026, 1, 1)
+    rows = [(i, feed, feed, "s", at, body) for i, feed in enumerate(["station_information", "station_status"])]
+    spark.createDataFrame(rows, "doc_id long, file_path string, feed string, system_code string, fetched_at timestamp, body string").write.parquet(
+        str(tmp_path / "feed_docs.parquet"))
+    return str(tmp_path)
+
+
+def test_numbers_read_as_text_keep_their_spelling(spark, odd_spellings):
+    row = feeds.station_information_flat(spark, odd_spellings).first()
+    assert (row.station_id, row.name, row.address, row.post_code, row.short_name, row.lat, row.station_area) == (
+        "7.50", "7.0", "1e3", "-0", '"name": 7.0,', 45.5, '{"type":1.0}')
+    assert feeds.station_status_flat(spark, odd_spellings).first().station_id == "7.50"
+    exploded = feeds.stations_explode(spark, odd_spellings).first()
+    assert exploded.station_id == "7.50" and '"station_id":7.50' in exploded.element
+    # A number is no name for a reader that wants text.
+    assert feeds.station_fields_lenient(spark, odd_spellings).first().name is None
+
+
+def test_flattening_keeps_keys_that_look_alike(spark, odd_spellings):
+    row = tables.flatten_feed(spark, odd_spellings).first().asDict()
+    assert row["station_Name"] == "big" and row["station_name_2"] == 7
+    assert "station_VOID_reason" in row and row["station_a b_OBJECT"] == 1
+    assert tables.feed_flatten(spark, odd_spellings).count() == 2
