@@ -133,22 +133,26 @@ def _summed(cells: DataFrame, keys: list[str]) -> DataFrame:
 def _differences(pairs: DataFrame, keys: list[str], others: int, room: int) -> DataFrame:
     """Compare the digests ``a`` and ``b`` of each pair, numbered by ``other``.
 
-    Returns ``keys, entangled``, and for each number ``found<n>`` as
-    ``DIFFERING`` and ``both<n>``, how many digests the two have.
+    Returns ``keys, about, entangled``, and for each number ``found<n>`` as
+    ``DIFFERING`` and ``both<n>``, how many digests the two have.  ``about`` is
+    what the first pair of ``keys`` carries; it needs no join to come back.
     """
-    both = F.size("a") + F.size("b")
-    named = [*keys, "other", "both", "cells"]
-    # A last entry without a digest keeps pairs whose digests all cancel.
-    side = lambda sign, name: F.struct(F.lit(sign).alias("sign"), F.array_append(name, F.lit(None).cast("long")).alias("digests"))
-    each = (pairs.select(*keys, "other", both.alias("both"), (F.lit(room | 1).cast("long") + 4 * both).alias("cells"), F.explode(F.array(side(1, "a"), side(-1, "b"))).alias("side"))
+    both = F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), F.size("a") + F.size("b"))
+    named = [*keys, "other", "both", "cells", "about"]
+    # A last entry without a digest keeps pairs whose digests all cancel, or that have none.
+    held = lambda name: F.coalesce(name, F.array().cast("array<bigint>"))
+    side = lambda sign, name: F.struct(F.lit(sign).alias("sign"), F.array_append(held(name), F.lit(None).cast("long")).alias("digests"))
+    each = (pairs.select(*keys, "about", "other", both.alias("both"), (F.lit(room | 1).cast("long") + 4 * both).alias("cells"), F.explode(F.array(side(1, "a"), side(-1, "b"))).alias("side"))
             .select(*named, "side.sign", F.explode("side.digests").alias("digest")))
     held = F.col("digest").isNotNull()
+    each = each.withColumn("about", F.when(~held & (F.col("sign") == 1), F.col("about")))
     places = F.when(held, F.array(*(_place(F.col("digest"), t) for t in range(TABLES)))).otherwise(F.array(F.lit(-1).cast("long")))
     entries = each.select(*named, F.explode(places).alias("place"), F.when(held, F.col("sign")).otherwise(0).cast("long").alias("count"),
                           F.coalesce("digest", F.lit(0).cast("long")).alias("sum"))
     cells = reduce(lambda left, table: _peel(left, named, table), range(TABLES), _summed(entries, named))
     alone, digest = _alone(F.col("count"), F.col("sum")), F.struct(F.col("sum").alias("digest"), F.col("count").alias("sign"))
     return cells.groupBy(*keys).agg(
+        F.first("about", ignorenulls=True).alias("about"),
         F.count_if((F.col("place") >= 0) & ~alone).alias("entangled"),
         *(F.sort_array(F.collect_list(F.when((F.col("other") == i) & alone, digest))).alias(f"found{i}") for i in range(others)),
         *(F.max(F.when(F.col("other") == i, F.col("both"))).alias(f"both{i}") for i in range(others)))
@@ -179,16 +183,19 @@ def with_likeness(rows: DataFrame, keys: list[str], own: str, others: list[str],
         rows = rows.select("*", *(F.lit(None).cast(DIFFERING).alias(t) for t in told), *(F.lit(None).cast("long").alias(n) for n in sizes))
     done, todo = None, rows
     while True:
-        # A pair without digests has no cells.
+        # A pair that its fingerprints have told brings no digests.
         unsolved = lambda i, name: F.when(F.col(told[i]).isNull(), F.col(name))
+        about = F.struct(*kept, *told, *sizes)
         pairs = todo.select(*keys, F.explode(F.array(*(
-            F.struct(F.lit(i).alias("other"), unsolved(i, own).alias("a"), unsolved(i, name).alias("b")) for i, name in enumerate(others)))).alias("pair"))
-        found = _differences(pairs.select(*keys, "pair.*"), keys, len(others), room)
+            F.struct(F.lit(i).alias("other"), unsolved(i, own).alias("a"), unsolved(i, name).alias("b"), (F.lit(None) if i else about).alias("about"))
+            for i, name in enumerate(others)))).alias("pair"))
+        found = _differences(pairs.select(*keys, "pair.*"), keys, len(others), room).select("about.*", *(
+            c for i in range(len(others)) for c in (f"found{i}", f"both{i}")), "entangled")
         differing = [F.coalesce(told[i], f"found{i}") for i in range(len(others))]
         both = [F.coalesce(f"both{i}", sizes[i]) for i in range(len(others))]
         near = [F.when(n == 0, 1.0).otherwise((n - F.size(d)) / (n + F.size(d))) for n, d in zip(both, differing)]
-        tried = staged(todo.select(*kept, *told, *sizes).join(found, keys, "left").select(
-            *kept, F.coalesce("entangled", F.lit(0)).alias("entangled"), *(x.alias(f"near_{name}") for x, name in zip(near, others)),
+        tried = staged(found.select(
+            *kept, "entangled", *(x.alias(f"near_{name}") for x, name in zip(near, others)),
             *(d.alias(f"differing_{name}") for d, name in zip(differing, others))), "likeness")
         good = tried.where("entangled = 0").drop("entangled")
         done = good if done is None else done.union(good)
