@@ -14,7 +14,7 @@ from dockline.functions import json as J
 from dockline.operators import decode, flatten, stations
 from dockline.operators.rows import keep_if
 from dockline import storage
-from dockline.session import new_run_dir, table_path
+from dockline.session import table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 
 
@@ -31,33 +31,31 @@ def _usable(spark, data_dir, *feeds, spelled: bool = True) -> DataFrame:
 
 
 def system_decode_strict(spark: SparkSession, data_dir: str, with_rejects: bool = False):
-    """Strictly decoded system documents (and, on request, the rejects)."""
+    """Strictly decoded system documents; rejected ones are set aside with their reason."""
     rows, rejects = decode.decode_system_strict(
         with_document(feed_docs(spark, data_dir, ["system_information"], PATH_BODY)))
-    return (rows, rejects) if with_rejects else rows
+    return storage.accepted(rows, rejects, "rejected-systems", with_rejects)
 
 
 def station_decode_strict(spark: SparkSession, data_dir: str, with_rejects: bool = False):
-    """Strictly decoded station documents, one row per station."""
+    """Strictly decoded station documents, one row per station; rejected ones are set aside."""
     rows, rejects = decode.decode_stations_strict(
         with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY)))
-    return (rows, rejects) if with_rejects else rows
+    return storage.accepted(rows, rejects, "rejected-stations", with_rejects)
 
 
 def station_fields_lenient(spark: SparkSession, data_dir: str, with_rejects: bool = False):
-    """Typed station fields read leniently, one row per station element."""
+    """Typed station fields read leniently, one row per station element; unusable documents are set aside."""
     docs = with_document(feed_docs(spark, data_dir, ["station_information"], PATH_BODY))
     rows = flatten.station_fields(keep_if(docs, "usable"))
-    if not with_rejects:
-        return rows
     rejects = (decode.reject_reason(docs).where(F.col("reason").isNotNull())
                .select("file_path", "reason"))
-    return rows, rejects
+    return storage.accepted(rows, rejects, "unusable-stations", with_rejects)
 
 
 def rental_methods_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two rental methods of each station as two columns."""
-    rows = station_fields_lenient(spark, data_dir)
+    rows = flatten.station_fields(_usable(spark, data_dir, "station_information", spelled=False))
     return flatten.spread_array(rows.select("file_path", "position", "rental_methods"),
                                 "rental_methods", 2)
 
@@ -69,7 +67,7 @@ def stations_explode(spark: SparkSession, data_dir: str, rejects: str | None = N
     new one in the work folder.
     """
     docs = _usable(spark, data_dir, "station_information", "station_status")
-    flatten.without_stations(docs).write.mode("overwrite").parquet(rejects or new_run_dir(spark, "without-stations"))
+    storage.set_aside(flatten.without_stations(docs), "without-stations", rejects)
     return flatten.stations_explode(docs)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockline.operators import transit
 from dockline.session import new_run_dir, table_path
+from dockline.storage import accepted
 
 
 def _read(spark, data_dir, name) -> DataFrame:
@@ -16,7 +17,7 @@ def _read(spark, data_dir, name) -> DataFrame:
 def transit_trip_scan(spark: SparkSession, data_dir: str, with_rejects: bool = False):
     """Transit trips typed by the declared schema; rows without trip id or wheelchair code are rejected."""
     rows, rejects = transit.type_transit_trips(_read(spark, data_dir, "transit_trips"))
-    return (rows, rejects) if with_rejects else rows
+    return accepted(rows, rejects, "rejected-transit-trips", with_rejects)
 
 
 def wheelchair_flag_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

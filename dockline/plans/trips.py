@@ -111,11 +111,19 @@ def trip_station_shared_key(spark: SparkSession, data_dir: str,
 
 
 def trip_enrichment_batch(spark: SparkSession, data_dir: str, with_rejects: bool = False):
-    """Every valid trip joined to the feed-built dimension, as contract-A rows."""
+    """Every valid trip joined to the feed-built dimension, as contract-A rows.
+
+    Invalid lines and joined rows with a NULL are set aside; ``with_rejects``
+    returns them instead.
+    """
     parsed, bad_lines = trips.parse_trips(trip_messages(spark, data_dir), on_error="quarantine")
     joined = enrich.enrich_trips(parsed, stored_dimension(spark, data_dir))
     rows, bad_rows = contracts.conform(joined, CONTRACT_A_FIELDS, on_error="reject")
-    return (rows, bad_lines, bad_rows) if with_rejects else rows
+    if with_rejects:
+        return rows, bad_lines, bad_rows
+    storage.set_aside(bad_lines, "invalid-trip-lines")
+    storage.set_aside(bad_rows, "incomplete-trips")
+    return rows
 
 
 def contract_a_conform(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()):

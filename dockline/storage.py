@@ -24,6 +24,19 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str,
     return spark.read.parquet(path)
 
 
+def set_aside(rejects: DataFrame, purpose: str, folder: str | None = None) -> None:
+    """Write what a job could not use to ``folder``, or to a new one in the work folder."""
+    rejects.write.mode("overwrite").parquet(folder or new_run_dir(rejects.sparkSession, purpose))
+
+
+def accepted(rows: DataFrame, rejects: DataFrame, purpose: str, with_rejects: bool):
+    """``rows``, with the rejects set aside; or both, if they are asked for."""
+    if with_rejects:
+        return rows, rejects
+    set_aside(rejects, purpose)
+    return rows
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str,
                   compression: str = "gzip") -> DataFrame:
     """Full refresh: drop the table if it exists, create it over ``path``, load ``df``.

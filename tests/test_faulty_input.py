@@ -5,6 +5,7 @@ All lines and documents in this file are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from comparing import rows_of
 from dockline.functions.text import exact_bool
 from dockline.operators import contracts, flatten, trips
-from dockline.plans import feeds, tables
+from dockline.plans import feeds, tables, transit
+from dockline.plans import trips as trip_jobs
+from dockline.session import work_root
 from dockline.sources.export import read_csv_lines
 from dockline.sources.feeds import with_document
 from dockline.streaming import feeds as feed_streams
@@ -113,3 +116,16 @@ def test_trip_parsing_shuffles_nothing(spark, data_root):
     from dockline.plans.trips import trip_lines_parse
     plan = trip_lines_parse(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job, purposes", [
+    (feeds.system_decode_strict, ["rejected-systems"]), (feeds.station_decode_strict, ["rejected-stations"]),
+    (feeds.station_fields_lenient, ["unusable-stations"]), (transit.transit_trip_scan, ["rejected-transit-trips"]),
+    (trip_jobs.trip_enrichment_batch, ["invalid-trip-lines", "incomplete-trips"])])
+def test_jobs_set_aside_what_they_reject(spark, data_root, job, purposes):
+    folder = f"{data_root}/odd"
+    before = {p: set(glob.glob(f"{work_root(spark)}/dockline/{p}-*")) for p in purposes}
+    job(spark, folder)
+    for purpose, rejects in zip(purposes, job(spark, folder, with_rejects=True)[1:]):
+        written, = set(glob.glob(f"{work_root(spark)}/dockline/{purpose}-*")) - before[purpose]
+        assert rows_of(spark.read.parquet(written)) == rows_of(rejects)
