@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import json
 import re
 import struct
@@ -41,6 +42,8 @@ LISTING = "_files.json"
 #: Archives are slow to read, so a task gets less than a file may hold.
 PARTITION_BYTES, FILE_BYTES = 32 << 20, 128 << 20
 BATCH_BYTES = 8 << 20
+#: Bytes read, and inflated, at a time while a record's headers are looked at.
+HEADER_STEP = 2 << 10
 
 
 def digest(payload: bytes) -> str:
@@ -85,30 +88,35 @@ def headers_of(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
+def buffered(file) -> io.BufferedReader:
+    """``file`` with one read for many small records; a far seek still skips."""
+    return io.BufferedReader(file, 256 << 10)
+
+
 class _Member:
     """One gzip member, inflated only as far as it is read."""
 
     def __init__(self, file, at: int):
         self.file, self.at, self.inflate, self.ready = file, at, zlib.decompressobj(31), b""
         file.seek(at)
-        start = file.read(64 << 10)
+        start = file.read(HEADER_STEP)
         self.length = 0
         if start[3:4] == b"\x04" and start[12:14] == b"sl":
             self.length = struct.unpack("<I", start[16:20])[0]
         self.waiting = start
 
-    def more(self) -> bool:
-        """Inflate a little more; false at the member's end."""
+    def more(self, step: int = 1 << 20) -> bool:
+        """Inflate at most ``step`` bytes more; false at the member's end."""
         if self.inflate.eof:
             return False
-        if not self.waiting and not (data := self.file.read(1 << 20)):
+        if not self.waiting and not (data := self.file.read(min(step, 64 << 10))):
             raise EOFError(f"record at byte {self.at} is cut short")
-        self.ready += self.inflate.decompress(self.waiting or data, 1 << 20)
+        self.ready += self.inflate.decompress(self.waiting or data, step)
         self.waiting = self.inflate.unconsumed_tail
         return True
 
     def until(self, mark: bytes) -> bytes:
-        while mark not in self.ready and self.more():
+        while mark not in self.ready and self.more(HEADER_STEP):
             pass
         head, _, self.ready = self.ready.partition(mark)
         return head
@@ -182,8 +190,8 @@ class WarcReader(DataSourceReader):
 
     def records(self, path: str) -> Iterator[dict]:
         store, _ = filesystem(self.path)
-        with store.open_input_file(path) as file:
-            at, end = 0, file.size()
+        with store.open_input_file(path) as raw, buffered(raw) as file:
+            at, end = 0, raw.size()
             while at < end:
                 record = _Member(file, at)
                 headers = headers_of(record.until(b"\r\n\r\n"))

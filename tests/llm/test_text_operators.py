@@ -128,6 +128,29 @@ def test_a_reader_of_headers_skips_payloads():
     assert record.end() == len(data) and Counted.taken < 100_000
 
 
+def test_unwanted_ordinary_pages_cost_their_headers_only():
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def readinto(self, room):
+            n = super().readinto(room)
+            Counted.taken += n
+            return n
+
+    rng = random.Random(2)
+    pages = [" ".join(f"made-up {rng.randrange(10**6)}" for _ in range(rng.choice([20, 1500]))).encode() for _ in range(600)]
+    data = b"".join(warc.member(warc.to_record({"record_id": str(i), "record_type": "response", "payload": page})) for i, page in enumerate(pages))
+    file, at = warc.buffered(Counted(data)), 0
+    for i, page in enumerate(pages):
+        record = warc._Member(file, at)
+        assert warc.headers_of(record.until(b"\r\n\r\n"))["warc-record-id"] == f"<{i}>"
+        assert len(record.ready) <= warc.HEADER_STEP
+        if i % 50 == 0:
+            assert record.rest().rstrip().endswith(page)
+        at = record.end()
+    assert at == len(data) and Counted.taken < 1.2 * len(data)
+
+
 def test_fingerprints_tell_versions_apart(spark, documents):
     rng = random.Random(8)
     words = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
