@@ -109,3 +109,25 @@ def enrich_trip_endpoints(trips: DataFrame, dim: DataFrame) -> DataFrame:
     joined = (trips.join(start, trips["start_station_code"] == start["code"])
                    .join(end, trips["end_station_code"] == end["end_code"], "left"))
     return joined.select(*TRIP_COLUMNS, *[f"start_{c}" for c in about], *[f"end_{c}" for c in about])
+
+
+def match_audit(trips: DataFrame, dim: DataFrame, ever: DataFrame) -> DataFrame:
+    """Start codes that do not match exactly one complete station.
+
+    Enrichment loses trips whose code matches no station without a NULL, and
+    multiplies those whose code matches several.  Per code: ``trips``, ``matches``
+    in the dimension, how many of them are ``complete``, whether any station in
+    ``ever`` (``short_name`` of all files) matched, and when the trips were seen.
+    Trips and stations are counted per code before they meet, so a busy code is
+    one row in the join.
+    """
+    codes = trips.groupBy("start_station_code").agg(
+        F.count("*").alias("trips"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    nulls = F.array(*(F.col(c).isNull() for c in DIMENSION_COLUMNS))
+    now = with_code(dim).groupBy(F.col("code").alias("start_station_code")).agg(
+        F.count("*").alias("matches"), F.count_if(~F.array_contains(nulls, True)).alias("complete"))
+    known = ever.select(trimmed_int("short_name").alias("start_station_code"), F.lit(True).alias("known")).distinct()
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    return codes.join(now, "start_station_code", "left").join(known, "start_station_code", "left").select(
+        "start_station_code", "trips", count("matches"), count("complete"),
+        F.coalesce("known", F.lit(False)).alias("once_known"), "first_seen", "last_seen").where("complete <> 1")

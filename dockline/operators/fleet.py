@@ -49,11 +49,13 @@ def vehicle_range_by_type_hourly(docs: DataFrame) -> DataFrame:
 
 
 def station_reports(docs: DataFrame) -> DataFrame:
-    """``system_code, station_id, at, no_bikes, no_docks``: what each station had
-    left at each document time.  Documents fetched again change nothing."""
+    """``system_code, station_id, at, no_bikes, no_docks, disabled``: the bikes and
+    docks each station had left at each document time, and its bikes out of order.
+    Documents fetched again change nothing."""
     count = lambda name: F.max(J.json_int("e", f"$.{name}", "bigint"))
     return (_station_elements(docs).groupBy("system_code", J.text("e", "$.station_id").alias("station_id"), "at")
-            .agg(count("num_bikes_available").alias("no_bikes"), count("num_docks_available").alias("no_docks"))
+            .agg(count("num_bikes_available").alias("no_bikes"), count("num_docks_available").alias("no_docks"),
+                 count("num_bikes_disabled").alias("disabled"))
             .where(F.col("station_id").isNotNull()))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockline.functions.text import exact_int, int_key, int_key_col, utf8
+from dockline.functions.text import exact_int, int_key, int_key_col, utc_millis, utf8
 from dockline.operators.rows import drop_if, keep_if, require
 
 TRIP_COLUMNS = ["start_date", "start_station_code", "end_date", "end_station_code",
@@ -89,6 +89,17 @@ def quarantine_trips(messages: DataFrame) -> DataFrame:
     return _rejects(with_trip_fields(messages))
 
 
+def distinct_rides(messages: DataFrame) -> DataFrame:
+    """Each valid trip once, however often it was published.
+
+    ``day`` is the UTC date of its start, NULL where ``start_date`` is no exact
+    time; ``first_seen`` is the least timestamp of its messages.
+    """
+    day = F.when(utc_millis("start_date").isNotNull(), F.substring("start_date", 1, 10).try_cast("date"))
+    return (keep_if(with_trip_fields(messages), "valid", [*TRIP_COLUMNS, "timestamp"])
+            .groupBy(*TRIP_COLUMNS).agg(F.min("timestamp").alias("first_seen")).withColumn("day", day))
+
+
 def head_lines(messages: DataFrame, n: int, skip: int = 0) -> DataFrame:
     """The first ``n`` lines after ``skip`` in (partition, offset) order.
 

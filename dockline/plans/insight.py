@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators import as_of, daily, fleet, flatten, forecast, profile, reconcile, stations
+from dockline.operators import as_of, daily, enrich, fleet, flatten, forecast, profile, reconcile, stations, stock
 from dockline.operators.nearest import nearest
 from dockline.operators.rows import keep_if
-from dockline.operators.trips import TRIP_COLUMNS
+from dockline.operators.trips import TRIP_COLUMNS, distinct_rides, with_trip_fields
 from dockline.plans.feeds import feed_docs, station_current_status, station_latest_snapshot
 from dockline.plans.fleet import status_documents
-from dockline.plans.trips import trip_enrichment_batch, trip_lines_parse
+from dockline.plans.trips import stored_dimension, trip_enrichment_batch, trip_lines_parse, trip_messages
 from dockline.session import table_path
 from dockline.sources.feeds import read_feed_table, usable_documents, with_document
 from dockline.storage import materialize
@@ -70,3 +70,17 @@ def system_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides of fleets that publish no trips, from where their vehicles are docked."""
     return fleet.vehicle_moves(status_documents(spark, data_dir))
+
+
+def trip_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start codes whose trips enrichment loses or multiplies, and whether they were ever known."""
+    trips = keep_if(with_trip_fields(trip_messages(spark, data_dir)), "valid", ["start_station_code", "timestamp"])
+    ever = stations.station_snapshot_rows(feed_docs(spark, data_dir, ["station_information"]), every_file=True)
+    return enrich.match_audit(trips, stored_dimension(spark, data_dir), ever)
+
+
+def bike_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each station's bike count changed between reports, beside the trips that explain it."""
+    docs = read_feed_table(spark, table_path(data_dir, "feed_docs"), ["station_status"]).select("system_code", "body")
+    reports = fleet.station_reports(keep_if(with_document(docs, spelled=True), "usable"))
+    return stock.reconcile_stock(reports, station_latest_snapshot(spark, data_dir), distinct_rides(trip_messages(spark, data_dir)))

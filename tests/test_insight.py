@@ -16,10 +16,13 @@ from comparing import rows_of
 from dockline.operators.nearest import nearest
 from dockline.operators.reconcile import reconcile
 from dockline.operators.stations import station_snapshot_rows
+from dockline.operators.stock import reconcile_stock
+from dockline.operators.trips import distinct_rides
 from dockline.operators import as_of, daily, fleet, forecast, profile
 from dockline.plans import insight
 from dockline.plans.trips import trip_enrichment_batch
 from dockline.sources.feeds import with_document
+from dockline.streaming.history import trip_history_store
 from dockline.streaming.trips import enriched_trip_consume
 
 UTC = dt.timezone.utc
@@ -232,9 +235,9 @@ def test_copies_count_when_reconciling(spark):
     assert rows_of(found) == [("x", 5, 3, 2, 0), ("y", 2, 2, 1, 1), ("z", 0, 1, 0, 1)]
 
 
-def status_stations(data_dir):
+def status_stations(data_dir, *names):
     """System, time and element of every station in usable status files."""
-    for r, doc in O.usable(table(data_dir, "feed_docs", "vehicle_status_docs"), "station_status"):
+    for r, doc in O.usable(table(data_dir, *(names or ("feed_docs", "vehicle_status_docs"))), "station_status"):
         at, listed = doc.get("last_updated"), O.get(doc, "data", "stations")
         if (O.is_int(at) or isinstance(at, str)) and re.fullmatch("[0-9]{1,10}", str(at)) and isinstance(listed, list):
             for e in listed:
@@ -291,3 +294,120 @@ def test_alerts_count_on_each_day_in_force(spark):
     days = spark.createDataFrame([("s", d) for d in (0, 1, 2, 5)], "system_code string, day long")
     found = daily.alerts_daily(spark.createDataFrame(periods, "system_code string, alert_id string, start string, end string"), days)
     assert {r.day: r.alerts for r in found.collect()} == {0: 1, 1: 2, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def rides(data_dir):
+    """Each ride once, with the times of its messages."""
+    sent = {(m["partition"], m["offset"], m["value"]): m["timestamp"] for m in table(data_dir, "trip_messages")}
+    by_place = defaultdict(set)
+    for (partition, offset, _), at in sent.items():
+        by_place[partition, offset].add(at)
+    found = defaultdict(list)
+    for partition, offset, *ride, _ in trips(data_dir):
+        found[tuple(ride)] += by_place[partition, offset]
+    return found
+
+
+def test_match_audit(spark, data_dir):
+    found = {r.start_station_code: r for r in insight.trip_match_audit(spark, data_dir).collect()}
+    dim = O.station_dimension(table(data_dir, "feed_docs"))
+    short = lambda row: whole((row[4] or "").strip(" "))
+    ever = {whole(e["short_name"].strip(" ")) for by_time in every_information_file(data_dir) for e in by_time
+            if isinstance(e, dict) and isinstance(e.get("short_name"), str)}
+    codes = Counter(t[3] for t in trips(data_dir))
+    matches, complete = Counter(map(short, dim)), Counter(short(r) for r in dim if None not in r)
+    assert {c: (r.trips, r.matches, r.complete, r.once_known) for c, r in found.items()} == {
+        c: (n, matches[c], complete[c], c in ever) for c, n in codes.items() if complete[c] != 1}
+    seen = defaultdict(list)
+    for ride, times in rides(data_dir).items():
+        seen[ride[1]] += times
+    assert all((r.first_seen, r.last_seen) == (naive(min(seen[c])), naive(max(seen[c]))) for c, r in found.items())
+    assert sum(n * complete[c] for c, n in codes.items()) == trip_enrichment_batch(spark, data_dir).count()
+
+
+def naive(at):
+    return at.astimezone(UTC).replace(tzinfo=None) if at.tzinfo else at
+
+
+def every_information_file(data_dir):
+    for _, doc in O.usable(table(data_dir, "feed_docs"), "station_information"):
+        if O._epoch(doc) is not None and isinstance(O.get(doc, "data", "stations"), list):
+            yield O.get(doc, "data", "stations")
+
+
+def test_ride_history(spark, data_dir):
+    day = lambda start: None if millis(start) is None else dt.date.fromisoformat(start[:10])
+    expected = [(*ride, day(ride[0]), naive(min(times))) for ride, times in rides(data_dir).items()]
+    assert expected and rows_of(trip_history_store(spark, data_dir)) == sorted(expected, key=repr)
+
+
+MESSAGE = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+
+
+def test_ride_history_in_any_order_and_after_restarts(spark, tmp_path):
+    at = lambda second: dt.datetime(2026, 1, 9) + dt.timedelta(seconds=second)
+    # Made-up messages: replays, a late trip, a start that is no time, a bad line.
+    lines = ["2026-01-08 10:00:00.000,1,2026-01-08 10:09:00.000,2,540,1", "2026-01-01 10:00:00.000,1,x,2,540,1", "soon,1,later,2,540,0",
+             "2026-01-08 10:00:00.000,1,2026-01-08 10:09:00.000,2,540,1", "no trip", "soon,1,later,2,540,0", "2026-02-30 10:00:00.000,1,x,2,5,1"]
+    messages = [("t", 0, i, at(i), None, line.encode()) for i, line in enumerate(lines)]
+
+    def arrive(name, some):
+        spark.createDataFrame(some, MESSAGE).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def merged(name, checkpoint):
+        return rows_of(trip_history_store(spark, "", str(tmp_path / f"{name}-rides"), str(tmp_path / checkpoint), topic_dir=str(tmp_path / name), files_per_batch=1))
+
+    day = dt.date(2026, 1, 8)
+    expected = sorted([("2026-01-08 10:00:00.000", 1, "2026-01-08 10:09:00.000", 2, 540, 1, day, at(0)),
+                       ("2026-01-01 10:00:00.000", 1, "x", 2, 540, 1, dt.date(2026, 1, 1), at(1)),
+                       ("soon", 1, "later", 2, 540, 0, None, at(2)), ("2026-02-30 10:00:00.000", 1, "x", 2, 5, 1, None, at(6))], key=repr)
+    for name, order in (("forward", messages), ("backward", messages[::-1])):
+        arrive(name, order[:3])
+        merged(name, f"{name}-first")
+        arrive(name, order[3:5])
+        arrive(name, order[5:])
+        assert merged(name, f"{name}-first") == expected
+        assert merged(name, f"{name}-again") == expected
+        stored = spark.read.parquet(str(tmp_path / f"{name}-rides" / "rides"))
+        assert stored.count() == 4 and (tmp_path / f"{name}-rides" / "rides" / "day=2026-01-08").exists()
+        assert {r.reason for r in spark.read.parquet(str(tmp_path / f"{name}-rides" / "rejects")).collect()} == {"fields"}
+
+
+def test_bike_stock(spark, data_dir):
+    names = defaultdict(list)
+    for system, sid, _, short, *_ in O.station_latest_snapshot(table(data_dir, "feed_docs")):
+        if whole((short or "").strip(" ")) is not None:
+            names[system, whole(short.strip(" "))].append(sid)
+    codes = {(system, sids[0]): code for (system, code), sids in names.items() if len(sids) == 1}
+    departed, arrived = defaultdict(list), defaultdict(list)
+    for start, code, end, end_code, *_ in rides(data_dir):
+        if None not in (millis(start), millis(end)):
+            departed[code].append(millis(start))
+            arrived[end_code].append(millis(end))
+    reports = defaultdict(lambda: ([], []))
+    for system, at, e in status_stations(data_dir, "feed_docs"):
+        if O.text(e.get("station_id")) is not None:
+            for counts, name in zip(reports[system, O.text(e["station_id"]), at], ("num_bikes_available", "num_bikes_disabled")):
+                counts += [e[name]] if O.is_int(e.get(name)) else []
+    series = defaultdict(dict)
+    for (system, sid, at), (bikes, disabled) in reports.items():
+        if bikes and (system, sid) in codes:
+            series[system, sid][at] = max(bikes) + max(disabled, default=0)
+    expected, time = [], lambda at: dt.datetime.fromtimestamp(at, UTC).replace(tzinfo=None)
+    for key, bikes in series.items():
+        for a, b in zip(sorted(bikes), sorted(bikes)[1:]):
+            out, back = (sum(a * 1000 < t <= b * 1000 for t in times[codes[key]]) for times in (departed, arrived))
+            expected.append((*key, time(a), time(b), bikes[a], bikes[b], out, back, bikes[b] - bikes[a] + out - back))
+    assert expected and rows_of(insight.bike_stock_reconciliation(spark, data_dir)) == sorted(expected, key=repr)
+
+
+def test_trips_count_between_the_reports_around_them(spark):
+    at = lambda ms: (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).isoformat(" ", "milliseconds")
+    # Made-up trips from station 7 to station 7: on a report's second, just after it, and before any.
+    lines = [f"{at(a)},7,{at(b)},+7,1,1" for a, b in ((100_000, 100_001), (200_000, 200_001), (5, 300_000), (150_000, 400_000), (150_000, 400_000))]
+    messages = spark.createDataFrame([("t", 0, i, dt.datetime(2026, 1, 1), None, line.encode()) for i, line in enumerate(lines)], MESSAGE)
+    reports = spark.createDataFrame([("s", "a", 100, 5, 1), ("s", "a", 200, 4, None), ("s", "a", 250, None, 3), ("s", "a", 300, 9, 0), ("s", "b", 1, 1, 1), ("s", "b", 2, 1, 1)],
+                                    "system_code string, station_id string, at long, no_bikes long, disabled long")
+    snapshot = spark.createDataFrame([("s", "a", " 007"), ("s", "b", "8"), ("s", "c", "8"), ("s", "d", None)], "system_code string, station_id string, short_name string")
+    found = [tuple(r)[4:] for r in reconcile_stock(reports, snapshot, distinct_rides(messages)).orderBy("from_time").collect()]
+    assert found == [(6, 4, 2, 1, -1), (4, 9, 0, 2, 3)]
