@@ -39,8 +39,10 @@ def merge_runs(digests: DataFrame, runs: int = 256, fan_in: int = 16) -> DataFra
     entries = digests.select("digest", "digest_bytes", F.lit(1).cast("long").alias("copies"),
                              F.struct("n_chars", F.bitwise_not("doc_id").alias("rank")).alias("best"),
                              F.pmod(F.spark_partition_id(), F.lit(runs)).alias("run"))
-    while runs > 1:
+    merged = False
+    while not merged:
         runs = -(-runs // fan_in)
+        merged = runs == 1
         entries = (entries.groupBy("digest", "digest_bytes", F.floor(F.col("run") / fan_in).cast("int").alias("run"))
                    .agg(F.sum("copies").alias("copies"), F.max("best").alias("best")))
     return entries.select("digest", "digest_bytes", F.bitwise_not("best.rank").alias("keep_id"),

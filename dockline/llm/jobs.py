@@ -82,11 +82,23 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                           page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
 
 
-def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which lines of the documents repeat an earlier one, nearly or exactly."""
+def line_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of the documents stay, and which earlier line the others repeat."""
     return line_dedup.repeated_lines(documents(spark, data_dir))
 
 
+def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one, up to one edited character; lines count from 1."""
+    docs = documents(spark, data_dir)
+    repeats = line_dedup.repeated_lines(docs).where("not kept").groupBy("doc_id").agg(
+        F.collect_set(F.struct("line_no", "keep_doc_id", "keep_line_no")).alias("repeats"))
+    found = docs.select("doc_id", F.split("text", "\n").alias("lines")).join(repeats, "doc_id")
+    number = lambda name: (F.col(name) + 1).cast("long")
+    return found.select("doc_id", "lines", F.inline("repeats")).select(
+        "doc_id", number("line_no").alias("line_no"), F.get("lines", "line_no").alias("line"),
+        F.col("keep_doc_id").alias("first_doc_id"), number("keep_line_no").alias("first_line_no"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licenses every document names, as written or with a few typos."""
     found = licenses.find_notices(documents(spark, data_dir))

@@ -21,23 +21,22 @@ from dockline.llm.sampling import per_class_sample
 SLOTS = 1 << 15
 LONGEST = 4
 UNKNOWN = "und"
-#: Texts in one matrix product, and characters hashed at once.
-ROWS, SPAN = 64, 1 << 20
+#: Windows in one matrix product, and characters in a window.  Longer texts would
+#: have nearly every n-gram, and look alike in all languages.
+ROWS, SPAN = 64, 1 << 13
 
 
 def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def mark_grams(text: str, present: np.ndarray) -> None:
-    """Set the slots of all n-grams of ``text`` in ``present``."""
-    for start in range(0, len(text), SPAN):
-        part = text[start:start + SPAN + LONGEST - 1].lower()
-        codes = np.frombuffer(part.encode("utf-32-le"), np.uint32)
-        grams = np.zeros(len(codes), np.uint32)
-        for n in range(min(LONGEST, len(codes))):
-            grams = (grams[:len(codes) - n] * np.uint32(0x01000193)) ^ (codes[n:] + np.uint32(n))
-            present[(grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - 15)] = 1
+def mark_grams(window: str, present: np.ndarray) -> None:
+    """Set the slots of all n-grams of ``window`` in ``present``."""
+    codes = np.frombuffer(window.lower().encode("utf-32-le"), np.uint32)
+    grams = np.zeros(len(codes), np.uint32)
+    for n in range(min(LONGEST, len(codes))):
+        grams = (grams[:len(codes) - n] * np.uint32(0x01000193)) ^ (codes[n:] + np.uint32(n))
+        present[(grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - 15)] = 1
 
 
 @dataclass
@@ -46,30 +45,38 @@ class LanguageModel:
     slot_weights: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        names, scores = [], []
-        for start in range(0, len(texts), ROWS):
-            some = texts[start:start + ROWS]
+        # Every window of a text counts by the characters in it.
+        windows = [(i, start) for i, text in enumerate(texts) for start in range(0, len(text), SPAN)]
+        totals = np.zeros((len(texts), len(self.languages)))
+        for first in range(0, len(windows), ROWS):
+            some = windows[first:first + ROWS]
             present = np.zeros((len(some), SLOTS), np.float32)
-            for text, row in zip(some, present):
-                mark_grams(text, row)
+            for (i, start), row in zip(some, present):
+                mark_grams(texts[i][start:start + SPAN], row)
             # The product with the landmarks, then with their weights, is one
             # product with both multiplied beforehand.
             values = (present @ self.slot_weights) / np.sqrt(np.maximum(present.sum(1), 1))[:, None]
-            known = [bool(self.languages) and has_letter(text) for text in some]
-            best = values.argmax(1) if self.languages else [0] * len(some)
-            names += [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-            scores += [float(np.clip((v[b] + 1) / 2, 0, 1)) if k else 0.0 for v, b, k in zip(values, best, known)]
+            shares = [min(SPAN, len(texts[i]) - start) / len(texts[i]) for i, start in some]
+            np.add.at(totals, [i for i, _ in some], values * np.array(shares)[:, None])
+        known = [bool(self.languages) and has_letter(text) for text in texts]
+        best = totals.argmax(1) if self.languages else [0] * len(texts)
+        names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
+        scores = [float(np.clip((v[b] + 1) / 2, 0, 1)) if k else 0.0 for v, b, k in zip(totals, best, known)]
         return names, scores
 
 
 def fit(texts: list[str], languages: list[str], landmarks_each: int = 24, ridge: float = 1e-2) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on landmark likenesses."""
+    """One-versus-rest kernel ridge regression on landmark likenesses.
+
+    A text longer than a window teaches by the window in its middle.
+    """
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
     present = np.zeros((len(texts), SLOTS), np.uint8)
     for text, row in zip(texts, present):
-        mark_grams(text, row)
+        middle = max(0, (len(text) - SPAN) // 2)
+        mark_grams(text[middle:middle + SPAN], row)
     scale = 1 / np.sqrt(np.maximum(present.sum(1, dtype=np.int64), 1))
     chosen = [i for name in names for i in [j for j, x in enumerate(languages) if x == name][:landmarks_each]]
     marks = present[chosen].T.astype(np.float32) * scale[chosen].astype(np.float32)

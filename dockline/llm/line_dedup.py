@@ -72,16 +72,17 @@ def _neighbours(lines: DataFrame) -> DataFrame:
             .where("other < first").groupBy("line_id").agg(F.min("other").alias("other")))
 
 
-def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
     """Say for each line which one stays.
 
     Returns ``doc_id, line_no, keep_doc_id, keep_line_no, kept``; lines count
     from 0.  A line goes when an earlier one, by id and then place, is equal or
     one inserted, deleted or replaced character away, whether that one stays or
-    not.  In lines under ``least_chars`` characters one character can be all
-    that matters, as in numbered headings: they go only when equal.  Blank lines
-    of that length part paragraphs and have no rows, nor have documents without
-    an id or text.  Rows that repeat an id count as one document.
+    not.  Where one character can be all that matters, as in numbered headings,
+    ``least_chars`` lets shorter lines go only when equal; blank lines of that
+    length, which part paragraphs, then have no rows.  Empty lines never have,
+    nor have documents without an id or text.  Rows that repeat an id count as
+    one document.
     """
     long = F.char_length("line") >= least_chars
     text_lines = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -106,7 +107,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
         (F.col("keep") == places).alias("kept"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
     """``docs`` with the lines that repeat an earlier one taken out of ``text``."""
     gone = (repeated_lines(docs, least_chars).where("not kept").groupBy(F.col("doc_id").alias("of"))
             .agg(F.collect_set("line_no").alias("gone")))

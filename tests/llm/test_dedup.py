@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from dockline.llm import exact_dedup, line_dedup, near_dedup
+import pytest
+
+from dockline.llm import exact_dedup, jobs, line_dedup, near_dedup
 from dockline.llm.components import connected_components
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu") for b in ("ra", "so", "ti", "ve", "zu", "é")]
@@ -85,7 +87,7 @@ def test_copies_are_dropped_by_row(documents):
 def test_merging_in_more_rounds_changes_nothing(documents):
     digests = exact_dedup.text_digests(documents([(i, "x" * (i % 7)) for i in range(100)]).repartition(9))
     rows = [sorted(map(tuple, exact_dedup.merge_runs(digests, runs, fan_in).collect())) for runs, fan_in in ((256, 16), (8, 2), (1, 2))]
-    assert rows[0] == rows[1] or rows[2] == []
+    assert rows[0] == rows[1] == rows[2]
     assert len(rows[0]) == 7 and sum(r[3] for r in rows[0]) == 100
 
 
@@ -96,9 +98,10 @@ def one_edit(a, b):
     return a[i + (len(a) >= len(b)):] == b[i + (len(b) >= len(a)):]
 
 
-def test_repeated_lines_match_brute_force(documents):
+@pytest.mark.parametrize("least_chars", [1, 20])
+def test_repeated_lines_match_brute_force(documents, least_chars):
     rng = random.Random(4)
-    bases = ["".join(rng.choice("ab é") for _ in range(n)) for n in (20, 21, 22, 64, 65, 150, 300, 19)]
+    bases = ["".join(rng.choice("ab é") for _ in range(n)) for n in (20, 21, 22, 64, 65, 150, 300, 19, 1, 2, 3, 7)]
     rows = []
     for i in range(50):
         lines = []
@@ -110,18 +113,25 @@ def test_repeated_lines_match_brute_force(documents):
             lines.append(line)
         rows.append((i, "\n".join(lines) if i % 9 else None))
     docs = documents(rows)
-    lines = [((i, j), line) for i, text in rows if text is not None for j, line in enumerate(text.split("\n")) if line]
-    same = lambda a, b: a == b or min(len(a), len(b)) >= 20 and one_edit(a, b)
+    lines = [((i, j), line) for i, text in rows if text is not None for j, line in enumerate(text.split("\n")) if line.strip() or len(line) >= max(least_chars, 1)]
+    same = lambda a, b: a == b or min(len(a), len(b)) >= least_chars and one_edit(a, b)
     expected = {place: next(p for p, other in lines if same(line, other)) for place, line in lines}
-    found = {(r.doc_id, r.line_no): ((r.keep_doc_id, r.keep_line_no), r.kept) for r in line_dedup.repeated_lines(docs).collect()}
+    found = {(r.doc_id, r.line_no): ((r.keep_doc_id, r.keep_line_no), r.kept) for r in line_dedup.repeated_lines(docs, least_chars).collect()}
     assert found == {place: (keep, keep == place) for place, keep in expected.items()}
-    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, least_chars).collect()}
     assert texts == {i: text and "\n".join(line for j, line in enumerate(text.split("\n")) if expected.get((i, j), (i, j)) == (i, j))
                      for i, text in rows}
 
 
 def test_short_lines_go_only_when_equal(documents):
     docs = documents([(1, "Part 1\n\nPart 2\n \nPart 1"), (2, "Part 2\n\n \n}\n}")])
-    found = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in line_dedup.repeated_lines(docs).collect()}
+    found = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in line_dedup.repeated_lines(docs, 20).collect()}
     assert found == {(1, 0): (1, 0), (1, 2): (1, 2), (1, 4): (1, 0), (2, 0): (1, 2), (2, 3): (2, 3), (2, 4): (2, 3)}
-    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "Part 1\n\nPart 2\n ", 2: "\n \n}"}
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, 20).collect()} == {1: "Part 1\n\nPart 2\n ", 2: "\n \n}"}
+
+
+def test_report_of_repeated_lines(spark, documents, tmp_path):
+    documents([(5, "b\n\n \nab"), (2, "a\nlong line"), (9, None), (7, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.repeated_line_report(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == {(5, 1, "b", 2, 1), (5, 3, " ", 2, 1), (5, 4, "ab", 2, 1)}
+    assert found[0].__fields__ == ["doc_id", "line_no", "line", "first_doc_id", "first_line_no"]

@@ -74,6 +74,14 @@ def test_classifiers_hold_up_on_held_out_documents(spark, data_root):
     assert told.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def test_language_of_very_long_texts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang IS NOT NULL AND text IS NOT NULL")
+    joined = {r.lang: r.text for r in docs.groupBy("lang").agg(F.array_join(F.collect_list("text"), " ").alias("text")).collect()}
+    long = [(text * (1 + 2_000_000 // len(text)))[:2_000_000] for text in joined.values()]
+    names, scores = language.train(docs).predict(long)
+    assert names == list(joined) and min(scores) > 0.8
+
+
 def test_classifiers_without_anything_to_learn(spark, documents):
     docs = documents([(1, None), (2, ""), (3, "12 ."), (4, "word")])
     labels = spark.createDataFrame([], "doc_id long, quality int")
