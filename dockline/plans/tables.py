@@ -25,15 +25,22 @@ from dockline.session import new_run_dir, work_root
 from dockline.sources.feeds import with_document
 from dockline.storage import replace_table
 
-def write_csv_stage(df: DataFrame, folder: str, header: bool = True) -> None:
+# Text may hold line breaks, so Spark cannot split a CSV file: one task reads all of it.
+# Enriched trips have about 150 bytes a row, which makes files of some 40 MB.
+CSV_FILE_ROWS = 250_000
+
+
+def write_csv_stage(df: DataFrame, folder: str, header: bool = True,
+                    rows_per_file: int = CSV_FILE_ROWS) -> None:
     """Replace a staging folder's files with ``df`` as CSV.
 
     NULL is written as an empty field and empty text as ``""``, so both survive
     a read with ``nullValue`` unset; text with commas, quotes or line breaks is
-    quoted, and spaces are kept.
+    quoted, and spaces are kept.  A task begins a new file after
+    ``rows_per_file`` rows (0: never).
     """
     (df.write.mode("overwrite").options(**reshape.CSV_WRITE_OPTIONS)
-       .option("header", str(header).lower()).csv(folder))
+       .option("header", str(header).lower()).option("maxRecordsPerFile", rows_per_file).csv(folder))
 
 
 EMPTY_MARK = "\u0001"

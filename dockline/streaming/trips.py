@@ -26,6 +26,7 @@ from dockline.operators import contracts, enrich, messages, trips
 from dockline.plans import trips as trip_jobs
 from dockline.plans import export as export_jobs
 from dockline.plans.export import station_lines_parse
+from dockline.plans.tables import CSV_FILE_ROWS, read_csv_stage, write_csv_stage
 from dockline.schemas import CONTRACT_A_FIELDS, CONTRACT_B_FIELDS
 from dockline.session import new_run_dir, table_glob, table_path
 from dockline.sources.messages import MAX_FILES, read_message_stream, read_messages
@@ -137,7 +138,6 @@ def trip_stream_skip_empty(spark: SparkSession, data_dir: str, sink: str | None
 
 def _read_batches(spark, sink, fmt, ddl: str = ENRICHED_DDL, **options) -> DataFrame:
     if fmt == "csv":
-        from dockline.plans.tables import read_csv_stage
         return read_csv_stage(spark, sink, ddl, recursive=True)
     reader = spark.read.schema(ddl).option("recursiveFileLookup", "true")
     for k, v in options.items():
@@ -147,9 +147,9 @@ def _read_batches(spark, sink, fmt, ddl: str = ENRICHED_DDL, **options) -> DataF
 
 def enriched_csv_append(spark: SparkSession, data_dir: str, sink: str | None = None,
                         checkpoint: str | None = None, single_file: bool = False,
-                        from_kafka: Kafka = None) -> DataFrame:
-    """Each enriched micro-batch appended as headed CSV (one file per batch on request)."""
-    from dockline.operators.reshape import CSV_WRITE_OPTIONS
+                        from_kafka: Kafka = None, rows_per_file: int = CSV_FILE_ROWS) -> DataFrame:
+    """Each enriched micro-batch appended as headed CSV, in files of at most ``rows_per_file``
+    rows (or one file per batch on request, which one task then writes and reads)."""
     sink = sink or new_run_dir(spark, "trip-enrich-csv")
     checkpoint = checkpoint or new_run_dir(spark, "trip-enrich-csv-checkpoint")
     dim_side = _feed_dimension(spark, data_dir)
@@ -159,9 +159,9 @@ def enriched_csv_append(spark: SparkSession, data_dir: str, sink: str | None = N
             return
         out = enrich_stream(batch, dim_side)
         if single_file:
-            out = out.coalesce(1)
-        (out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "true")
-            .csv(batch_folder(sink, batch_id)))
+            write_csv_stage(out.coalesce(1), batch_folder(sink, batch_id), rows_per_file=0)
+        else:
+            write_csv_stage(out, batch_folder(sink, batch_id), rows_per_file=rows_per_file)
 
     run_batches(trip_stream(spark, data_dir, from_kafka), handle, checkpoint)
     return _read_batches(spark, sink, "csv", header="true", quote='"', escape='"',
@@ -270,7 +270,6 @@ def trip_enrichment_sql_csv_sink(spark: SparkSession, data_dir: str, folder: str
                                  from_kafka: Kafka = None, to_kafka: Kafka = None) -> DataFrame:
     """Trips joined in SQL to station lines parsed from the export text; every row is
     appended to a CSV folder and rows without NULLs are published as contract-A Avro."""
-    from dockline.operators.reshape import CSV_WRITE_OPTIONS
     folder = folder or new_run_dir(spark, "enriched-csv")
     topic = topic or new_run_dir(spark, "enriched-sql-topic")
     checkpoint = checkpoint or new_run_dir(spark, "enriched-sql-checkpoint")
@@ -283,8 +282,7 @@ def trip_enrichment_sql_csv_sink(spark: SparkSession, data_dir: str, folder: str
             return
         trips.parse_trips(batch, on_error="drop").createOrReplaceTempView("batch_trips")
         joined = batch.sparkSession.sql(SQL_JOIN_TRIPS_STATIONS).persist()
-        (joined.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "true")
-               .csv(batch_folder(folder, batch_id)))
+        write_csv_stage(joined, batch_folder(folder, batch_id))
         rows = contracts.conform(joined, CONTRACT_A_FIELDS, on_error="drop")
         _publish_batch(rows, 1, fields, topic, batch_id, to_kafka=to_kafka)
         joined.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import glob
 import io
 import os
 import tempfile
@@ -50,6 +51,15 @@ def test_csv_stage_round_trip_and_replace(spark, data_dir):
     assert rows_of(T.csv_stage(spark, data_dir, folder=folder, runs=2)) == expected
 
 
+def test_csv_stage_splits_what_one_task_writes(spark):
+    folder = tempfile.mkdtemp(prefix="stage-files-")
+    rows = spark.range(2 * T.CSV_FILE_ROWS + 1).coalesce(1)
+    T.write_csv_stage(rows, folder)
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 3
+    back = T.read_csv_stage(spark, folder, "id BIGINT")
+    assert back.distinct().count() == back.count() == 2 * T.CSV_FILE_ROWS + 1
+
+
 def test_feed_csv_lines_read_back(spark, data_dir):
     rows = {(r[0], r[1]): r for r in rows_of(FJ.station_decode_strict(spark, data_dir))}
     lines = T.feed_csv_lines(spark, data_dir).collect()
@@ -96,6 +106,21 @@ def test_streams_equal_batch(spark, data_dir):
         P.contract_a_conform(spark, data_dir))
 
 
+def test_enriched_csv_files_are_bounded_unless_one_is_asked_for(spark, data_dir):
+    batch = rows_of(P.trip_station_coerced(spark, data_dir))
+
+    def lines_per_file(**options):
+        sink = tempfile.mkdtemp(prefix="enriched-csv-")
+        assert rows_of(S.enriched_csv_append(spark, data_dir, sink=sink, **options)) == batch
+        return [len(list(csv.reader(open(f, encoding="utf-8", newline="")))) - 1
+                for f in glob.glob(f"{sink}/batch_id=*/*.csv")]
+
+    few = len(batch) // 3
+    split = lines_per_file(rows_per_file=few)
+    assert len(split) > 2 and max(split) <= few and sum(split) == len(batch)
+    assert lines_per_file(single_file=True, rows_per_file=few) == [len(batch)]
+
+
 def test_enrichment_stream_restart_publishes_nothing_twice(spark, data_dir):
     root = tempfile.mkdtemp(prefix="enrich-")
     topic, quarantine, ckpt = (os.path.join(root, n) for n in ("topic", "quarantine", "ckpt"))
